@@ -1,0 +1,52 @@
+"""Subword encoding with a supplied ``tokenizers`` file.
+
+The tokenizer file is shipped to executors with ``SparkContext.addFile`` and
+loaded once per task; texts are encoded a whole Arrow batch at a time.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
+
+OUTPUT_SCHEMA = "doc_id bigint, input_ids array<int>, attention_mask array<int>, label bigint"
+
+
+def encode_subwords(df: DataFrame, tokenizer_path: str, max_length: int = 128, pad_id: int | None = None,
+                    text_col: str = "text", label_col: str = "review_label", key: str = "doc_id",
+                    eos_token: str = "<|endoftext|>") -> DataFrame:
+    """Subword ids cut to ``max_length`` and right-padded, with an attention mask.
+
+    The pad id is ``pad_id`` if given, else the tokenizer's own pad token,
+    else its end-of-text token.
+    """
+    spark = df.sparkSession
+    spark.sparkContext.addFile(tokenizer_path)
+    name = os.path.basename(tokenizer_path)
+
+    def encode(batches):
+        import pandas as pd
+        from tokenizers import Tokenizer
+
+        tok = Tokenizer.from_file(SparkFiles.get(name))
+        pad = pad_id
+        if pad is None and tok.padding is not None:
+            pad = tok.padding.get("pad_id")
+        if pad is None:
+            pad = tok.token_to_id(eos_token)
+        if pad is None:
+            raise ValueError("tokenizer has no pad or end-of-text token; pass pad_id")
+        for pdf in batches:
+            texts = pdf[text_col].fillna("").astype(str).tolist()
+            encodings = tok.encode_batch(texts, add_special_tokens=False) if texts else []
+            ids, masks = [], []
+            for enc in encodings:
+                real = enc.ids[:max_length]
+                ids.append(real + [pad] * (max_length - len(real)))
+                masks.append([1] * len(real) + [0] * (max_length - len(real)))
+            yield pd.DataFrame({"doc_id": pdf[key].astype("int64"), "input_ids": ids,
+                                "attention_mask": masks, "label": pdf[label_col].astype("int64")})
+
+    return df.select(key, text_col, label_col).mapInPandas(encode, OUTPUT_SCHEMA)
