@@ -37,6 +37,18 @@ from stancekit.operators import sampling as W
 TUNING_TOL = 1e-6
 
 
+# Rows per task for iterative optimisers. Every optimiser step is one job over
+# all partitions, so many tiny partitions cost more in scheduling than they
+# save; large inputs still get one task per this many rows.
+ROWS_PER_TASK = 200_000
+
+
+def sized_for_training(df: DataFrame, rows: int) -> DataFrame:
+    """Coalesce (no shuffle) so each task holds about ``ROWS_PER_TASK`` rows."""
+    want = max(1, math.ceil(rows / ROWS_PER_TASK))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
 def penalty_for(df: DataFrame, c: float, weight_col: str | None) -> float:
     total = df.agg(F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).first()[0]
     return 1.0 / (c * float(total))
@@ -46,7 +58,10 @@ def fit_logistic(df: DataFrame, features_col: str, label_col: str, weight_col: s
                  c: float = 1.0, max_iter: int = 300, tol: float = 1e-9, reg_param: float | None = None,
                  ) -> LogisticRegressionModel:
     """Multinomial logistic regression with an L2 penalty on coefficients only."""
-    reg = reg_param if reg_param is not None else penalty_for(df, c, weight_col)
+    stats = df.agg(F.count(F.lit(1)).alias("n"),
+                   (F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).alias("w")).first()
+    reg = reg_param if reg_param is not None else 1.0 / (c * float(stats["w"]))
+    df = sized_for_training(df, int(stats["n"]))
     lr = LogisticRegression(featuresCol=features_col, labelCol=label_col, family="multinomial",
                             regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol)
@@ -197,7 +212,7 @@ def fit_mlp(df: DataFrame, features_col: str, label_col: str, layers: list[int],
                                          maxIter=max_iter, seed=seed, tol=1e-6)
     if initial is not None:
         mlp.setInitialWeights(initial)
-    return mlp.fit(df)
+    return mlp.fit(sized_for_training(df, df.count()))
 
 
 def network_metrics(model, df: DataFrame, features_col: str, label_col: str) -> dict:
