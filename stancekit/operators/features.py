@@ -45,11 +45,20 @@ def ngram_terms_column(text: Column, stops: list[str]) -> Column:
 
 
 def _with_bigrams(tokens: Column) -> Column:
-    n = F.size(tokens)
-    bigrams = F.when(n >= 2, F.transform(
-        F.sequence(F.lit(1), n - 1), lambda i: F.concat(F.get(tokens, i - 1), F.lit(" "), F.get(tokens, i))
-    )).otherwise(F.array().cast("array<string>"))
-    return F.concat(tokens, bigrams)
+    """``tokens`` followed by its adjacent pairs.
+
+    The token array is computed once and bound to a lambda variable (through
+    a one-element array), so the bigram step indexes a value instead of
+    re-evaluating the tokenising expression per position.
+    """
+    def unigrams_and_bigrams(t: Column) -> Column:
+        n = F.size(t)
+        bigrams = F.when(n >= 2, F.transform(
+            F.sequence(F.lit(1), n - 1), lambda i: F.concat(F.get(t, i - 1), F.lit(" "), F.get(t, i))
+        )).otherwise(F.array().cast("array<string>"))
+        return F.concat(t, bigrams)
+
+    return F.get(F.transform(F.array(tokens), unigrams_and_bigrams), 0)
 
 
 def ngram_terms_sql(text_col: str, stops: list[str]) -> str:
@@ -60,15 +69,18 @@ def ngram_terms_sql(text_col: str, stops: list[str]) -> str:
         quoted = ", ".join("'" + s.replace("'", "\\'") + "'" for s in stops)
         tokens = f"filter({tokens}, t -> NOT t IN ({quoted}))"
     return (
-        f"concat({tokens}, CASE WHEN size({tokens}) >= 2 THEN transform(sequence(1, size({tokens}) - 1), "
-        f"i -> concat(get({tokens}, i - 1), ' ', get({tokens}, i))) ELSE array() END)"
+        f"get(transform(array({tokens}), toks -> concat(toks, CASE WHEN size(toks) >= 2 THEN "
+        f"transform(sequence(1, size(toks) - 1), i -> concat(get(toks, i - 1), ' ', get(toks, i))) "
+        f"ELSE array() END)), 0)"
     )
 
 
 def term_counts(df: DataFrame, key: str = "doc_id", terms_col: str = "terms") -> DataFrame:
     """(key, term, count) per row and term; rows must be partitioned by key."""
-    return df.select(key, F.explode(terms_col).alias("term")).groupBy(key, "term").agg(
-        F.count(F.lit(1)).alias("tf"))
+    # explode_outer (then dropping the null) stops Catalyst from copying the
+    # whole term expression into an inferred "size > 0" filter below the scan.
+    terms = df.select(key, F.explode_outer(terms_col).alias("term")).where(F.col("term").isNotNull())
+    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def tfidf_fit(df: DataFrame, max_terms: int = 30_000, key: str = "doc_id", terms_col: str = "terms",
