@@ -211,4 +211,5 @@ def embed_documents(sequences: DataFrame, matrix: DataFrame, dim: int = 100, key
     means = ids.join(m, "token_id").groupBy(key).agg(Summarizer.mean(F.col("v")).alias("v"))
     out = seq.select(key).join(means, key, "left")
     zeros = F.array_repeat(F.lit(0.0), dim)
-    return out.select(key, F.coalesce(vector_to_array(F.col("v")), zeros).alias("vector"))
+    # vector_to_array rejects null, so rows without tokens take the zero branch.
+    return out.select(key, F.when(F.col("v").isNull(), zeros).otherwise(vector_to_array(F.col("v"))).alias("vector"))

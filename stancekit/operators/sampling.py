@@ -3,9 +3,9 @@
 ``sample``, ``sampleBy`` and ``randomSplit`` only approximate sizes, so every
 sample here ranks rows in *hash order*: by ``md5(seed ':' key)``, then key. The
 rank within a class is computed without sending a class through one task:
-rows are bucketed by the first three hex digits of their digest, bucket sizes
+rows are bucketed by the first four hex digits of their digest, bucket sizes
 are counted per (class, bucket), running offsets over that small table are
-broadcast back, and ``row_number`` runs within each (class, bucket). The
+joined back, and ``row_number`` runs within each (class, bucket). The
 result equals a plain per-class window rank and is independent of
 partitioning. Class sizes (one row per class) are the only values that reach
 the driver; they fix the per-class quotas.
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-HASH_BUCKET_DIGITS = 3  # 4,096 buckets per class
+HASH_BUCKET_DIGITS = 4  # 65,536 buckets per class: ~1.5M rows per bucket at 10^11 rows
 MAX_CLASSES = 100_000
 
 
@@ -36,8 +36,11 @@ def hash_rank(df: DataFrame, key: str, seed, by: str | None = None, out: str = "
     counts = df.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*group).orderBy("_b")
     offsets = counts.select(*group, "_b", (F.sum("_n").over(running) - F.col("_n")).alias("_off"))
-    # One row per (class, bucket): at most 4,096 rows per class.
-    ranked = df.join(F.broadcast(offsets), group + ["_b"])
+    # The offsets hold one row per (class, bucket). The window below needs the
+    # rows hash-partitioned on (class, bucket) anyway, so the join shares that
+    # exchange; adaptive execution broadcasts the offsets when their measured
+    # size is small, which it is for a handful of classes.
+    ranked = df.join(offsets, group + ["_b"])
     within = Window.partitionBy(*group, "_b").orderBy("_h", key)
     return ranked.withColumn(out, F.col("_off") + F.row_number().over(within)).drop("_h", "_b", "_off")
 
