@@ -1,11 +1,14 @@
 """Corpus cleaning: lemmas, stop words and the full cleaning job.
 
 Character-level cleaning is a chain of column expressions
-(:mod:`stancekit.functions.text`). Word-level steps need lookups in a lexicon,
-so they run as one exploded stage: each row's words are exploded with their
-positions, joined to a broadcast word-to-lemma table and a broadcast stop
-list, and regrouped by row key. The rows are hash-partitioned on the key first,
-so the regroup and the join back need no further exchange.
+(:mod:`stancekit.functions.text`). Word-level steps look words up in a noun
+lexicon and a stop list. Both are fixed word lists, so when their sizes are
+within ``INLINE_WORD_LIMIT`` (checked by a count) they are compiled into the
+expression as hash sets: lemma candidates are generated from the ending rules
+and tested for membership, and the whole cleaning job is a narrow projection
+with no shuffle. Larger lexicons take the exploded path instead: each row's
+words are exploded with their positions, joined to a word-to-lemma table and
+the stop list, and regrouped by row key on rows hash-partitioned by that key.
 """
 
 from __future__ import annotations
@@ -15,7 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stancekit.functions import text as T
-from stancekit.session import BROADCAST_ROW_LIMIT, bounded_broadcast
+from stancekit.session import BROADCAST_ROW_LIMIT, bounded_broadcast, spread
+
+# Largest noun lexicon, exception list or stop list compiled into expressions.
+# A lexicon of this size is a few megabytes in the task binary.
+INLINE_WORD_LIMIT = 250_000
 
 # Noun ending rules, in the order they are tried: (inflected ending, base ending).
 NOUN_RULES = [
@@ -75,6 +82,59 @@ def lemma_table(nouns: DataFrame, exceptions: DataFrame | None = None,
     return best.where(F.col("form") != F.col("lemma"))
 
 
+def collect_words(df: DataFrame | None, col: str, limit: int = INLINE_WORD_LIMIT) -> list[str] | None:
+    """Distinct non-null values of a word list, or None when it holds more than ``limit``."""
+    if df is None:
+        return None
+    rows = df.select(col).where(F.col(col).isNotNull()).distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else sorted(r[0] for r in rows)
+
+
+def collect_exceptions(df: DataFrame | None, limit: int = INLINE_WORD_LIMIT) -> dict[str, list[str]] | None:
+    """Irregular forms and their lemmas (sorted), or None when there are more than ``limit`` rows."""
+    if df is None:
+        return {}
+    rows = df.select("form", "lemma").where(F.col("form").isNotNull() & F.col("lemma").isNotNull()) \
+        .distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r["form"], []).append(r["lemma"])
+    return {k: sorted(v) for k, v in out.items()}
+
+
+def lemma_column(word: Column, nouns: list[str], exceptions: dict[str, list[str]]) -> Column:
+    """The noun lemma of one word, by the candidate rules of :func:`lemma_table`.
+
+    Candidates: the word itself, then its exception lemmas if it has any, else
+    one result per matching ending rule in rule order. The first shortest
+    candidate in ``nouns`` wins; with none the word stays.
+    """
+    rules = F.array(*[
+        F.when(word.endswith(suffix), F.concat(word.substr(F.lit(1), F.length(word) - len(suffix)), F.lit(base)))
+        for suffix, base in NOUN_RULES])
+    cands = rules
+    if exceptions:
+        exc_map = F.create_map(*[x for form, lemmas in sorted(exceptions.items())
+                                 for x in (F.lit(form), F.array(*[F.lit(v) for v in lemmas]))])
+        cands = F.coalesce(F.try_element_at(exc_map, word), rules)
+    valid = F.filter(F.concat(F.array(word), cands), lambda c: c.isNotNull() & c.isin(nouns))
+    shortest = F.aggregate(valid, F.get(valid, 0),
+                           lambda acc, c: F.when(F.length(c) < F.length(acc), c).otherwise(acc))
+    return F.coalesce(shortest, word)
+
+
+def lemmatize_array(words: Column, nouns: list[str], exceptions: dict[str, list[str]]) -> Column:
+    return F.transform(words, lambda w: lemma_column(w, nouns, exceptions))
+
+
+def drop_stopwords_array(words: Column, stops: list[str], case_insensitive: bool = True) -> Column:
+    if not stops:
+        return words
+    return F.filter(words, lambda w: ~(F.lower(w) if case_insensitive else w).isin(stops))
+
+
 def map_token_arrays(df: DataFrame, key: str, array_col: str, out_col: str,
                      lemmas: DataFrame | None = None, stop_words: DataFrame | None = None,
                      stop_case_insensitive: bool = True) -> DataFrame:
@@ -99,7 +159,9 @@ def map_token_arrays(df: DataFrame, key: str, array_col: str, out_col: str,
     regrouped = tokens.groupBy(key).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda s: s["word"]).alias(out_col)
     )
-    out = df.join(regrouped, key, "left")
+    # Both sides are already partitioned on key; a merge join reuses that and
+    # never broadcasts a per-row table on a size estimate.
+    out = df.join(regrouped.hint("merge"), key, "left")
     return out.withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))
 
 
@@ -114,6 +176,9 @@ def lemmatize_words(df: DataFrame, words_col: str, out_col: str, nouns: DataFram
                     exceptions: DataFrame | None, key: str | None = None,
                     partitions: int | None = None) -> DataFrame:
     """Replace each word of an array column by its noun lemma."""
+    noun_list, exc = collect_words(nouns, "lemma"), collect_exceptions(exceptions)
+    if noun_list is not None and exc is not None:
+        return df.withColumn(out_col, lemmatize_array(F.col(words_col), noun_list, exc))
     df, k, made = _with_row_key(df, key)
     df = df.repartition(partitions, k) if partitions else df.repartition(k)
     out = map_token_arrays(df, k, words_col, out_col, lemmas=lemma_table(nouns, exceptions))
@@ -123,6 +188,9 @@ def lemmatize_words(df: DataFrame, words_col: str, out_col: str, nouns: DataFram
 def remove_stopwords(df: DataFrame, words_col: str, out_col: str, stop_words: DataFrame,
                      key: str | None = None, partitions: int | None = None) -> DataFrame:
     """Drop words whose lower-cased form is a stop word; order and repeats stay."""
+    stops = collect_words(stop_words, "word")
+    if stops is not None:
+        return df.withColumn(out_col, drop_stopwords_array(F.col(words_col), stops))
     df, k, made = _with_row_key(df, key)
     df = df.repartition(partitions, k) if partitions else df.repartition(k)
     out = map_token_arrays(df, k, words_col, out_col, stop_words=stop_words)
@@ -140,12 +208,20 @@ def clean_corpus(df: DataFrame, text_col: str = "text", key: str = "doc_id",
     replace words by noun lemmas; drop stop words; join with single spaces.
     Null text gives ''. Without a lexicon the lemma step is skipped, and
     without a stop list the stop-word step is skipped.
+
+    With word lists small enough to inline this is one narrow projection; the
+    exploded path (one exchange on ``key``) serves larger lexicons.
     """
+    noun_list = collect_words(nouns, "lemma") if nouns is not None else []
+    exc = collect_exceptions(exceptions) if nouns is not None else {}
+    stops = collect_words(stop_words, "word") if stop_words is not None else []
+    if noun_list is not None and exc is not None and stops is not None:
+        words = T.clean_tokens(F.col(text_col))
+        if noun_list:
+            words = lemmatize_array(words, noun_list, exc)
+        return spread(df).withColumn(out_col, F.array_join(drop_stopwords_array(words, stops), " "))
     df = df.repartition(partitions, key) if partitions else df.repartition(key)
     words = df.withColumn("_words", T.clean_tokens(F.col(text_col)))
-    if nouns is None and stop_words is None:
-        out = words.withColumn(out_col, F.array_join("_words", " "))
-        return out.drop("_words")
     lemmas = lemma_table(nouns, exceptions) if nouns is not None else None
     mapped = map_token_arrays(words, key, "_words", "_clean", lemmas=lemmas, stop_words=stop_words)
     return mapped.withColumn(out_col, F.array_join("_clean", " ")).drop("_words", "_clean")

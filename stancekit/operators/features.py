@@ -154,7 +154,9 @@ def lookup_arrays(df: DataFrame, key: str, array_col: str, out_col: str, table:
     mapped = items.join(t, "_item", "left").select(key, "_pos", F.coalesce("_to", F.lit(default)).alias("_to"))
     regrouped = mapped.groupBy(key).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_to"))), lambda s: s["_to"]).alias(out_col))
-    out = df.join(regrouped, key, "left")
+    # Both sides are partitioned on key: a merge join adds no exchange and never
+    # broadcasts the per-row side on a size estimate.
+    out = df.join(regrouped.hint("merge"), key, "left")
     empty = F.array().cast(out.schema[out_col].dataType) if out_col in out.columns else F.array()
     return out.withColumn(out_col, F.coalesce(F.col(out_col), empty))
 

@@ -60,3 +60,14 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy row-wise work.
+
+    Large inputs already arrive in many splits and pass through unchanged; an
+    input with fewer partitions than the default parallelism (one small file,
+    one row group) is repartitioned so the work does not run in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
