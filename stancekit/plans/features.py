@@ -148,3 +148,8 @@ avgs AS (SELECT doc_id, d, avg(CAST(x AS DOUBLE)) AS x FROM dims GROUP BY ALL),
 docs AS (SELECT doc_id, list(x ORDER BY d) AS vector FROM avgs GROUP BY doc_id)
 SELECT s.doc_id, coalesce(d.vector, list_transform(range(100), lambda x: 0.0)) AS vector
 FROM sequences s LEFT JOIN docs d USING (doc_id)"""
+
+WORD_VECTOR_REPORT_SQL = """SELECT
+    (SELECT count(*) FROM word_vectors WHERE len(vector) <> 100) AS rejected_lines,
+    (SELECT count(*) FROM (SELECT word FROM word_vectors WHERE len(vector) = 100
+                           GROUP BY word HAVING count(DISTINCT vector) > 1)) AS conflicting_words"""
