@@ -122,7 +122,15 @@ def lemma_column(word: Column, nouns: list[str], exceptions: dict[str, list[str]
     valid = F.filter(F.concat(F.array(word), cands), lambda c: c.isNotNull() & c.isin(nouns))
     shortest = F.aggregate(valid, F.get(valid, 0),
                            lambda acc, c: F.when(F.length(c) < F.length(acc), c).otherwise(acc))
-    return F.coalesce(shortest, word)
+    # A word that matches no ending rule and is not an exception has only itself
+    # as a candidate, so it is returned without building the candidate list.
+    endings = [suf for suf, _ in NOUN_RULES if not any(suf != o and suf.endswith(o) for o, _ in NOUN_RULES)]
+    may_change = F.lit(False)
+    for suffix in endings:
+        may_change = may_change | word.endswith(suffix)
+    if exceptions:
+        may_change = may_change | word.isin(sorted(exceptions))
+    return F.when(may_change, F.coalesce(shortest, word)).otherwise(word)
 
 
 def lemmatize_array(words: Column, nouns: list[str], exceptions: dict[str, list[str]]) -> Column:
@@ -178,7 +186,7 @@ def lemmatize_words(df: DataFrame, words_col: str, out_col: str, nouns: DataFram
     """Replace each word of an array column by its noun lemma."""
     noun_list, exc = collect_words(nouns, "lemma"), collect_exceptions(exceptions)
     if noun_list is not None and exc is not None:
-        return df.withColumn(out_col, lemmatize_array(F.col(words_col), noun_list, exc))
+        return spread(df).withColumn(out_col, lemmatize_array(F.col(words_col), noun_list, exc))
     df, k, made = _with_row_key(df, key)
     df = df.repartition(partitions, k) if partitions else df.repartition(k)
     out = map_token_arrays(df, k, words_col, out_col, lemmas=lemma_table(nouns, exceptions))
@@ -190,7 +198,7 @@ def remove_stopwords(df: DataFrame, words_col: str, out_col: str, stop_words: Da
     """Drop words whose lower-cased form is a stop word; order and repeats stay."""
     stops = collect_words(stop_words, "word")
     if stops is not None:
-        return df.withColumn(out_col, drop_stopwords_array(F.col(words_col), stops))
+        return spread(df).withColumn(out_col, drop_stopwords_array(F.col(words_col), stops))
     df, k, made = _with_row_key(df, key)
     df = df.repartition(partitions, k) if partitions else df.repartition(k)
     out = map_token_arrays(df, k, words_col, out_col, stop_words=stop_words)
