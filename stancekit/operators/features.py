@@ -176,21 +176,27 @@ def scan_word_vectors(raw: DataFrame, dim: int = 100) -> tuple[DataFrame, DataFr
     number of lines of another length and of words with conflicting vectors.
     """
     full = raw.where(F.size("vector") == dim)
-    best = full.groupBy("word").agg(
-        F.max_by("vector", "line_no").alias("vector"),
-        F.count_distinct(F.col("vector").cast("string")).alias("_variants"))
+    best = full.groupBy("word").agg(F.max_by("vector", "line_no").alias("vector"))
     vectors = best.select("word", F.col("vector").cast("array<float>"))
-    report = raw.agg(F.count_if(F.size("vector") != dim).alias("rejected_lines")).crossJoin(
-        best.agg(F.count_if(F.col("_variants") > 1).alias("conflicting_words")))
+    per_word = raw.groupBy("word").agg(
+        F.count_if(F.size("vector") != dim).alias("_bad"),
+        F.count_distinct(F.when(F.size("vector") == dim, F.col("vector").cast("string"))).alias("_variants"))
+    report = per_word.agg(
+        F.coalesce(F.sum("_bad"), F.lit(0)).cast("long").alias("rejected_lines"),
+        F.count_if(F.col("_variants") > 1).alias("conflicting_words"))
     return vectors, report
 
 
 def read_word_vector_text(spark, path: str) -> DataFrame:
-    """Parse 'word v1 ... vD' lines into (line_no, word, vector); line numbers from 1."""
-    lines = spark.read.text(path).rdd.zipWithIndex().map(lambda p: (p[1] + 1, p[0][0]))
-    df = spark.createDataFrame(lines, "line_no long, line string")
-    parts = F.split(F.trim(F.col("line")), " ")
-    return df.where(F.trim("line") != "").select(
+    """Parse 'word v1 ... vD' lines into (line_no, word, vector).
+
+    ``line_no`` rises with the position in the file (it orders lines so that
+    the last line of a repeated word wins); it is not a dense line count.
+    """
+    lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"),
+                                         F.trim(F.col("value")).alias("line"))
+    parts = F.split(F.col("line"), " ")
+    return lines.where(F.col("line") != "").select(
         "line_no", F.get(parts, 0).alias("word"),
         F.transform(F.slice(parts, 2, 1 << 20), lambda x: x.cast("float")).alias("vector"))
 

@@ -22,14 +22,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test session, a fresh folder is
-    made and registered so that later checkpoints and scratch tables use it.
+    When the session names none and runs in local mode (tests, a laptop), a
+    fresh folder is made and registered so that later checkpoints and scratch
+    tables use it. On a cluster the setting is required: a machine-local
+    folder would not survive the loss of the machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
         root = tempfile.mkdtemp(prefix="stancekit-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -80,3 +80,13 @@ def test_word_vectors_matrix_and_pooling(spark):
     seqs = spark.createDataFrame([(1, [2, 3]), (2, [])], "doc_id long, token_ids array<int>")
     pooled = {r["doc_id"]: r["vector"] for r in X.embed_documents(seqs, matrix, 2).collect()}
     assert pooled == {1: [1.5, 1.5], 2: [0.0, 0.0]}
+
+
+def test_read_word_vector_text_last_line_wins(spark, tmp_path):
+    path = tmp_path / "vectors.txt"
+    # Made-up vectors in the published 'word v1 ... vD' layout, with a repeat and a short line.
+    path.write_text("a 1 2\nb 3 4\n\na 5 6\nc 7\n")
+    raw = X.read_word_vector_text(spark, str(path))
+    vectors, report = X.scan_word_vectors(raw, 2)
+    assert {r["word"]: list(r["vector"]) for r in vectors.collect()} == {"a": [5.0, 6.0], "b": [3.0, 4.0]}
+    assert report.first()["rejected_lines"] == 1
