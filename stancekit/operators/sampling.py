@@ -40,7 +40,10 @@ def hash_rank(df: DataFrame, key: str, seed, by: str | None = None, out: str = "
     # rows hash-partitioned on (class, bucket) anyway, so the join shares that
     # exchange; adaptive execution broadcasts the offsets when their measured
     # size is small, which it is for a handful of classes.
-    ranked = df.join(offsets, group + ["_b"])
+    # Null-safe on the class so that rows with a null class form their own stratum.
+    o = offsets.select(*[F.col(g).alias(f"_o_{g}") for g in group], F.col("_b").alias("_o_b"), "_off")
+    cond = [F.col("_b") == F.col("_o_b")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group]
+    ranked = df.join(o, cond).drop("_o_b", *[f"_o_{g}" for g in group])
     within = Window.partitionBy(*group, "_b").orderBy("_h", key)
     return ranked.withColumn(out, F.col("_off") + F.row_number().over(within)).drop("_h", "_b", "_off")
 
@@ -54,10 +57,18 @@ def class_counts(df: DataFrame, by: str) -> dict:
 
 
 def _lookup(values: dict, col: str) -> Column:
-    if not values:
-        return F.lit(None)
-    pairs = [x for k, v in values.items() for x in (F.lit(k), F.lit(v))]
-    return F.try_element_at(F.create_map(*pairs), F.col(col))
+    """The value for each row's class; rows with a null class take the value stored under None."""
+    known = {k: v for k, v in values.items() if k is not None}
+    pairs = [x for k, v in known.items() for x in (F.lit(k), F.lit(v))]
+    out = F.try_element_at(F.create_map(*pairs), F.col(col)) if pairs else F.lit(None)
+    if None in values:
+        out = F.when(F.col(col).isNull(), F.lit(values[None])).otherwise(out)
+    return out
+
+
+def _class_order(c) -> tuple:
+    """Sort key for class values: lower class first, a null class last."""
+    return (c is None, 0 if c is None else c)
 
 
 def round_half_even(x: float) -> int:
@@ -76,7 +87,7 @@ def largest_remainder(counts: dict, total: int) -> dict:
     base = {c: (total * k) // n for c, k in counts.items()}
     rem = {c: (total * k) % n for c, k in counts.items()}
     left = total - sum(base.values())
-    order = sorted(counts, key=lambda c: (-rem[c], c))
+    order = sorted(counts, key=lambda c: (-rem[c], _class_order(c)))
     for c in order[:left]:
         base[c] += 1
     return base
@@ -87,7 +98,7 @@ def class_quotas(counts: dict, cap: int) -> dict:
     n = sum(counts.values())
     quotas = {c: max(1, math.floor(k / n * cap)) for c, k in counts.items()}
     if quotas:
-        top = sorted(quotas, key=lambda c: (-quotas[c], c))[0]
+        top = sorted(quotas, key=lambda c: (-quotas[c], _class_order(c)))[0]
         quotas[top] += cap - sum(quotas.values())
     return quotas
 
@@ -163,7 +174,7 @@ def class_weights(df: DataFrame, by: str) -> DataFrame:
 
 
 def quota_table(spark: SparkSession, counts: dict, quotas: dict, by: str) -> DataFrame:
-    rows = [(c, int(counts[c]), int(quotas[c])) for c in sorted(counts)]
+    rows = [(c, int(counts[c]), int(quotas[c])) for c in sorted(counts, key=_class_order)]
     return spark.createDataFrame(rows, f"{by} bigint, rows bigint, quota bigint")
 
 

@@ -70,7 +70,9 @@ def train_tfidf_logreg_job(spark: SparkSession, folder: str, frac: float = 0.1,
 
 def train_encoder_head(spark: SparkSession, folder: str, lam: float = 1e-3, seed: int = 42) -> DataFrame:
     """Class-weighted logistic head on frozen encoder outputs (the embeddings table)."""
-    emb = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    # Rows without a vector or a class cannot be trained on.
+    emb = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label").where(
+        F.col("embedding").isNotNull() & F.col("label").isNotNull())
     split = W.train_val_test_split(emb, "label", seed=seed, key="vec_id")
     train = split.where(F.col("split") == "train")
     data = TR.with_class_weights(train, "label").select(

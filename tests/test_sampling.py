@@ -96,3 +96,11 @@ def test_rank_needs_no_single_partition_window(spark, classes):
     plan = W.stratified_split(classes, "review_label")._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert math.isfinite(1.0)
+
+
+def test_null_class_rows_do_not_break_splits(spark):
+    rows = [(i, i % 2 if i % 5 else None) for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, c int")
+    out = W.stratified_split(df, "c", 0.2, 3)
+    assert out.count() == 20
+    assert W.stratified_folds(df, "c", 3).count() == 20
