@@ -91,8 +91,18 @@ def tfidf_fit(df: DataFrame, max_terms: int = 30_000, key: str = "doc_id", terms
     ``term_index`` numbers the kept terms in term order.
     """
     n = df.count() if rows is None else rows
-    per_doc = term_counts(df.repartition(key), key, terms_col)
-    stats = per_doc.groupBy("term").agg(F.sum("tf").alias("count"), F.count(F.lit(1)).alias("df"))
+    # One explode per row: every occurrence counts toward ``count`` and each
+    # distinct term of the row once toward ``df``. Partial aggregation merges
+    # both per term before the only exchange (on term); rows are never
+    # regrouped by key.
+    terms = F.col(terms_col)
+    marks = F.concat(
+        F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
+        F.transform(F.array_distinct(terms), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"),
+                                                                   F.lit(1).alias("doc"))))
+    exploded = df.select(F.inline_outer(marks)).where(F.col("term").isNotNull())
+    stats = exploded.groupBy("term").agg(F.sum("occ").cast("long").alias("count"),
+                                         F.sum("doc").cast("long").alias("df"))
     top = stats.orderBy(F.desc("count"), F.asc("term")).limit(max_terms)
     # The window runs over at most max_terms rows.
     return top.select(

@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from stancekit.functions import labels as L
 from stancekit.functions import text as T
-from stancekit.session import read_table
+from stancekit.session import read_table, spread
 
 POST_COLUMNS = ["doc_id", "source", "text", "label", "review_label"]
 
@@ -22,7 +22,8 @@ def prepare_rows(df: DataFrame, text_col: str = "text", label_col: str = "review
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare_rows(read_table(spark, folder, "labelled_posts"))
+    """Prepared rows, spread over the cores when the table arrives in fewer splits."""
+    return spread(prepare_rows(read_table(spark, folder, "labelled_posts")))
 
 
 def prepare_training_rows(spark: SparkSession, folder: str) -> DataFrame:
