@@ -44,13 +44,13 @@ def _cell(t: int, p: int) -> str:
     return f"c_{t}_{p}"
 
 
-def cell_counts(scored: DataFrame, classes: list[int] = VALID_CLASSES) -> DataFrame:
-    """One row per model: row count and one count per (true, predicted) cell."""
+def cell_counts(scored: DataFrame, classes: list[int] = VALID_CLASSES, by: tuple[str, ...] = ("model",)) -> DataFrame:
+    """One row per ``by`` group (default: model): row count and one count per (true, predicted) cell."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for t in classes:
         for p in classes:
             aggs.append(F.count_if((F.col("true_label") == t) & (F.col("predicted_label") == p)).alias(_cell(t, p)))
-    return scored.groupBy("model").agg(*aggs)
+    return scored.groupBy(*by).agg(*aggs)
 
 
 def confusion_matrix(cells: DataFrame, classes: list[int] = VALID_CLASSES) -> DataFrame:
@@ -65,8 +65,9 @@ def _safe_ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def per_class_metrics(cells: DataFrame, classes: list[int] = VALID_CLASSES) -> DataFrame:
-    """Precision, recall, F1 and support per model and class; 0 when undefined."""
+def per_class_metrics(cells: DataFrame, classes: list[int] = VALID_CLASSES,
+                      by: tuple[str, ...] = ("model",)) -> DataFrame:
+    """Precision, recall, F1 and support per ``by`` group and class; 0 when undefined."""
     entries = []
     for c in classes:
         tp = F.col(_cell(c, c))
@@ -74,26 +75,26 @@ def per_class_metrics(cells: DataFrame, classes: list[int] = VALID_CLASSES) -> D
         support = sum((F.col(_cell(c, p)) for p in classes), F.lit(0))
         entries.append(F.struct(
             F.lit(c).alias("class_id"), tp.alias("tp"), predicted.alias("predicted"), support.alias("support")))
-    long = cells.select("model", F.inline(F.array(*entries)))
+    long = cells.select(*by, F.inline(F.array(*entries)))
     precision = _safe_ratio(F.col("tp"), F.col("predicted"))
     recall = _safe_ratio(F.col("tp"), F.col("support"))
     return (
         long.withColumn("precision", precision)
         .withColumn("recall", recall)
         .withColumn("f1", _safe_ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
-        .select("model", "class_id", "precision", "recall", "f1", F.col("support").cast("long"),
+        .select(*by, "class_id", "precision", "recall", "f1", F.col("support").cast("long"),
                 F.col("predicted").cast("long"), F.col("tp").cast("long"))
     )
 
 
-def overall_metrics(per_class: DataFrame) -> DataFrame:
-    """Accuracy, micro/macro/weighted F1 and macro precision and recall per model.
+def overall_metrics(per_class: DataFrame, by: tuple[str, ...] = ("model",)) -> DataFrame:
+    """Accuracy, micro/macro/weighted F1 and macro precision and recall per ``by`` group.
 
     Macro averages run over classes seen in truth or prediction for the model.
     """
     present = (F.col("support") > 0) | (F.col("predicted") > 0)
     rows = F.sum("support")
-    return per_class.groupBy("model").agg(
+    return per_class.groupBy(*by).agg(
         (F.sum("tp") / rows).alias("accuracy"),
         (F.sum("tp") / rows).alias("f1_micro"),
         F.avg(F.when(present, F.col("f1"))).alias("f1_macro"),
@@ -141,6 +142,20 @@ def confidence_summary(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration_table(scored: DataFrame, buckets: int = 10) -> DataFrame:
+    """Per model and confidence bucket: rows, mean confidence and accuracy.
+
+    Bucket b holds confidences in [b / buckets, (b + 1) / buckets); a
+    confidence of 1 falls in the last bucket. A well-calibrated model has
+    accuracy close to mean confidence in every bucket.
+    """
+    b = F.least(F.floor(F.col("confidence") * buckets), F.lit(buckets - 1)).cast("int")
+    return scored.groupBy("model", b.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.avg((F.col("predicted_label") == F.col("true_label")).cast("double")).alias("accuracy"))
+
+
 def model_leaderboard(overall: DataFrame) -> DataFrame:
     """Models ranked by macro F1, ties by name; the window runs over one row per model."""
     w = Window.orderBy(F.desc("f1_macro"), F.asc("model"))

@@ -24,6 +24,25 @@ def scored(spark: SparkSession, folder: str) -> DataFrame:
     return E.scored_rows(E.decode_scores(read_table(spark, folder, "model_logits")), truth)
 
 
+def source_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and macro F1 of each model on each source corpus.
+
+    Shows which corpus a model fails on: the sources differ in length and
+    style, and an overall score can hide a weak one.
+    """
+    posts = read_table(spark, folder, "labelled_posts")
+    truth = E.truth_table(posts).join(posts.select("doc_id", "source"), "doc_id")
+    rows = E.scored_rows(E.decode_scores(read_table(spark, folder, "model_logits")), truth)
+    by = ("model", "source")
+    overall = E.overall_metrics(E.per_class_metrics(E.cell_counts(rows, by=by), by=by), by=by)
+    return overall.select("model", "source", "rows", "accuracy", "f1_macro")
+
+
+def calibration_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Confidence in tenths against observed accuracy, per model."""
+    return E.calibration_table(scored(spark, folder))
+
+
 def decode_scores(spark: SparkSession, folder: str) -> DataFrame:
     return E.decode_scores(read_table(spark, folder, "model_logits"))
 
@@ -236,3 +255,28 @@ l AS (SELECT model,
     + 0.3 * list_sum(list_transform(list_zip(pt, ps), lambda k: CASE WHEN k[1] > 0 THEN k[1] * (ln(k[1]) - ln(k[2])) ELSE 0 END))
     AS loss FROM q)
 SELECT model, CAST(count(*) AS BIGINT) AS rows, avg(loss) AS loss FROM l GROUP BY model"""
+
+SOURCE_METRICS_SQL = """
+WITH d0 AS (SELECT doc_id, model, logits, list_max(logits) AS m FROM model_logits WHERE logits IS NOT NULL),
+decoded AS (SELECT doc_id, model, CAST(list_position(logits, m) - 1 AS INTEGER) AS predicted_label FROM d0),
+truth AS (SELECT doc_id, source, CAST(review_label AS INTEGER) AS true_label FROM labelled_posts
+    WHERE review_label IN (0, 1, 2)),
+scored AS (SELECT d.model, t.source, t.true_label, d.predicted_label FROM decoded d JOIN truth t USING (doc_id)),
+cls(class_id) AS (VALUES (0), (1), (2)),
+pc0 AS (SELECT s.model, s.source, c.class_id,
+    count(*) FILTER (WHERE s.true_label = c.class_id AND s.predicted_label = c.class_id) AS tp,
+    count(*) FILTER (WHERE s.predicted_label = c.class_id) AS predicted,
+    count(*) FILTER (WHERE s.true_label = c.class_id) AS support
+    FROM scored s, cls c GROUP BY s.model, s.source, c.class_id),
+pc AS (SELECT *, CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted::DOUBLE END AS precision,
+    CASE WHEN support = 0 THEN 0.0 ELSE tp / support::DOUBLE END AS recall FROM pc0),
+pcf AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+    FROM pc)
+SELECT model, source, CAST(sum(support) AS BIGINT) AS rows, sum(tp) / sum(support)::DOUBLE AS accuracy,
+    avg(f1) FILTER (WHERE support > 0 OR predicted > 0) AS f1_macro
+FROM pcf GROUP BY model, source"""
+
+CALIBRATION_TABLE_SQL = DECODED_CTE_SQL + """
+SELECT model, CAST(least(floor(confidence * 10), 9) AS INTEGER) AS bucket, count(*) AS rows,
+    avg(confidence) AS mean_confidence, avg(CASE WHEN predicted_label = true_label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM scored GROUP BY model, bucket"""

@@ -67,10 +67,22 @@ def committed_chunks(spark: SparkSession, out_path: str) -> set[int]:
     return done
 
 
-def stage_chunks(spark: SparkSession, df: DataFrame, staging: str, chunk_size: int, key: str, seed) -> int:
-    """Write the input once, tagged with its chunk, partitioned by chunk; return the chunk count."""
+# Chunks are committed one Spark job at a time, so their number is capped: on a
+# large input each chunk grows instead (chunk size does not change the result).
+MAX_CHUNKS = 1_000
+
+
+def stage_chunks(spark: SparkSession, df: DataFrame, staging: str, chunk_size: int, key: str, seed,
+                 max_chunks: int = MAX_CHUNKS) -> int:
+    """Write the input once, tagged with its chunk, partitioned by chunk; return the chunk count.
+
+    Chunks hold at least ``chunk_size`` rows and there are at most
+    ``max_chunks`` of them. Ranks follow hash buckets, so each task writes
+    only the few chunks its buckets fall in.
+    """
     marker = os.path.join(staging, "_SUCCESS")
     if not _exists(spark, marker):
+        chunk_size = max(chunk_size, math.ceil(df.count() / max_chunks))
         ranked = W.hash_rank(df, key, seed)
         tagged = ranked.withColumn("chunk", ((F.col("_rank") - 1) / chunk_size).cast("int")).drop("_rank")
         tagged.write.mode("overwrite").partitionBy("chunk").parquet(staging)

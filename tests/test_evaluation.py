@@ -79,3 +79,21 @@ def test_losses(spark):
     assert d["model"] == "student" and round(d["loss"], 6) == 0.848894
     ce = {r["model"]: r["loss"] for r in E.cross_entropy(logits, truth).collect()}
     assert math.isclose(ce["student"], math.log(3))
+
+
+def test_metrics_by_model_and_source(spark):
+    rows = [(1, "m", "a", 0, 0, 0.9), (2, "m", "a", 1, 1, 0.8), (3, "m", "b", 2, 0, 0.6), (4, "m", "b", 2, 2, 0.7)]
+    scored = spark.createDataFrame(
+        rows, "doc_id long, model string, source string, true_label int, predicted_label int, confidence double")
+    by = ("model", "source")
+    out = {r["source"]: r for r in E.overall_metrics(E.per_class_metrics(E.cell_counts(scored, by=by), by=by),
+                                                      by=by).collect()}
+    assert out["a"]["accuracy"] == 1.0 and out["a"]["rows"] == 2
+    assert out["b"]["accuracy"] == 0.5 and round(out["b"]["f1_macro"], 6) == round((0 + 2 / 3) / 2, 6)
+
+
+def test_calibration_buckets(spark):
+    rows = [(1, "m", 0, 0, 0.95), (2, "m", 0, 1, 0.91), (3, "m", 1, 1, 1.0), (4, "m", 2, 2, 0.35)]
+    scored = spark.createDataFrame(rows, "doc_id long, model string, true_label int, predicted_label int, confidence double")
+    got = {r["bucket"]: (r["rows"], round(r["accuracy"], 6)) for r in E.calibration_table(scored).collect()}
+    assert got == {9: (3, 0.666667), 3: (1, 1.0)}
