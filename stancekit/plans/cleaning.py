@@ -119,7 +119,7 @@ def text_reduction(spark: SparkSession, folder: str) -> DataFrame:
     return reduction_of(lengths_of(cleaned_posts(spark, folder)))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ------------------------------
 
 SURFACE_SQL = (
     "lower(trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("

@@ -103,7 +103,7 @@ def source_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return g.withColumn("percent", F.col("agree") / F.col("rows") * 100.0)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ------------------------------
 
 NONBLANK_SQL = "regexp_matches(coalesce({c}, ''), '" + T.NON_WS_PATTERN + "')"
 VALID_CLASS_SQL = ("(TRY_CAST(CAST({c} AS VARCHAR) AS DOUBLE) IN (0, 1, 2))")

@@ -119,7 +119,7 @@ def distillation_loss(spark: SparkSession, folder: str) -> DataFrame:
     return E.distillation_loss(read_table(spark, folder, "model_logits"), truth)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ------------------------------
 
 DECODED_CTE_SQL = """
 WITH d0 AS (SELECT doc_id, model, logits, list_max(logits) AS m FROM model_logits WHERE logits IS NOT NULL),

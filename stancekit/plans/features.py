@@ -95,7 +95,7 @@ def encode_subwords(spark: SparkSession, folder: str, tokenizer_path: str | None
     return SW.encode_subwords(rows, tokenizer_path or default_tokenizer_path(), max_length)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ------------------------------
 
 _TERMS_CTE = f"""WITH t AS ({TRAINING_ROWS_SQL}),
 tok AS (SELECT doc_id, regexp_extract_all(lower(text), '{X.TERM_PATTERN}') AS toks FROM t),

@@ -50,7 +50,7 @@ def write_metrics_report(spark: SparkSession, folder: str, path: str | None = No
     return K.write_metrics_reports(reports, path or scratch_path(spark, "metrics_reports"))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ------------------------------
 
 CORPUS_COUNTS_SQL = """
 SELECT 'polarity' AS source, count(*) AS loaded,

@@ -52,7 +52,7 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     return W.class_weights(training_rows(spark, folder), LABEL)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results as DuckDB SQL, for tests ------------------------------
 # Hash order: md5(seed || ':' || doc_id), then doc_id. The quota arithmetic is
 # integer largest remainder, as in the Spark jobs.
 
