@@ -231,3 +231,29 @@ def embed_documents(sequences: DataFrame, matrix: DataFrame, dim: int = 100, key
     zeros = F.array_repeat(F.lit(0.0), dim)
     # vector_to_array rejects null, so rows without tokens take the zero branch.
     return out.select(key, F.when(F.col("v").isNull(), zeros).otherwise(vector_to_array(F.col("v"))).alias("vector"))
+
+
+def pooled_text_vectors(df: DataFrame, vocab: DataFrame, vectors: DataFrame, text_col: str = "text",
+                        key: str = "doc_id", max_length: int = 200, dim: int = 100,
+                        passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """Mean word vector of each text's first ``max_length`` lower-cased words.
+
+    Equal to :func:`embed_documents` over :func:`encode_sequences`: unknown
+    and uncovered words are zero vectors and still count in the mean. So the
+    mean is the sum of covered words' vectors divided by the word count, and
+    the ids are never built: words are joined straight to a word-to-vector
+    table limited to the vocabulary (bounded by its size cap). One exchange,
+    on ``key``, serves the sum and the join back; ``df`` must be unique on it.
+    """
+    rows = df.select(key, *passthrough, F.slice(T.split_whitespace(F.lower(F.col(text_col))), 1, max_length)
+                     .alias("_w")).repartition(key)
+    covered = vocab.where(F.col("token_id") > 1).join(vectors, "word").select(
+        "word", array_to_vector(F.transform("vector", lambda x: x.cast("double"))).alias("_v"))
+    words = rows.select(key, F.explode("_w").alias("word"))
+    sums = words.join(bounded_broadcast(covered), "word").groupBy(key).agg(Summarizer.sum(F.col("_v")).alias("_s"))
+    out = rows.join(sums.hint("merge"), key, "left")
+    n = F.size("_w").cast("double")
+    zeros = F.array_repeat(F.lit(0.0), dim)
+    vector = F.when(F.col("_s").isNull(), zeros).otherwise(
+        F.transform(vector_to_array(F.col("_s")), lambda x: x / n))
+    return out.select(key, *passthrough, vector.alias("vector"))

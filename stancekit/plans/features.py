@@ -72,9 +72,7 @@ def embedding_coverage(spark: SparkSession, folder: str, dim: int = DIM) -> Data
 def embed_documents(spark: SparkSession, folder: str, dim: int = DIM) -> DataFrame:
     rows = training_rows(spark, folder)
     vocab = X.build_vocabulary(rows)
-    seq = X.encode_sequences(rows, vocab)
-    matrix = X.embedding_matrix(vocab, scan_word_vectors(spark, folder, dim), dim)
-    return X.embed_documents(seq, matrix, dim)
+    return X.pooled_text_vectors(rows, vocab, scan_word_vectors(spark, folder, dim), dim=dim)
 
 
 def training_batches(spark: SparkSession, folder: str, batch_size: int = 32, epochs: int = 2,

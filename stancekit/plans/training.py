@@ -118,8 +118,8 @@ def pooled_vectors(spark: SparkSession, folder: str, dim: int = 100) -> DataFram
     rows = training_rows(spark, folder)
     vocab = X.build_vocabulary(rows)
     vectors, _ = X.scan_word_vectors(read_table(spark, folder, "word_vectors"), dim)
-    docs = X.embed_documents(X.encode_sequences(rows, vocab), X.embedding_matrix(vocab, vectors, dim), dim)
-    out = docs.join(rows.select("doc_id", LABEL), "doc_id").select(
+    docs = X.pooled_text_vectors(rows, vocab, vectors, dim=dim, passthrough=(LABEL,))
+    out = docs.select(
         "doc_id", LABEL, array_to_vector(F.col("vector")).alias("features"),
         F.col(LABEL).cast("double").alias("_label"))
     return materialize(out, spark, "pooled_vectors")

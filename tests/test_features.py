@@ -90,3 +90,14 @@ def test_read_word_vector_text_last_line_wins(spark, tmp_path):
     vectors, report = X.scan_word_vectors(raw, 2)
     assert {r["word"]: list(r["vector"]) for r in vectors.collect()} == {"a": [5.0, 6.0], "b": [3.0, 4.0]}
     assert report.first()["rejected_lines"] == 1
+
+
+def test_pooled_text_vectors_equal_ids_then_pooling(spark):
+    df = spark.createDataFrame([(1, "A b zz"), (2, ""), (3, "zz zz")], "doc_id long, text string")
+    vocab = spark.createDataFrame([("<PAD>", 0), ("<UNK>", 1), ("a", 2), ("b", 3), ("zz", 4)],
+                                  "word string, token_id int")
+    vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [3.0, 4.0])], "word string, vector array<float>")
+    fused = {r["doc_id"]: r["vector"] for r in X.pooled_text_vectors(df, vocab, vectors, dim=2).collect()}
+    matrix = X.embedding_matrix(vocab, vectors, 2)
+    staged = {r["doc_id"]: r["vector"] for r in X.embed_documents(X.encode_sequences(df, vocab), matrix, 2).collect()}
+    assert fused == staged == {1: [4 / 3, 2.0], 2: [0.0, 0.0], 3: [0.0, 0.0]}
