@@ -27,6 +27,16 @@ def loaded_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def combine_corpora(spark: SparkSession, folder: str) -> DataFrame:
+    """The four recoded corpora in one table, rows with a null dropped, repeats kept."""
+    loaded = loaded_tables(spark, folder)
+    union = None
+    for kind, df in loaded.items():
+        part = df.select(F.lit(kind).alias("source"), "text", "label")
+        union = part if union is None else union.unionByName(part)
+    return S.combine_corpora(union)
+
+
 def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
     return S.corpus_counts(loaded_tables(spark, folder))
 
