@@ -8,17 +8,19 @@ by the row key, so the regroup adds no exchange.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stancekit.functions import text as T
 from stancekit.functions.vectors import array_to_vector, vector_to_array
-from stancekit.session import bounded_broadcast
+from stancekit.session import bounded_broadcast, scratch_path
 
 # Maximal runs of two or more Unicode word characters (letters, digits, underscore).
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -83,27 +85,41 @@ def term_counts(df: DataFrame, key: str = "doc_id", terms_col: str = "terms") ->
     return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def tfidf_fit(df: DataFrame, max_terms: int = 30_000, key: str = "doc_id", terms_col: str = "terms",
-              rows: int | None = None) -> DataFrame:
-    """The ``max_terms`` most frequent terms with smoothed idf.
+def term_statistics(df: DataFrame, terms_col: str = "terms") -> DataFrame:
+    """(term, count, df): occurrences of each term and the rows containing it.
 
-    idf = ln((1 + N) / (1 + df)) + 1 over N rows. Ties in count go by term;
-    ``term_index`` numbers the kept terms in term order.
+    One explode per row: every occurrence counts toward ``count`` and each
+    distinct term of the row once toward ``df``. Partial aggregation merges
+    both per term before the only exchange (on term); rows are never
+    regrouped by key.
     """
-    n = df.count() if rows is None else rows
-    # One explode per row: every occurrence counts toward ``count`` and each
-    # distinct term of the row once toward ``df``. Partial aggregation merges
-    # both per term before the only exchange (on term); rows are never
-    # regrouped by key.
     terms = F.col(terms_col)
     marks = F.concat(
         F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
         F.transform(F.array_distinct(terms), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"),
                                                                    F.lit(1).alias("doc"))))
     exploded = df.select(F.inline_outer(marks)).where(F.col("term").isNotNull())
-    stats = exploded.groupBy("term").agg(F.sum("occ").cast("long").alias("count"),
-                                         F.sum("doc").cast("long").alias("df"))
-    top = stats.orderBy(F.desc("count"), F.asc("term")).limit(max_terms)
+    return exploded.groupBy("term").agg(F.sum("occ").cast("long").alias("count"),
+                                        F.sum("doc").cast("long").alias("df"))
+
+
+def tfidf_fit(df: DataFrame, max_terms: int = 30_000, key: str = "doc_id", terms_col: str = "terms",
+              rows: int | None = None) -> DataFrame:
+    """The ``max_terms`` most frequent terms with smoothed idf.
+
+    idf = ln((1 + N) / (1 + df)) + 1 over N rows. Ties in count go by term;
+    ``term_index`` numbers the kept terms in term order.
+    """
+    spark = df.sparkSession
+    obs = Observation(f"tfidf_rows_{uuid.uuid4().hex[:8]}")
+    source = df if rows is not None else df.observe(obs, F.count(F.lit(1)).alias("n"))
+    stats = term_statistics(source, terms_col)
+    # The kept terms (at most max_terms rows) are stored, and the same pass
+    # counts the input rows, so the corpus is read once.
+    path = scratch_path(spark, "tfidf_terms")
+    stats.orderBy(F.desc("count"), F.asc("term")).limit(max_terms).write.parquet(path)
+    n = rows if rows is not None else int(obs.get["n"])
+    top = spark.read.parquet(path)
     # The window runs over at most max_terms rows.
     return top.select(
         "term", (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("term_index"),
@@ -112,10 +128,13 @@ def tfidf_fit(df: DataFrame, max_terms: int = 30_000, key: str = "doc_id", terms
     )
 
 
-def tfidf_weights(df: DataFrame, vocab: DataFrame, key: str = "doc_id", terms_col: str = "terms") -> DataFrame:
+def tfidf_weights(df: DataFrame, vocab: DataFrame, key: str = "doc_id", terms_col: str = "terms",
+                  vocab_rows: int | None = None) -> DataFrame:
     """Long form (key, term, weight): count * idf, L2-normalised per row."""
     per_doc = term_counts(df.repartition(key), key, terms_col)
-    v = bounded_broadcast(vocab.select("term", "idf"))
+    # A vocabulary from tfidf_fit holds at most max_terms rows: pass that bound
+    # as vocab_rows, or the vocabulary is counted (a pass over the corpus).
+    v = bounded_broadcast(vocab.select("term", "idf"), rows=vocab_rows)
     w = per_doc.join(v, "term").select(key, "term", (F.col("tf") * F.col("idf")).alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(key)))
     return w.select(key, "term", (F.col("w") / norm).alias("weight"))
@@ -152,7 +171,7 @@ def build_vocabulary(df: DataFrame, text_col: str = "text", max_size: int = 50_0
 
 
 def lookup_arrays(df: DataFrame, key: str, array_col: str, out_col: str, table: DataFrame,
-                  from_col: str, to_col: str, default) -> DataFrame:
+                  from_col: str, to_col: str, default, table_rows: int | None = None) -> DataFrame:
     """Map every element of an array column through a broadcast lookup table.
 
     Missing elements take ``default``; order is kept; empty arrays stay empty.
@@ -160,7 +179,7 @@ def lookup_arrays(df: DataFrame, key: str, array_col: str, out_col: str, table:
     """
     df = df.repartition(key)
     items = df.select(key, F.posexplode(array_col).alias("_pos", "_item"))
-    t = bounded_broadcast(table.select(F.col(from_col).alias("_item"), F.col(to_col).alias("_to")))
+    t = bounded_broadcast(table.select(F.col(from_col).alias("_item"), F.col(to_col).alias("_to")), rows=table_rows)
     mapped = items.join(t, "_item", "left").select(key, "_pos", F.coalesce("_to", F.lit(default)).alias("_to"))
     regrouped = mapped.groupBy(key).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_to"))), lambda s: s["_to"]).alias(out_col))
@@ -172,10 +191,10 @@ def lookup_arrays(df: DataFrame, key: str, array_col: str, out_col: str, table:
 
 
 def encode_sequences(df: DataFrame, vocab: DataFrame, text_col: str = "text", key: str = "doc_id",
-                     max_length: int = 200) -> DataFrame:
+                     max_length: int = 200, vocab_rows: int | None = None) -> DataFrame:
     """First ``max_length`` lower-cased words as ids; unknown words are 1."""
     words = df.select(key, F.slice(T.split_whitespace(F.lower(F.col(text_col))), 1, max_length).alias("_w"))
-    out = lookup_arrays(words, key, "_w", "token_ids", vocab, "word", "token_id", 1)
+    out = lookup_arrays(words, key, "_w", "token_ids", vocab, "word", "token_id", 1, vocab_rows)
     return out.select(key, F.col("token_ids").cast("array<int>"))
 
 
@@ -221,11 +240,12 @@ def embedding_matrix(vocab: DataFrame, vectors: DataFrame, dim: int = 100) -> Da
         (~reserved & F.col("vector").isNotNull()).alias("found"))
 
 
-def embed_documents(sequences: DataFrame, matrix: DataFrame, dim: int = 100, key: str = "doc_id") -> DataFrame:
+def embed_documents(sequences: DataFrame, matrix: DataFrame, dim: int = 100, key: str = "doc_id",
+                    matrix_rows: int | None = None) -> DataFrame:
     """Mean of the id vectors of each row (unknown ids count as zero vectors)."""
     seq = sequences.repartition(key)
     ids = seq.select(key, F.explode("token_ids").alias("token_id"))
-    m = bounded_broadcast(matrix.select("token_id", array_to_vector(F.col("vector")).alias("v")))
+    m = bounded_broadcast(matrix.select("token_id", array_to_vector(F.col("vector")).alias("v")), rows=matrix_rows)
     means = ids.join(m, "token_id").groupBy(key).agg(Summarizer.mean(F.col("v")).alias("v"))
     out = seq.select(key).join(means, key, "left")
     zeros = F.array_repeat(F.lit(0.0), dim)
@@ -235,7 +255,7 @@ def embed_documents(sequences: DataFrame, matrix: DataFrame, dim: int = 100, key
 
 def pooled_text_vectors(df: DataFrame, vocab: DataFrame, vectors: DataFrame, text_col: str = "text",
                         key: str = "doc_id", max_length: int = 200, dim: int = 100,
-                        passthrough: tuple[str, ...] = ()) -> DataFrame:
+                        passthrough: tuple[str, ...] = (), vocab_rows: int | None = None) -> DataFrame:
     """Mean word vector of each text's first ``max_length`` lower-cased words.
 
     Equal to :func:`embed_documents` over :func:`encode_sequences`: unknown
@@ -250,7 +270,7 @@ def pooled_text_vectors(df: DataFrame, vocab: DataFrame, vectors: DataFrame, tex
     covered = vocab.where(F.col("token_id") > 1).join(vectors, "word").select(
         "word", array_to_vector(F.transform("vector", lambda x: x.cast("double"))).alias("_v"))
     words = rows.select(key, F.explode("_w").alias("word"))
-    sums = words.join(bounded_broadcast(covered), "word").groupBy(key).agg(Summarizer.sum(F.col("_v")).alias("_s"))
+    sums = words.join(bounded_broadcast(covered, rows=vocab_rows), "word").groupBy(key).agg(Summarizer.sum(F.col("_v")).alias("_s"))
     out = rows.join(sums.hint("merge"), key, "left")
     n = F.size("_w").cast("double")
     zeros = F.array_repeat(F.lit(0.0), dim)

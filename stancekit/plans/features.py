@@ -33,16 +33,17 @@ def tfidf_fit(spark: SparkSession, folder: str, max_terms: int = 30_000) -> Data
 
 def tfidf_transform(spark: SparkSession, folder: str, max_terms: int = 30_000) -> DataFrame:
     terms = ngram_terms(spark, folder)
-    return X.tfidf_weights(terms, X.tfidf_fit(terms, max_terms))
+    return X.tfidf_weights(terms, X.tfidf_fit(terms, max_terms), vocab_rows=max_terms)
 
 
 def build_vocabulary(spark: SparkSession, folder: str, max_size: int = 50_000) -> DataFrame:
     return X.build_vocabulary(training_rows(spark, folder), "text", max_size)
 
 
-def encode_sequences(spark: SparkSession, folder: str, max_length: int = 200) -> DataFrame:
+def encode_sequences(spark: SparkSession, folder: str, max_length: int = 200, max_size: int = 50_000) -> DataFrame:
     rows = training_rows(spark, folder)
-    return X.encode_sequences(rows, X.build_vocabulary(rows), max_length=max_length)
+    return X.encode_sequences(rows, X.build_vocabulary(rows, "text", max_size), max_length=max_length,
+                              vocab_rows=max_size)
 
 
 def scan_word_vectors(spark: SparkSession, folder: str, dim: int = DIM) -> DataFrame:
@@ -69,10 +70,10 @@ def embedding_coverage(spark: SparkSession, folder: str, dim: int = DIM) -> Data
         "coverage", F.col("found") / F.col("vocab_size"))
 
 
-def embed_documents(spark: SparkSession, folder: str, dim: int = DIM) -> DataFrame:
+def embed_documents(spark: SparkSession, folder: str, dim: int = DIM, max_size: int = 50_000) -> DataFrame:
     rows = training_rows(spark, folder)
-    vocab = X.build_vocabulary(rows)
-    return X.pooled_text_vectors(rows, vocab, scan_word_vectors(spark, folder, dim), dim=dim)
+    vocab = X.build_vocabulary(rows, "text", max_size)
+    return X.pooled_text_vectors(rows, vocab, scan_word_vectors(spark, folder, dim), dim=dim, vocab_rows=max_size)
 
 
 def training_batches(spark: SparkSession, folder: str, batch_size: int = 32, epochs: int = 2,

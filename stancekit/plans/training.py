@@ -118,7 +118,7 @@ def pooled_vectors(spark: SparkSession, folder: str, dim: int = 100) -> DataFram
     rows = training_rows(spark, folder)
     vocab = X.build_vocabulary(rows)
     vectors, _ = X.scan_word_vectors(read_table(spark, folder, "word_vectors"), dim)
-    docs = X.pooled_text_vectors(rows, vocab, vectors, dim=dim, passthrough=(LABEL,))
+    docs = X.pooled_text_vectors(rows, vocab, vectors, dim=dim, passthrough=(LABEL,), vocab_rows=50_000)
     out = docs.select(
         "doc_id", LABEL, array_to_vector(F.col("vector")).alias("features"),
         F.col(LABEL).cast("double").alias("_label"))

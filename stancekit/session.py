@@ -57,7 +57,11 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
-    """Hint a broadcast only when the side is proven small by a row count."""
+    """Hint a broadcast only when the side is proven small.
+
+    ``rows`` is a known upper bound on the side's row count (a size cap the
+    side was built under); without one the side is counted.
+    """
     n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= limit else df
 

@@ -29,7 +29,7 @@ def test_cleaning_is_one_narrow_projection(spark):
 def test_tfidf_fit_shuffles_by_term_only(spark):
     df = spark.createDataFrame([(i, f"w{i % 7} w{i % 3} shared") for i in range(40)], "doc_id long, text string")
     terms = df.select("doc_id", X.ngram_terms_column(F.col("text"), []).alias("terms"))
-    plan = executed(X.tfidf_fit(terms, 10))
+    plan = executed(X.term_statistics(terms))
     assert "hashpartitioning(doc_id" not in plan
     assert "hashpartitioning(term" in plan
 
