@@ -15,6 +15,7 @@ import json
 import math
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -153,11 +154,12 @@ def tuning_grid(seed: int = 42, trials: int = 6) -> list[tuple[float, int]]:
 
 def tune_logistic(rows: DataFrame, stops: list[str], label_col: str = "review_label", text_col: str = "text",
                   key: str = "doc_id", k: int = 3, settings: list[tuple[float, int]] | None = None,
-                  max_terms: int = 30_000, seed: int = 42) -> DataFrame:
+                  max_terms: int = 30_000, seed: int = 42, parallelism: int = 3) -> DataFrame:
     """Score each setting on each stratified fold, refitting the vocabulary per fold.
 
     Features are computed once per fold and persisted while every setting is
-    fitted on them.
+    fitted on them; up to ``parallelism`` settings are fitted at once (each
+    fit is its own series of Spark jobs, as in MLlib's cross-validator).
     """
     settings = settings or tuning_grid(seed)
     folded = W.stratified_folds(rows, label_col, k, seed, key).persist(StorageLevel.MEMORY_AND_DISK)
@@ -172,11 +174,15 @@ def tune_logistic(rows: DataFrame, stops: list[str], label_col: str = "review_la
                                 label_col).persist(StorageLevel.MEMORY_AND_DISK)
         te = feats.transform(held).select(key, F.col(label_col).cast("int").alias("true_label"), "features") \
             .persist(StorageLevel.MEMORY_AND_DISK)
-        for c, it in settings:
+        def score(setting, tr=tr, te=te, fold=fold):
+            c, it = setting
             model = fit_logistic(tr, "features", "_label", "_w", c, it, tol=TUNING_TOL)
             pred = model.transform(te).select(
                 "true_label", S.first_argmax(vector_to_array(F.col("rawPrediction"))).alias("predicted_label"))
-            results.append((float(c), int(it), fold, macro_f1(pred)))
+            return (float(c), int(it), fold, macro_f1(pred))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results.extend(pool.map(score, settings))
         tr.unpersist()
         te.unpersist()
     folded.unpersist()
