@@ -127,7 +127,10 @@ def pooled_vectors(spark: SparkSession, folder: str, dim: int = 100) -> DataFram
 
 def train_embedding_classifier(spark: SparkSession, folder: str, frac: float = 0.1, seed: int = 42,
                                dim: int = 100, max_iter: int = 100) -> DataFrame:
-    """A [D, 128, 3] network on pooled vectors: fitted on a sample, then on all training rows."""
+    """A [D, 128, 3] network on pooled vectors: fitted on a sample, then refitted on all training rows.
+
+    Returns held-out accuracy, macro F1 and log loss of both fits.
+    """
     data = pooled_vectors(spark, folder, dim)
     split = W.stratified_split(data, LABEL, 0.2, seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("split") == "train")
@@ -135,7 +138,10 @@ def train_embedding_classifier(spark: SparkSession, folder: str, frac: float = 0
     layers = [dim, LAYERS_HIDDEN, 3]
     sample = W.sample_fraction(train, frac, seed)
     first = TR.fit_mlp(sample, "features", "_label", layers, max_iter, seed)
-    full = TR.fit_mlp(train, "features", "_label", layers, max_iter, seed, first.weights)
+    # The all-rows fit starts from fresh weights: weights fitted to a small
+    # sample can give some other rows probability 0, an infinite loss that
+    # stops the optimiser at its starting point.
+    full = TR.fit_mlp(train, "features", "_label", layers, max_iter, seed)
     out = []
     for stage, model, n in (("sample", first, sample.count()), ("full", full, train.count())):
         m = TR.network_metrics(model, test, "features", "_label")
