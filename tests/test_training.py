@@ -71,3 +71,63 @@ def test_network_learns_pooled_vectors(spark):
     model = TR.fit_mlp(df, "features", "_label", [2, 8, 3], max_iter=200)
     m = TR.network_metrics(model, df, "features", "_label")
     assert m["accuracy"] > 0.8
+
+
+def test_scores_equal_intercept_plus_weighted_coefficients(spark, corpus):
+    """Brute force: logits_k = b_k + sum_t weight_t * coef_k,t over the long TF-IDF form."""
+    import math
+
+    from stancekit.operators import features as X
+    clf = TR.train_text_classifier(corpus, [], max_iter=50)
+    vocab = spark.createDataFrame([(t, i, v) for i, (t, v) in enumerate(zip(clf.terms, clf.idf))],
+                                  "term string, term_index int, idf double")
+    terms = corpus.select("doc_id", X.ngram_terms_column(F.col("text"), []).alias("terms"))
+    weights = X.tfidf_weights(terms, vocab).collect()
+    coef = {(r["class_id"], r["term"]): r["coefficient"] for r in clf.coefficients(spark).collect()}
+    b = clf.intercepts()
+    logits = {}
+    for r in weights:
+        row = logits.setdefault(r["doc_id"], list(b))
+        for k in range(3):
+            row[k] += r["weight"] * coef[(k, r["term"])]
+    for r in clf.score(corpus).collect():
+        z = logits[r["doc_id"]]
+        m = max(z)
+        e = [math.exp(x - m) for x in z]
+        probs = [x / sum(e) for x in e]
+        assert r["predicted_label"] == z.index(m)
+        assert all(abs(p - q) < 1e-9 for p, q in zip(probs, r["probabilities"]))
+
+
+def test_encoder_head_separates_classes(spark, tmp_path):
+    from stancekit.plans import training as PT
+    rnd = random.Random(11)
+    rows = []
+    for i in range(300):
+        y = i % 3
+        vec = [rnd.gauss(3.0 if d == y else 0.0, 0.4) for d in range(4)]
+        rows.append((i, vec, y))
+    rows.append((999, None, 1))  # a row without a vector is left out
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(
+        f"{folder}/embeddings.parquet")
+    coef = {(r["class_id"], r["feature"]): r["coefficient"] for r in PT.train_encoder_head(spark, folder).collect()}
+    assert len(coef) == 12
+    right = sum(1 for _, vec, y in rows[:-1]
+                if max(range(3), key=lambda k: sum(coef[(k, d)] * vec[d] for d in range(4))) == y)
+    assert right / 300 > 0.9
+
+
+def test_early_stopping_history(spark):
+    from pyspark.ml.linalg import Vectors
+    rnd = random.Random(7)
+    def make(n):
+        return spark.createDataFrame(
+            [(float(y), Vectors.dense([rnd.gauss(y, 0.5), rnd.gauss(-y, 0.5)])) for y in (0, 1, 2) for _ in range(n)],
+            ["_label", "features"])
+
+    model, history = TR.train_early_stopping(make(30), make(10), "features", "_label", [2, 6, 3],
+                                             round_iters=5, max_rounds=8)
+    assert 1 <= len(history) <= 8 and sum(1 for h in history if h[4]) == 1
+    assert [h[5] for h in history[:-1]] == [False] * (len(history) - 1)
+    assert model is not None
