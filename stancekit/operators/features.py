@@ -178,16 +178,20 @@ def lookup_arrays(df: DataFrame, key: str, array_col: str, out_col: str, table:
     ``df`` must be unique on ``key``.
     """
     df = df.repartition(key)
-    items = df.select(key, F.posexplode(array_col).alias("_pos", "_item"))
+    # posexplode_outer keeps a row (null position) for an empty or null array,
+    # and collect_list skips the null struct, so every key survives the regroup.
+    items = df.select(key, F.posexplode_outer(array_col).alias("_pos", "_item"))
     t = bounded_broadcast(table.select(F.col(from_col).alias("_item"), F.col(to_col).alias("_to")), rows=table_rows)
-    mapped = items.join(t, "_item", "left").select(key, "_pos", F.coalesce("_to", F.lit(default)).alias("_to"))
+    mapped = items.join(t, "_item", "left").select(
+        key, "_pos", F.when(F.col("_pos").isNotNull(), F.coalesce("_to", F.lit(default))).alias("_to"))
+    entry = F.when(F.col("_pos").isNotNull(), F.struct("_pos", "_to"))
     regrouped = mapped.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_to"))), lambda s: s["_to"]).alias(out_col))
-    # Both sides are partitioned on key: a merge join adds no exchange and never
-    # broadcasts the per-row side on a size estimate.
-    out = df.join(regrouped.hint("merge"), key, "left")
-    empty = F.array().cast(out.schema[out_col].dataType) if out_col in out.columns else F.array()
-    return out.withColumn(out_col, F.coalesce(F.col(out_col), empty))
+        F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["_to"]).alias(out_col))
+    if set(df.columns) == {key, array_col}:
+        return regrouped
+    # Other columns come back through a merge join: both sides are partitioned
+    # on key, so it adds no exchange and never broadcasts on a size estimate.
+    return df.join(regrouped.hint("merge"), key, "left")
 
 
 def encode_sequences(df: DataFrame, vocab: DataFrame, text_col: str = "text", key: str = "doc_id",
