@@ -47,3 +47,20 @@ def test_spread_only_touches_under_split_inputs(spark):
     many = spark.range(100).repartition(cores * 2)
     assert spread(one).rdd.getNumPartitions() == cores
     assert spread(many).rdd.getNumPartitions() == cores * 2
+
+
+def test_results_do_not_depend_on_input_partitioning(spark):
+    nouns = spark.createDataFrame([("cat",), ("box",)], "lemma string")
+    stops = spark.createDataFrame([("the",)], "word string")
+    # Made-up texts with repeats, an empty text and a null.
+    rows = [(i, ["The cats sat", "boxes of cats", "", None, "the box the box"][i % 5]) for i in range(60)]
+    base = spark.createDataFrame(rows, "doc_id long, text string")
+    outs = []
+    for parts in (1, 7):
+        df = base.repartition(parts)
+        cleaned = sorted(C.clean_corpus(df, "text", "doc_id", nouns, None, stops).select(
+            "doc_id", "preprocessed_text").collect())
+        terms = df.select("doc_id", X.ngram_terms_column(F.col("text"), ["the"]).alias("terms"))
+        vocab = sorted(X.tfidf_fit(terms, 5).collect())
+        outs.append((cleaned, vocab))
+    assert outs[0] == outs[1]
