@@ -29,10 +29,16 @@ from stancekit.operators import scoring as P
 
 def score_stream(spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, scorer,
                  schema: StructType | str, text_col: str = "text", keep: tuple[str, ...] = ("id",),
-                 batch_size: int = 16, files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
-    """Drain every file now in ``input_dir`` into ``output_dir``; return the whole output table."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-              .format(fmt).load(input_dir))
+                 batch_size: int = 16, files_per_trigger: int | None = 100, fmt: str = "parquet") -> DataFrame:
+    """Drain every file now in ``input_dir`` into ``output_dir``; return the whole output table.
+
+    Each micro-batch takes at most ``files_per_trigger`` new files (None: all),
+    which bounds its size when a large backlog has built up.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.format(fmt).load(input_dir)
     rows = stream.where(is_nonblank(F.col(text_col))).select(*keep, text_col)
     scored = P.with_logits(rows, scorer, text_col, batch_size)
     pred, conf, _ = P.decode_columns(F.col("logits"), F.col("failed"))
