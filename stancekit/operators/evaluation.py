@@ -216,12 +216,21 @@ def most_confident_model(predictions: DataFrame, models: list[str] = MODEL_ORDER
     return best.select("doc_id", "b.model", "b.predicted_label", "b.confidence")
 
 
-def prediction_distribution(predictions: DataFrame, models: list[str] = MODEL_ORDER) -> DataFrame:
-    """Class counts per model, zero-filled over every class some model predicted."""
-    wide = _listed(predictions, models).groupBy("model").pivot("predicted_label").count().na.fill(0)
-    class_cols = [c for c in wide.columns if c != "model"]
-    long = wide.unpivot("model", class_cols, "predicted_label", "rows")
-    return long.select("model", F.col("predicted_label").cast("int"), F.col("rows").cast("long"))
+def prediction_distribution(predictions: DataFrame, models: list[str] = MODEL_ORDER,
+                            classes: list[int] = VALID_CLASSES) -> DataFrame:
+    """Class counts per model, zero-filled over every class some model predicted.
+
+    One grouped pass counts each class per model (no pivot-value discovery
+    pass); classes no model predicted are then dropped over the small result.
+    """
+    counts = _listed(predictions, models).groupBy("model").agg(*[
+        F.count_if(F.col("predicted_label") == c).alias(f"_c{c}") for c in classes])
+    long = counts.select("model", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("predicted_label"), F.col(f"_c{c}").alias("rows")) for c in classes])))
+    # The window runs over models x classes rows.
+    seen = F.sum("rows").over(Window.partitionBy("predicted_label"))
+    return long.withColumn("_seen", seen).where(F.col("_seen") > 0).select(
+        "model", F.col("predicted_label").cast("int"), F.col("rows").cast("long"))
 
 
 def pairwise_agreement(predictions: DataFrame, models: list[str] = MODEL_ORDER) -> DataFrame:
