@@ -56,7 +56,7 @@ def class_counts(df: DataFrame, by: str) -> dict:
     return {r[by]: r["count"] for r in rows}
 
 
-def _lookup(values: dict, col: str) -> Column:
+def class_value(values: dict, col: str) -> Column:
     """The value for each row's class; rows with a null class take the value stored under None."""
     known = {k: v for k, v in values.items() if k is not None}
     pairs = [x for k, v in known.items() for x in (F.lit(k), F.lit(v))]
@@ -120,7 +120,7 @@ def stratified_split(df: DataFrame, by: str, test_size: float = 0.2, seed=42,
     counts = class_counts(df, by)
     quotas = largest_remainder(counts, math.ceil(test_size * sum(counts.values())))
     ranked = hash_rank(df, key, seed, by)
-    split = F.when(F.col("_rank") <= _lookup(quotas, by), "test").otherwise("train")
+    split = F.when(F.col("_rank") <= class_value(quotas, by), "test").otherwise("train")
     return ranked.withColumn("split", split).drop("_rank")
 
 
@@ -130,7 +130,7 @@ def stratified_subsample(df: DataFrame, by: str, frac: float = 0.02, seed=42,
     counts = class_counts(df, by)
     quotas = largest_remainder(counts, math.floor(frac * sum(counts.values())))
     ranked = hash_rank(df, key, seed, by)
-    return ranked.where(F.col("_rank") <= _lookup(quotas, by)).drop("_rank")
+    return ranked.where(F.col("_rank") <= class_value(quotas, by)).drop("_rank")
 
 
 def train_val_test_split(df: DataFrame, by: str, test_size: float = 0.2, val_size: float = 0.1,
@@ -141,8 +141,8 @@ def train_val_test_split(df: DataFrame, by: str, test_size: float = 0.2, val_siz
     test = {c: round_half_even(test_size * k) for c, k in counts.items()}
     val = {c: round_half_even(ratio * (k - test[c])) for c, k in counts.items()}
     ranked = hash_rank(df, key, seed, by)
-    t = _lookup(test, by)
-    v = _lookup(val, by)
+    t = class_value(test, by)
+    v = class_value(val, by)
     split = (F.when(F.col("_rank") <= t, "test")
              .when(F.col("_rank") <= t + v, "validation").otherwise("train"))
     return ranked.withColumn("split", split).drop("_rank")
@@ -155,7 +155,7 @@ def quota_sample(df: DataFrame, by: str, cap: int = 75_000, seed=42, key: str =
         return df
     quotas = class_quotas(counts, cap)
     ranked = hash_rank(df, key, seed, by)
-    return ranked.where(F.col("_rank") <= _lookup(quotas, by)).drop("_rank")
+    return ranked.where(F.col("_rank") <= class_value(quotas, by)).drop("_rank")
 
 
 def stratified_folds(df: DataFrame, by: str, k: int = 3, seed=42, key: str = "doc_id") -> DataFrame:

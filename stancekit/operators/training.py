@@ -72,9 +72,16 @@ def fit_logistic(df: DataFrame, features_col: str, label_col: str, weight_col: s
 
 
 def with_class_weights(df: DataFrame, label_col: str, out_col: str = "_w") -> DataFrame:
-    """Join the balanced class weight of each row's class (one row per class, broadcast)."""
-    weights = W.class_weights(df, label_col).select(label_col, F.col("weight").alias(out_col))
-    return df.join(F.broadcast(weights), label_col)
+    """Add the balanced weight N / (K * n_c) of each row's class.
+
+    Class sizes come from one grouped pass (their number is checked by
+    ``class_counts``); the weights are then looked up from a small literal
+    map, so no table is joined or broadcast.
+    """
+    counts = W.class_counts(df, label_col)
+    n, k = sum(counts.values()), len(counts)
+    weights = {c: n / (k * m) for c, m in counts.items()}
+    return df.withColumn(out_col, W.class_value(weights, label_col))
 
 
 @dataclass
