@@ -98,8 +98,7 @@ def _whole_sets(docs: DataFrame, text: str, size: int, wanted: np.ndarray) -> Da
                             sets.append(signed(shingles))
                 yield pa.RecordBatch.from_arrays([pa.array(np.array(units, np.uint64).view(np.int64)), pa.array(sets, pa.list_(pa.int64()))], names=["unit", "shingles"])
 
-    found = docs.select(text).mapInArrow(run, "unit long, shingles array<long>")
-    return found.dropDuplicates(["unit"])
+    return docs.select(text).mapInArrow(run, "unit long, shingles array<long>")
 
 
 def _row_name(key: str, text: str) -> Column:
@@ -120,8 +119,12 @@ def _grouped(docs: DataFrame, key: str, text: str, size: int, percent: int) -> t
     several = units.groupBy("grp").agg(F.count("*").alias("_many")).where("_many > 1").select("grp")
     open_groups = buckets.select("grp").unionByName(several).distinct()
     members = materialize(units.join(open_groups, "grp").select("grp", "unit"), spark, "open-members")
-    sets = materialize(_whole_sets(docs, text, size, bitmap(members, "unit")).join(members.select("unit"), "unit", "left_semi"), spark, "sets")
-    linked = link_similar(buckets, members, sets, percent)
+
+    def sets_of(asked: DataFrame) -> DataFrame:
+        found = _whole_sets(docs, text, size, bitmap(asked, "unit")).join(asked, "unit", "left_semi")
+        return materialize(found.dropDuplicates(["unit"]), spark, "sets")
+
+    linked = link_similar(buckets, members, sets_of, percent)
 
     named = units.select("unit", "low").join(linked, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
     names = materialize(named, spark, "named-units")

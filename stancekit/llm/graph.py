@@ -2,19 +2,25 @@
 
 Nothing here compares all members of a hot bucket with each other or gathers
 them in one task. Buckets are worked off in rounds: every member is compared
-with one chosen member, links join components, and only members of different
+with a few chosen ones, links join components, and only members of different
 components stay open. A last join compares what is still open, so no link
 between components is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stancekit.session import materialize
 
 
+#: Members of a bucket that all its others are compared with in each round.
+LEADERS = 6
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Rows (node, component) for every node in ``edges`` (a, b); a component is named by its smallest node.
 
@@ -63,12 +69,22 @@ def _can_reach(percent: int, n: Column, left: Column, m: Column, other_left: Col
     return sizes & (F.least(left, other_left) * (100 + percent) >= (n + m) * percent)
 
 
-def link_similar(buckets: DataFrame, members: DataFrame, sets: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
+def _shares_enough(percent: int, n: Column, m: Column, shared: Column) -> Column:
+    """Whether two sets can be similar that have so many shingles of their prefixes in common.
+
+    What a set holds beyond its prefix is all that can be common besides.
+    """
+    beyond = F.ceil(F.greatest(n, m) * percent / 100) - 1
+    return (shared + beyond) * (100 + percent) >= (n + m) * percent
+
+
+def link_similar(buckets: DataFrame, members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, rounds: int = 2) -> DataFrame:
     """Rows (unit, component) after linking all similar units that share a bucket.
 
     ``buckets`` has rows (bucket, grp, n, left): a group of units with n
     shingles each, and how many of these can still be common. ``members`` maps
-    each grp to its units; ``sets`` has each unit's distinct shingles.
+    each grp to its units; ``sets_of`` gives the distinct shingles of the units
+    asked for, as rows (unit, shingles).
     """
     spark = buckets.sparkSession
     state = materialize(members.select("grp", "unit", F.col("unit").alias("comp")), spark, "members")
@@ -76,26 +92,36 @@ def link_similar(buckets: DataFrame, members: DataFrame, sets: DataFrame, percen
         draw = lambda c: F.xxhash64(c, F.lit(number))
         heads = state.groupBy("grp").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.min(F.struct(draw(F.col("unit")), "unit", "comp")).alias("head"))
         rows = buckets.join(heads, "grp").select("bucket", "grp", "n", "left", "low", "high", F.col("head.unit").alias("unit"), F.col("head.comp").alias("comp"))
-        lead = F.min(F.struct(draw(F.col("grp")), "grp", "n", "left", "unit", "comp")).alias("lead")
-        opened = rows.groupBy("bucket").agg(F.min("low").alias("_low"), F.max("high").alias("_high"), lead).where("_low <> _high")
+        about = F.struct("grp", "n", "left", "unit", "comp").alias("about")
+        leaders = [F.min(F.struct(F.xxhash64("grp", F.lit(number), F.lit(k)), about))["about"] for k in range(LEADERS)]
+        opened = rows.groupBy("bucket").agg(F.min("low").alias("_low"), F.max("high").alias("_high"), F.array_distinct(F.array(*leaders)).alias("leaders")).where("_low <> _high")
         if number < rounds:
-            met = rows.join(opened, "bucket").where(F.col("grp") != F.col("lead.grp"))
+            # A group meets its bucket's leaders. It may meet the same leader in
+            # few of their common buckets, so a part of the shared shingles is
+            # enough here; what is missed comes up again in the last round.
+            met = rows.join(opened.select("bucket", F.explode("leaders").alias("lead")), "bucket").where((F.col("grp") != F.col("lead.grp")) & (F.col("comp") != F.col("lead.comp")))
             met = met.where(_can_reach(percent, F.col("n"), F.col("left"), F.col("lead.n"), F.col("lead.left")))
-            met = met.select("grp", F.col("lead.unit").alias("b"), F.col("lead.comp").alias("cb"))
+            met = met.groupBy("grp", F.col("lead.unit").alias("b"), F.col("lead.comp").alias("cb")).agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("lead.n").alias("m"))
+            met = met.where(_shares_enough(percent, F.col("n"), F.col("m"), F.col("shared") * 3)).select("grp", "b", "cb")
             inside = heads.where("low <> high").select("grp", F.col("head.unit").alias("b"), F.col("head.comp").alias("cb"))
-            pairs = met.unionByName(inside).distinct().join(state, "grp").where("comp <> cb")
+            pairs = met.unionByName(inside).join(state, "grp").where("comp <> cb")
             pairs = pairs.select(F.col("unit").alias("a"), "b", F.col("comp").alias("ca"), "cb")
         else:
             still = rows.join(opened.select("bucket"), "bucket", "left_semi").select("bucket", "grp", "n", "left", "low", "high")
             other = still.select("bucket", *[F.col(c).alias(f"_{c}") for c in ("grp", "n", "left", "low", "high")])
             apart = (F.col("low") != F.col("_low")) | (F.col("high") != F.col("_high")) | (F.col("low") != F.col("high"))
             met = still.join(other, "bucket").where((F.col("grp") < F.col("_grp")) & apart)
-            met = met.where(_can_reach(percent, F.col("n"), F.col("left"), F.col("_n"), F.col("_left"))).select("grp", "_grp")
+            met = met.where((F.col("n") * 100 >= F.col("_n") * percent) & (F.col("_n") * 100 >= F.col("n") * percent))
+            first = F.max(_can_reach(percent, F.col("n"), F.col("left"), F.col("_n"), F.col("_left"))).alias("reach")
+            met = met.groupBy("grp", "_grp").agg(F.count("*").alias("shared"), first, F.first("n").alias("n"), F.first("_n").alias("m"))
+            met = met.where(F.col("reach") & _shares_enough(percent, F.col("n"), F.col("m"), F.col("shared"))).select("grp", "_grp")
             inside = heads.where("low <> high").select("grp", F.col("grp").alias("_grp"))
-            pairs = met.unionByName(inside).distinct().join(state, "grp").select(F.col("unit").alias("a"), F.col("comp").alias("ca"), "_grp")
-            pairs = pairs.join(state, F.col("_grp") == F.col("grp")).where((F.col("ca") != F.col("comp")))
+            pairs = met.unionByName(inside).join(state, "grp").select(F.col("unit").alias("a"), F.col("comp").alias("ca"), "_grp")
+            pairs = pairs.join(state, F.col("_grp") == F.col("grp")).where(F.col("ca") != F.col("comp"))
             pairs = pairs.select("a", F.col("unit").alias("b"), "ca", F.col("comp").alias("cb"))
-        links = _similar(pairs, sets, percent).select(F.col("ca").alias("a"), F.col("cb").alias("b"))
+        pairs = materialize(pairs, spark, "pairs")
+        asked = materialize(pairs.select(F.col("a").alias("unit")).unionByName(pairs.select(F.col("b").alias("unit"))).distinct(), spark, "asked-units")
+        links = _similar(pairs, sets_of(asked), percent).select(F.col("ca").alias("a"), F.col("cb").alias("b"))
         joined = components(links)
         merged = state.join(joined, F.col("comp") == F.col("node"), "left")
         state = materialize(merged.select("grp", "unit", F.coalesce("component", "comp").alias("comp")), spark, "members")

@@ -129,7 +129,7 @@ def _whole_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
                 sets = [signed(np.unique(lines.shingles[lines.first[k] : lines.first[k + 1]])) for k in new.tolist()]
                 yield pa.RecordBatch.from_arrays([pa.array(signed(lines.unit[new])), pa.array(sets, pa.list_(pa.int64()))], names=["unit", "shingles"])
 
-    return docs.mapInArrow(run, "unit long, shingles array<long>").dropDuplicates(["unit"])
+    return docs.mapInArrow(run, "unit long, shingles array<long>")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -146,8 +146,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     one = F.lit(1).cast("long")
     buckets = materialize(spots.join(shared, "bucket").distinct().select("bucket", F.col("unit").alias("grp"), one.alias("n"), one.alias("left")), spark, "line-buckets")
     members = materialize(buckets.select("grp", F.col("grp").alias("unit")).distinct(), spark, "open-lines")
-    sets = materialize(_whole_sets(docs, bitmap(members, "unit")).join(members.select("unit"), "unit", "left_semi"), spark, "line-sets")
-    linked = link_similar(buckets, members, sets, percent)
+    sets = materialize(_whole_sets(docs, bitmap(members, "unit")).join(members.select("unit"), "unit", "left_semi").dropDuplicates(["unit"]), spark, "line-sets")
+    linked = link_similar(buckets, members, lambda asked: sets, percent)
 
     places = outlines.select("unit", F.struct("key", "doc", "line").alias("place"))
     units = places.groupBy("unit").agg(F.min("place").alias("first"), F.count("*").alias("n")).join(linked, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
