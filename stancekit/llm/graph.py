@@ -18,7 +18,7 @@ from stancekit.session import materialize
 
 
 #: Members of a bucket that all its others are compared with in each round.
-LEADERS = 6
+LEADERS = 14
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -100,9 +100,9 @@ def link_similar(buckets: DataFrame, members: DataFrame, sets_of: Callable[[Data
             # few of their common buckets, so a part of the shared shingles is
             # enough here; what is missed comes up again in the last round.
             met = rows.join(opened.select("bucket", F.explode("leaders").alias("lead")), "bucket").where((F.col("grp") != F.col("lead.grp")) & (F.col("comp") != F.col("lead.comp")))
-            met = met.where(_can_reach(percent, F.col("n"), F.col("left"), F.col("lead.n"), F.col("lead.left")))
-            met = met.groupBy("grp", F.col("lead.unit").alias("b"), F.col("lead.comp").alias("cb")).agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("lead.n").alias("m"))
-            met = met.where(_shares_enough(percent, F.col("n"), F.col("m"), F.col("shared") * 3)).select("grp", "b", "cb")
+            met = met.withColumn("reach", _can_reach(percent, F.col("n"), F.col("left"), F.col("lead.n"), F.col("lead.left")))
+            met = met.groupBy("grp", F.col("lead.unit").alias("b"), F.col("lead.comp").alias("cb")).agg(F.count("*").alias("shared"), F.max("reach").alias("reach"), F.first("n").alias("n"), F.first("lead.n").alias("m"))
+            met = met.where(F.col("reach") & _shares_enough(percent, F.col("n"), F.col("m"), F.col("shared") * 3)).select("grp", "b", "cb")
             inside = heads.where("low <> high").select("grp", F.col("head.unit").alias("b"), F.col("head.comp").alias("cb"))
             pairs = met.unionByName(inside).join(state, "grp").where("comp <> cb")
             pairs = pairs.select(F.col("unit").alias("a"), "b", F.col("comp").alias("ca"), "cb")
