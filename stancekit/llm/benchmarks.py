@@ -69,8 +69,6 @@ class Windows:
             keep = (first >= words.first[text]) & (first + self.length[window] <= words.first[text + 1])
             for k in range(int(self.length.max(initial=0))):
                 first, window = first[keep], window[keep]
-                if not len(first):
-                    break
                 there = k < self.length[window]
                 word = np.minimum(k, self.length[window] - 1)
                 keep = ~there | (words.hash[first + word] == self.flat[self.start[window] + word])

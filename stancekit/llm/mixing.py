@@ -21,6 +21,8 @@ WEIGHTS = (3, 1, 2)
 BUDGET, MOST = 1.5, 2.0
 #: Newton steps in one plan, and the relative gap to a target that ends them.
 STEPS, GAP = 8, 1e-9
+#: Stands for a tilt without end.
+ENDLESS = 1e9
 #: Documents of one source and size that are ranked together.
 RANKED = 500
 
@@ -55,7 +57,8 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, budget: float = B
 
 
 def _rate(tilt: Column, size: Column) -> Column:
-    return F.lit(2.0) / (F.lit(1.0) + F.exp(-tilt * size))
+    """Copies of a document of so many words; the tilt is per thousand words."""
+    return F.lit(2.0) / (F.lit(1.0) + F.exp(-tilt * size / 1000.0))
 
 
 def solve_tilts(classes: DataFrame, targets: DataFrame, name: str = "tilts") -> DataFrame:
@@ -63,19 +66,20 @@ def solve_tilts(classes: DataFrame, targets: DataFrame, name: str = "tilts") ->
 
     ``classes`` has rows (source, size, n). The words taken rise with the
     tilt, so each step keeps a bracket and halves it where Newton would leave
-    it. A source at its limit of two copies has a tilt without end and gets
-    the top of the bracket.
+    it. A source at its limit of two copies needs no steps: its tilt has no end.
     """
     spark = classes.sparkSession
     scale = targets.select("source", "target", "source_size", (F.col("target") / F.greatest("source_size", F.lit(1))).alias("share"))
-    state = scale.withColumns({"tilt": F.lit(0.0), "low": F.lit(-64.0), "high": F.lit(64.0), "gap": F.lit(1.0)})
+    full = F.col("share") >= 2 - GAP
+    without_end = scale.where(full).select("source", F.lit(ENDLESS).alias("tilt"))
+    state = scale.where(~full).withColumns({"tilt": F.lit(0.0), "low": F.lit(-16384.0), "high": F.lit(16384.0), "gap": F.lit(1.0)})
     for _ in range(12):
         for _ in range(STEPS):
             joined = classes.join(state, classes["source"].eqNullSafe(state["source"]), "inner").drop(classes["source"])
             rate = _rate(F.col("tilt"), F.col("size"))
             sums = joined.groupBy("source").agg(
                 F.sum(F.col("n") * F.col("size") * rate).alias("taken"),
-                F.sum(F.col("n") * F.col("size") * F.col("size") * rate * (1 - rate / 2)).alias("slope"),
+                F.sum(F.col("n") * F.col("size") * F.col("size") / 1000.0 * rate * (1 - rate / 2)).alias("slope"),
                 *[F.first(c).alias(c) for c in ("target", "source_size", "share", "tilt", "low", "high")],
             )
             over = F.col("taken") > F.col("target")
@@ -90,7 +94,7 @@ def solve_tilts(classes: DataFrame, targets: DataFrame, name: str = "tilts") ->
         state = materialize(state, spark, name)
         if not state.where((F.col("gap") > GAP) & (F.col("high") - F.col("low") > 1e-12)).take(1):
             break
-    return state.select("source", F.round("tilt", 12).alias("tilt"))
+    return state.select("source", F.round("tilt", 12).alias("tilt")).unionByName(without_end)
 
 
 def whole_copies(classes: DataFrame) -> DataFrame:
@@ -129,9 +133,9 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, budget: float = BUDGE
     sizes = docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
     classes = materialize(sizes.groupBy("source", "size").agg(F.count("*").alias("n")), spark, "mix-classes")
     targets = materialize(source_targets(classes.select("source", (F.col("size") * F.col("n")).alias("words")), weights, budget, most), spark, "mix-targets")
-    tilts = solve_tilts(classes.where("size > 0").withColumn("size", F.col("size") / F.lit(1000.0)), targets)
+    tilts = solve_tilts(classes.where("size > 0"), targets)
     rated = classes.join(tilts, classes["source"].eqNullSafe(tilts["source"]), "inner").drop(tilts["source"])
-    rated = rated.withColumn("rate", _rate(F.col("tilt"), F.col("size") / 1000.0))
+    rated = rated.withColumn("rate", _rate(F.col("tilt"), F.col("size")))
     plan = whole_copies(rated).join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left")
     plan = materialize(plan.select(F.col("source").alias("_source"), F.col("size").alias("_words"), "n", F.col("copies").alias("_all"), "source_size", "target"), spark, "mix-plan")
 
