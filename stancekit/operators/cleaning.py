@@ -233,12 +233,3 @@ def clean_corpus(df: DataFrame, text_col: str = "text", key: str = "doc_id",
     lemmas = lemma_table(nouns, exceptions) if nouns is not None else None
     mapped = map_token_arrays(words, key, "_words", "_clean", lemmas=lemmas, stop_words=stop_words)
     return mapped.withColumn(out_col, F.array_join("_clean", " ")).drop("_words", "_clean")
-
-
-def broadcast_limit() -> int:
-    return BROADCAST_ROW_LIMIT
-
-
-def words_column(c: Column) -> Column:
-    """Lower-cased words split on white space, empty pieces dropped."""
-    return T.split_whitespace(F.lower(c))

@@ -15,10 +15,16 @@ from pyspark.sql.window import Window
 from stancekit.functions import scores as S
 from stancekit.functions.labels import CLASS_NAMES, VALID_CLASSES, class_name
 
-# Model order used for ties and for side-by-side columns.
+# Model order used for ties and for side-by-side columns; other models follow by name.
 MODEL_ORDER = ["tfidf_logreg", "embedding_mlp", "encoder_head", "teacher"]
 
 
+def all_models(predictions: DataFrame) -> list[str]:
+    """The known models in their order, then every further one in ``predictions`` by name."""
+    found = {r["model"] for r in predictions.select("model").distinct().collect()}
+    return MODEL_ORDER + sorted(m for m in found - set(MODEL_ORDER) if m is not None)
+
+
 def decode_scores(logits: DataFrame, logits_col: str = "logits") -> DataFrame:
     """Per row with logits: softmax probabilities, first arg-max and its probability."""
     pred, conf, probs = S.decode(F.col(logits_col))
@@ -176,8 +182,9 @@ def _listed(predictions: DataFrame, models: list[str]) -> DataFrame:
     return predictions.where(F.col("model").isin(models))
 
 
-def compare_predictions(predictions: DataFrame, models: list[str] = MODEL_ORDER) -> DataFrame:
+def compare_predictions(predictions: DataFrame, models: list[str] | None = None) -> DataFrame:
     """One row per document: each model's class name and confidence side by side."""
+    models = models or all_models(predictions)
     preds = _listed(predictions, models)
     aggs = []
     for m in models:
@@ -193,8 +200,9 @@ def confidence_pairs(predictions: DataFrame, model_a: str, model_b: str) -> Data
     return a.join(b, "doc_id")
 
 
-def model_consensus(predictions: DataFrame, models: list[str] = MODEL_ORDER) -> DataFrame:
+def model_consensus(predictions: DataFrame, models: list[str] | None = None) -> DataFrame:
     """Per document with two or more predictions: do all models agree, and on what."""
+    models = models or all_models(predictions)
     g = _listed(predictions, models).groupBy("doc_id").agg(
         F.count(F.lit(1)).cast("int").alias("models"),
         F.min("predicted_label").alias("lo"), F.max("predicted_label").alias("hi"))
@@ -207,8 +215,9 @@ def model_position(models: list[str]) -> Column:
     return F.array_position(F.array(*[F.lit(m) for m in models]), F.col("model"))
 
 
-def most_confident_model(predictions: DataFrame, models: list[str] = MODEL_ORDER) -> DataFrame:
+def most_confident_model(predictions: DataFrame, models: list[str] | None = None) -> DataFrame:
     """Per document, the most confident model; the model listed first wins ties."""
+    models = models or all_models(predictions)
     preds = _listed(predictions, models).withColumn("_pos", model_position(models))
     best = preds.groupBy("doc_id").agg(F.max_by(
         F.struct("model", "predicted_label", "confidence"),
@@ -216,13 +225,14 @@ def most_confident_model(predictions: DataFrame, models: list[str] = MODEL_ORDER
     return best.select("doc_id", "b.model", "b.predicted_label", "b.confidence")
 
 
-def prediction_distribution(predictions: DataFrame, models: list[str] = MODEL_ORDER,
+def prediction_distribution(predictions: DataFrame, models: list[str] | None = None,
                             classes: list[int] = VALID_CLASSES) -> DataFrame:
     """Class counts per model, zero-filled over every class some model predicted.
 
     One grouped pass counts each class per model (no pivot-value discovery
     pass); classes no model predicted are then dropped over the small result.
     """
+    models = models or all_models(predictions)
     counts = _listed(predictions, models).groupBy("model").agg(*[
         F.count_if(F.col("predicted_label") == c).alias(f"_c{c}") for c in classes])
     long = counts.select("model", F.inline(F.array(*[
@@ -233,13 +243,14 @@ def prediction_distribution(predictions: DataFrame, models: list[str] = MODEL_OR
         "model", F.col("predicted_label").cast("int"), F.col("rows").cast("long"))
 
 
-def pairwise_agreement(predictions: DataFrame, models: list[str] = MODEL_ORDER) -> DataFrame:
+def pairwise_agreement(predictions: DataFrame, models: list[str] | None = None) -> DataFrame:
     """Per model pair: matching predictions over all texts any model predicted.
 
     Predictions are spread into one column per model (one row per text), then
     a single aggregation counts the matches of every pair. A text lacking one
     of the two predictions counts as a mismatch.
     """
+    models = models or all_models(predictions)
     preds = _listed(predictions, models)
     wide = preds.groupBy("doc_id").agg(*[
         F.max(F.when(F.col("model") == m, F.col("predicted_label"))).alias(f"p{i}") for i, m in enumerate(models)])

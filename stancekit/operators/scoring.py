@@ -9,6 +9,7 @@ executors, never shipped from the driver. Python runs only inside
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,12 +38,6 @@ class LexiconScorer:
             out.append([float(sum(1 for w in words if w in cue)) for cue in self.cues])
         return out
 
-    def as_columns(self, text: Column) -> Column:
-        """The same logits as a JVM expression (for tests and streaming checks)."""
-        words = split_whitespace(F.lower(text))
-        return F.array(*[
-            F.size(F.filter(words, lambda w, c=sorted(cue): w.isin(c))).cast("double") for cue in self.cues])
-
 
 def _loaded(scorer):
     load = getattr(scorer, "load", None)
@@ -62,13 +57,15 @@ def with_logits(df: DataFrame, scorer, text_col: str = "text", batch_size: int =
     schema = T.StructType(src.schema.fields + [
         T.StructField("logits", T.ArrayType(T.DoubleType())), T.StructField("failed", T.BooleanType())])
 
+    flag_at, text_at = src.columns.index(flag), src.columns.index(text_col)
+
     def run(batches):
         model = _loaded(scorer)
-        for pdf in batches:
-            logits = [None] * len(pdf)
-            failed = [False] * len(pdf)
-            idx = [i for i, ok in enumerate(pdf[flag].tolist()) if ok]
-            texts = pdf[text_col].tolist()
+        for batch in batches:
+            logits = [None] * batch.num_rows
+            failed = [False] * batch.num_rows
+            idx = [i for i, ok in enumerate(batch.column(flag_at).to_pylist()) if ok]
+            texts = batch.column(text_at).to_pylist()
             for start in range(0, len(idx), batch_size):
                 part = idx[start:start + batch_size]
                 try:
@@ -82,9 +79,10 @@ def with_logits(df: DataFrame, scorer, text_col: str = "text", batch_size: int =
                         raise
                     for i in part:
                         failed[i] = True
-            yield pdf.assign(logits=logits, failed=failed)
+            added = [pa.array(logits, pa.list_(pa.float64())), pa.array(failed, pa.bool_())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=schema.names)
 
-    return src.mapInPandas(run, schema).drop(flag)
+    return src.mapInArrow(run, schema).drop(flag)
 
 
 def decode_columns(logits: Column, failed: Column) -> tuple[Column, Column, Column]:

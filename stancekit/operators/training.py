@@ -23,7 +23,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +39,8 @@ TUNING_TOL = 1e-6
 
 # Rows per task for iterative optimisers. Every optimiser step is one job over
 # all partitions, so many tiny partitions cost more in scheduling than they
-# save; large inputs still get one task per this many rows.
+# save; large inputs still get one task per this many rows. Features are
+# computed and kept first, at full parallelism.
 ROWS_PER_TASK = 200_000
 
 
@@ -50,25 +50,23 @@ def sized_for_training(df: DataFrame, rows: int) -> DataFrame:
     return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
 
 
-def penalty_for(df: DataFrame, c: float, weight_col: str | None) -> float:
-    total = df.agg(F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).first()[0]
-    return 1.0 / (c * float(total))
-
-
 def fit_logistic(df: DataFrame, features_col: str, label_col: str, weight_col: str | None = None,
                  c: float = 1.0, max_iter: int = 300, tol: float = 1e-9, reg_param: float | None = None,
                  ) -> LogisticRegressionModel:
     """Multinomial logistic regression with an L2 penalty on coefficients only."""
+    df = df.select(features_col, label_col, *([weight_col] if weight_col else [])).persist(StorageLevel.MEMORY_AND_DISK)
     stats = df.agg(F.count(F.lit(1)).alias("n"),
                    (F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).alias("w")).first()
     reg = reg_param if reg_param is not None else 1.0 / (c * float(stats["w"]))
-    df = sized_for_training(df, int(stats["n"]))
+    rows = sized_for_training(df, int(stats["n"]))
     lr = LogisticRegression(featuresCol=features_col, labelCol=label_col, family="multinomial",
                             regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol)
     if weight_col:
         lr.setWeightCol(weight_col)
-    return lr.fit(df)
+    model = lr.fit(rows)
+    df.unpersist()
+    return model
 
 
 def with_class_weights(df: DataFrame, label_col: str, out_col: str = "_w") -> DataFrame:
@@ -254,7 +252,7 @@ def train_early_stopping(train: DataFrame, valid: DataFrame, features_col: str,
     Returns (best model, history rows).
     """
     weights, best_model, history = None, None, []
-    best_acc, best_f1 = -1.0, -1.0
+    best_acc = best_f1 = last_gain = -1.0
     since_acc = since_f1 = 0
     best_round = 0
     for r in range(1, max_rounds + 1):
@@ -265,8 +263,10 @@ def train_early_stopping(train: DataFrame, valid: DataFrame, features_col: str,
             best_acc, since_acc = m["accuracy"], 0
         else:
             since_acc += 1
-        if m["f1_macro"] > best_f1 + min_f1_gain:
-            best_f1, since_f1, best_round, best_model = m["f1_macro"], 0, r, model
+        if m["f1_macro"] > best_f1:
+            best_f1, best_round, best_model = m["f1_macro"], r, model
+        if m["f1_macro"] > last_gain + min_f1_gain:
+            last_gain, since_f1 = m["f1_macro"], 0
         else:
             since_f1 += 1
         stop = since_acc >= acc_patience or since_f1 >= f1_patience
@@ -285,6 +285,17 @@ def _exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def save_network(model: MultilayerPerceptronClassificationModel, store: str, name: str) -> str:
+    """Write a fitted network under ``store/name``."""
+    path = os.path.join(store, name, "network")
+    model.write().overwrite().save(path)
+    return path
+
+
+def load_network(store: str, name: str) -> MultilayerPerceptronClassificationModel:
+    return MultilayerPerceptronClassificationModel.load(os.path.join(store, name, "network"))
+
+
 def save_text_classifier(clf: TextClassifier, store: str, name: str, side_tables: dict | None = None) -> str:
     """Write the pipeline, vocabulary, settings and side tables under ``store/name``."""
     spark = SparkSession.getActiveSession()
@@ -327,15 +338,3 @@ def load_models(spark, store: str, names: list[str]) -> dict:
         if loaded is not None:
             out[name] = loaded
     return out
-
-
-def dense(values) -> Vectors:
-    return Vectors.dense([float(v) for v in values])
-
-
-def log_space(lo: float, hi: float, n: int) -> list[float]:
-    return [10 ** (lo + (hi - lo) * i / (n - 1)) for i in range(n)] if n > 1 else [10 ** lo]
-
-
-def isclose(a: float, b: float, tol: float = 1e-9) -> bool:
-    return math.isclose(a, b, rel_tol=tol, abs_tol=tol)

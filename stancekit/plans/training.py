@@ -59,10 +59,11 @@ def refit_best(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
 
 def train_tfidf_logreg_job(spark: SparkSession, folder: str, frac: float = 0.1, seed: int = 42,
                            store: str | None = None) -> DataFrame:
-    """Filter, sample, split, tune, evaluate, refit on the sample and store the model."""
+    """Filter, tune and evaluate on a sample, then refit on every row and store the model."""
     stops = X.stop_list(read_table(spark, folder, "stop_words"))
-    rows = materialize(W.sample_fraction(training_rows(spark, folder), frac, seed), spark, "job_sample")
-    trials, c, it, held_out = _tune_and_report(spark, rows, stops, seed)
+    rows = materialize(training_rows(spark, folder), spark, "job_rows")
+    sample = materialize(W.sample_fraction(rows, frac, seed), spark, "job_sample")
+    trials, c, it, held_out = _tune_and_report(spark, sample, stops, seed)
     final = TR.train_text_classifier(rows, stops, LABEL, c=c, max_iter=it)
     path = TR.save_text_classifier(final, store or scratch_path(spark, "model_store"), MODEL_NAME)
     return held_out.select("*", F.lit(c).alias("c"), F.lit(it).alias("max_iter"), F.lit(path).alias("stored_at"))
@@ -126,10 +127,11 @@ def pooled_vectors(spark: SparkSession, folder: str, dim: int = 100) -> DataFram
 
 
 def train_embedding_classifier(spark: SparkSession, folder: str, frac: float = 0.1, seed: int = 42,
-                               dim: int = 100, max_iter: int = 100) -> DataFrame:
-    """A [D, 128, 3] network on pooled vectors: fitted on a sample, then refitted on all training rows.
+                               dim: int = 100, max_iter: int = 100, store: str | None = None) -> DataFrame:
+    """A [D, 128, 3] network on pooled vectors: fitted on a sample, then on all training rows.
 
-    Returns held-out accuracy, macro F1 and log loss of both fits.
+    Returns held-out accuracy, macro F1 and log loss of both fits. The network
+    that is stored is fitted on every row, held-out ones included.
     """
     data = pooled_vectors(spark, folder, dim)
     split = W.stratified_split(data, LABEL, 0.2, seed).persist(StorageLevel.MEMORY_AND_DISK)
@@ -146,20 +148,27 @@ def train_embedding_classifier(spark: SparkSession, folder: str, frac: float = 0
     for stage, model, n in (("sample", first, sample.count()), ("full", full, train.count())):
         m = TR.network_metrics(model, test, "features", "_label")
         out.append((stage, n, m["accuracy"], m["f1_macro"], m["loss"]))
+    final = TR.fit_mlp(split, "features", "_label", layers, max_iter, seed)
+    TR.save_network(final, store or scratch_path(spark, "model_store"), "embedding_mlp")
     split.unpersist()
     return spark.createDataFrame(
         out, "stage string, train_rows bigint, accuracy double, f1_macro double, loss double")
 
 
 def train_early_stopping(spark: SparkSession, folder: str, seed: int = 42, dim: int = 100,
-                         round_iters: int = 10, max_rounds: int = 20) -> DataFrame:
-    """Round-by-round history of a warm-started network with early stopping on validation rows."""
+                         round_iters: int = 10, max_rounds: int = 20, store: str | None = None) -> DataFrame:
+    """Round-by-round history of a warm-started network with early stopping on validation rows.
+
+    The best round's network is stored.
+    """
     data = pooled_vectors(spark, folder, dim)
     split = W.train_val_test_split(data, LABEL, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("split") == "train")
     valid = split.where(F.col("split") == "validation")
-    _, history = TR.train_early_stopping(train, valid, "features", "_label", [dim, LAYERS_HIDDEN, 3],
+    best, history = TR.train_early_stopping(train, valid, "features", "_label", [dim, LAYERS_HIDDEN, 3],
                                          round_iters, max_rounds, seed=seed)
+    if best is not None:
+        TR.save_network(best, store or scratch_path(spark, "model_store"), "embedding_mlp")
     split.unpersist()
     return spark.createDataFrame(
         history, "round int, accuracy double, f1_macro double, loss double, best boolean, stopped boolean")
@@ -167,11 +176,13 @@ def train_early_stopping(spark: SparkSession, folder: str, seed: int = 42, dim:
 
 # --- Stored models and scoring --------------------------------------------------
 
-def train_cleaned_classifier(spark: SparkSession, folder: str, c: float = 1.0, max_iter: int = 300):
-    """A classifier trained on cleaned text, with the word tables cleaning needs."""
+def classifier_to_store(spark: SparkSession, folder: str, c: float = 1.0, max_iter: int = 300, clean: bool = False):
+    """The logistic model on raw text, or one on cleaned text with the word tables cleaning needs."""
     nouns, exc, stops_df = lexicon(spark, folder)
     stops = X.stop_list(stops_df)
     rows = training_rows(spark, folder)
+    if not clean:
+        return TR.train_text_classifier(rows, stops, LABEL, c=c, max_iter=max_iter), {}
     cleaned = materialize(C.clean_corpus(rows, "text", "doc_id", nouns, exc, stops_df), spark, "train_cleaned")
     clf = TR.train_text_classifier(cleaned, stops, LABEL, text_col="preprocessed_text", c=c, max_iter=max_iter)
     clf.settings["clean"] = True
@@ -187,10 +198,10 @@ def score_with_stored(spark: SparkSession, clf: TR.TextClassifier, tables: dict,
     return clf.score(df, key)
 
 
-def score_texts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def score_texts(spark: SparkSession, folder: str, store: str | None = None, clean: bool = False) -> DataFrame:
     """Score every labelled post with a stored TF-IDF logistic model."""
     store = store or scratch_path(spark, "model_store")
-    clf, tables = train_cleaned_classifier(spark, folder)
+    clf, tables = classifier_to_store(spark, folder, clean=clean)
     TR.save_text_classifier(clf, store, MODEL_NAME, tables)
     loaded, loaded_tables = TR.load_text_classifier(spark, store, MODEL_NAME)
     posts = read_table(spark, folder, "labelled_posts")
@@ -201,7 +212,7 @@ def model_store(spark: SparkSession, folder: str, store: str | None = None,
                 requested: tuple[str, ...] = (MODEL_NAME, "embedding_mlp")) -> DataFrame:
     """Save a model, load the requested names (absent ones are skipped) and check reloaded scores."""
     store = store or scratch_path(spark, "model_store")
-    clf, tables = train_cleaned_classifier(spark, folder)
+    clf, tables = classifier_to_store(spark, folder)
     TR.save_text_classifier(clf, store, MODEL_NAME, tables)
     loaded = TR.load_models(spark, store, list(requested))
     posts = read_table(spark, folder, "labelled_posts")
@@ -209,10 +220,7 @@ def model_store(spark: SparkSession, folder: str, store: str | None = None,
         before = materialize(score_with_stored(spark, clf, tables, posts), spark, "scores_before")
         again, again_tables = loaded[MODEL_NAME]
         after = score_with_stored(spark, again, again_tables, posts)
-        diff = before.join(after, "doc_id", "full_outer").where(
-            ~before["predicted_label"].eqNullSafe(after["predicted_label"])
-            | (F.abs(before["confidence"] - after["confidence"]) > 1e-12)
-            | before["confidence"].isNull() | after["confidence"].isNull()).count()
+        diff = before.exceptAll(after).count() + after.exceptAll(before).count()
         if diff:
             raise RuntimeError(f"reloaded model scores differ on {diff} rows")
     return spark.createDataFrame([(name, name in loaded) for name in requested], "model string, present boolean")

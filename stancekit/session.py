@@ -66,10 +66,6 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int
     return F.broadcast(df) if n <= limit else df
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores before CPU-heavy row-wise work.
 

@@ -14,13 +14,12 @@ committed and is skipped on restart.
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from stancekit.functions.text import is_nonblank
 from stancekit.operators import sampling as W
@@ -28,7 +27,7 @@ from stancekit.operators import scoring as P
 
 
 def score_stream(spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, scorer,
-                 schema: StructType | str, text_col: str = "text", keep: tuple[str, ...] = ("id",),
+                 schema: T.StructType | str, text_col: str = "text", keep: tuple[str, ...] = ("id",),
                  batch_size: int = 16, files_per_trigger: int | None = 100, fmt: str = "parquet") -> DataFrame:
     """Drain every file now in ``input_dir`` into ``output_dir``; return the whole output table.
 
@@ -73,22 +72,14 @@ def committed_chunks(spark: SparkSession, out_path: str) -> set[int]:
     return done
 
 
-# Chunks are committed one Spark job at a time, so their number is capped: on a
-# large input each chunk grows instead (chunk size does not change the result).
-MAX_CHUNKS = 1_000
-
-
-def stage_chunks(spark: SparkSession, df: DataFrame, staging: str, chunk_size: int, key: str, seed,
-                 max_chunks: int = MAX_CHUNKS) -> int:
+def stage_chunks(spark: SparkSession, df: DataFrame, staging: str, chunk_size: int, key: str, seed) -> int:
     """Write the input once, tagged with its chunk, partitioned by chunk; return the chunk count.
 
-    Chunks hold at least ``chunk_size`` rows and there are at most
-    ``max_chunks`` of them. Ranks follow hash buckets, so each task writes
+    Chunks hold ``chunk_size`` rows each. Ranks follow hash buckets, so each task writes
     only the few chunks its buckets fall in.
     """
     marker = os.path.join(staging, "_SUCCESS")
     if not _exists(spark, marker):
-        chunk_size = max(chunk_size, math.ceil(df.count() / max_chunks))
         ranked = W.hash_rank(df, key, seed)
         tagged = ranked.withColumn("chunk", ((F.col("_rank") - 1) / chunk_size).cast("int")).drop("_rank")
         tagged.write.mode("overwrite").partitionBy("chunk").parquet(staging)
@@ -124,17 +115,13 @@ def label_corpus(spark: SparkSession, df: DataFrame, out_path: str, scorer, chun
         if not fs.rename(src, dst):
             raise RuntimeError(f"could not commit chunk {chunk}")
         processed += 1
-    return read_labelled(spark, out_path)
+    return read_labelled(spark, out_path, T.StructType([*df.schema.fields, T.StructField(out_col, T.IntegerType())]))
 
 
-def read_labelled(spark: SparkSession, out_path: str) -> DataFrame:
+def read_labelled(spark: SparkSession, out_path: str, schema: T.StructType) -> DataFrame:
     """The committed output: every chunk folder, without the chunk column."""
     done = sorted(committed_chunks(spark, out_path))
     if not done:
-        return spark.createDataFrame([], "doc_id bigint")
+        return spark.createDataFrame([], schema)
     paths = [os.path.join(out_path, f"chunk={c}") for c in done]
     return spark.read.option("basePath", out_path).parquet(*paths).drop("chunk")
-
-
-def chunk_count(rows: int, chunk_size: int) -> int:
-    return math.ceil(rows / chunk_size) if rows else 0

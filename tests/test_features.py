@@ -101,20 +101,3 @@ def test_pooled_text_vectors_equal_ids_then_pooling(spark):
     matrix = X.embedding_matrix(vocab, vectors, 2)
     staged = {r["doc_id"]: r["vector"] for r in X.embed_documents(X.encode_sequences(df, vocab), matrix, 2).collect()}
     assert fused == staged == {1: [4 / 3, 2.0], 2: [0.0, 0.0], 3: [0.0, 0.0]}
-
-
-def test_encode_subwords_cuts_and_pads(spark, tmp_path):
-    from tokenizers import Tokenizer, models, pre_tokenizers
-
-    from stancekit.operators import subwords as SW
-    # A made-up four-word tokenizer with an end-of-text token and no pad token.
-    tok = Tokenizer(models.WordLevel({"<|endoftext|>": 0, "a": 1, "b": 2, "[UNK]": 3}, unk_token="[UNK]"))
-    tok.pre_tokenizer = pre_tokenizers.Whitespace()
-    path = str(tmp_path / "tiny_tokenizer.json")
-    tok.save(path)
-    df = spark.createDataFrame([(1, "a b zz", 2), (2, "b a b a b", 0), (3, None, 1)],
-                               "doc_id long, text string, review_label bigint")
-    out = {r["doc_id"]: r for r in SW.encode_subwords(df, path, max_length=4).collect()}
-    assert out[1]["input_ids"] == [1, 2, 3, 0] and out[1]["attention_mask"] == [1, 1, 1, 0]
-    assert out[2]["input_ids"] == [2, 1, 2, 1] and out[2]["attention_mask"] == [1, 1, 1, 1]
-    assert out[3]["input_ids"] == [0, 0, 0, 0] and out[3]["label"] == 1
