@@ -309,7 +309,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id",
     are replaced.
     """
     marked = docs.where(F.col(text).rlike("[0-9@]") & (F.length(text) < 20_000)).select(F.xxhash64(F.col(key), F.lit(5)).alias("draw"), F.col(text).alias("text"))
-    drawn = marked.orderBy("draw", "text").limit(sample_rows).collect()
+    # The draw's end comes first, so tasks send numbers and only the sample's texts.
+    last = marked.select("draw").orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0]
+    drawn = marked.where(F.col("draw") <= last).orderBy("draw", "text").limit(sample_rows).collect() if last is not None else []
     model = fit_span_model([r["text"] for r in drawn]) if drawn else None
     fields = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
 
