@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stancekit.llm.bloom import bitmap, in_bitmap, split_by
-from stancekit.llm.graph import link_similar
+from stancekit.llm.graph import link_similar, similar_sets
 from stancekit.llm.tokens import SPACED, mix, shingle_sets, signed, word_runs
 from stancekit.session import materialize
 
@@ -120,11 +120,13 @@ def _grouped(docs: DataFrame, key: str, text: str, size: int, percent: int) -> t
     open_groups = buckets.select("grp").unionByName(several).distinct()
     members = materialize(units.join(open_groups, "grp").select("grp", "unit"), spark, "open-members")
 
-    def sets_of(asked: DataFrame) -> DataFrame:
+    def similar(pairs: DataFrame) -> DataFrame:
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()
+        asked = materialize(asked, spark, "asked-units")
         found = _whole_sets(docs, text, size, bitmap(asked, "unit")).join(asked, "unit", "left_semi")
-        return materialize(found.dropDuplicates(["unit"]), spark, "sets")
+        return similar_sets(pairs, materialize(found.dropDuplicates(["unit"]), spark, "sets"), percent)
 
-    linked = link_similar(buckets, members, sets_of, percent)
+    linked = link_similar(buckets, members, similar, percent)
 
     named = units.select("unit", "low").join(linked, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
     names = materialize(named, spark, "named-units")

@@ -54,8 +54,8 @@ def components(edges: DataFrame) -> DataFrame:
     return materialize(found.join(names, "root").select("node", "component"), spark, "components")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have a Jaccard similarity of ``percent`` or more."""
+def similar_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets, from rows (unit, shingles), have a Jaccard similarity of ``percent`` or more."""
     pairs = pairs.join(sets.select(F.col("unit").alias("a"), F.col("shingles").alias("_sa")), "a")
     pairs = pairs.join(sets.select(F.col("unit").alias("b"), F.col("shingles").alias("_sb")), "b")
     common = F.size(F.array_intersect("_sa", "_sb"))
@@ -78,13 +78,13 @@ def _shares_enough(percent: int, n: Column, m: Column, shared: Column) -> Column
     return (shared + beyond) * (100 + percent) >= (n + m) * percent
 
 
-def link_similar(buckets: DataFrame, members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, rounds: int = 2) -> DataFrame:
+def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int, rounds: int = 2) -> DataFrame:
     """Rows (unit, component) after linking all similar units that share a bucket.
 
     ``buckets`` has rows (bucket, grp, n, left): a group of units with n
     shingles each, and how many of these can still be common. ``members`` maps
-    each grp to its units; ``sets_of`` gives the distinct shingles of the units
-    asked for, as rows (unit, shingles).
+    each grp to its units; ``similar`` keeps of the pairs (a, b, ca, cb) those
+    whose units a and b are similar.
     """
     spark = buckets.sparkSession
     state = materialize(members.select("grp", "unit", F.col("unit").alias("comp")), spark, "members")
@@ -120,8 +120,7 @@ def link_similar(buckets: DataFrame, members: DataFrame, sets_of: Callable[[Data
             pairs = pairs.join(state, F.col("_grp") == F.col("grp")).where(F.col("ca") != F.col("comp"))
             pairs = pairs.select("a", F.col("unit").alias("b"), "ca", F.col("comp").alias("cb"))
         pairs = materialize(pairs, spark, "pairs")
-        asked = materialize(pairs.select(F.col("a").alias("unit")).unionByName(pairs.select(F.col("b").alias("unit"))).distinct(), spark, "asked-units")
-        links = _similar(pairs, sets_of(asked), percent).select(F.col("ca").alias("a"), F.col("cb").alias("b"))
+        links = similar(pairs).select(F.col("ca").alias("a"), F.col("cb").alias("b"))
         joined = components(links)
         merged = state.join(joined, F.col("comp") == F.col("node"), "left")
         state = materialize(merged.select("grp", "unit", F.coalesce("component", "comp").alias("comp")), spark, "members")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stancekit.llm.bloom import bitmap, in_bitmap, split_by
 from stancekit.llm.graph import link_similar
 from stancekit.llm.rows import add_columns
-from stancekit.llm.tokens import _BYTE_CODES, chunks, mix, powers, signed
+from stancekit.llm.tokens import _BYTE_CODES, CHUNK_BYTES, chunks, mix, powers, signed, text_bytes
 from stancekit.session import materialize
 
 #: Length in bytes of a shingle; each starts at a character.
@@ -47,6 +47,7 @@ class Lines:
         words = np.searchsorted(np.flatnonzero(opens), np.stack((start, end)))
         keep = words[1] - words[0] >= LEAST_WORDS
         self.text, self.number, start, end = text[keep], number[keep], start[keep], end[keep]
+        self.data, self.start, self.end = data, start, end
         # The shingles of all lines, one after the other.
         up, down = powers(n + 1)
         running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * up[:n], dtype=np.uint64)))
@@ -59,6 +60,16 @@ class Lines:
         #: A name for each line by all its shingles.
         self.unit = mix(np.add.reduceat(mix(self.shingles), self.first[:-1])) if len(start) else np.zeros(0, np.uint64)
 
+    def strings(self, which: np.ndarray) -> pa.Array:
+        """The chosen lines as text."""
+        return pa.array([self.data[a:b].tobytes() for a, b in zip(self.start[which], self.end[which])], pa.binary()).cast(pa.string())
+
+    def marks(self) -> tuple[np.ndarray, np.ndarray]:
+        """A hash for each distinct shingle of each line, sorted, and the lines they belong to."""
+        line = np.repeat(np.arange(len(self.unit)), np.diff(self.first))
+        names, at = np.unique(mix(self.shingles + mix(line.astype(np.uint64) + np.uint64(1))), return_index=True)
+        return names, line[at]
+
     def bands(self, which: np.ndarray) -> np.ndarray:
         """Band keys of the chosen lines: the least shingle of each of BANDS * VALUES hash ranges."""
         size = BANDS * VALUES
@@ -117,8 +128,8 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"key {kind}, doc long, line long, unit long, bands array<long>")
 
 
-def _whole_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """Rows (unit, shingles) of the lines that the bitmap may want."""
+def _line_texts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """Rows (unit, line) of the lines that the bitmap may want, once per task."""
 
     def run(batches):
         seen: set[int] = set()
@@ -126,10 +137,34 @@ def _whole_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
             for _, lines in _runs(batch.column(2)):
                 some = np.flatnonzero(in_bitmap(lines.unit, wanted))
                 new = some[_new(lines.unit[some], seen)]
-                sets = [signed(np.unique(lines.shingles[lines.first[k] : lines.first[k + 1]])) for k in new.tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array(signed(lines.unit[new])), pa.array(sets, pa.list_(pa.int64()))], names=["unit", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(signed(lines.unit[new])), lines.strings(new)], names=["unit", "line"])
+
+    return docs.mapInArrow(run, "unit long, line string")
+
+
+def _similar_lines(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (ca, cb) of lines a and b whose sets of shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
-    return docs.mapInArrow(run, "unit long, shingles array<long>")
+    Lines travel as text, which takes an eighth of the room of their shingles.
+    """
+
+    def run(batches):
+        for batch in batches:
+            sides = [text_bytes(batch.column(k)) for k in (2, 3)]
+            run_of = np.cumsum(sum(np.diff(at) for _, at in sides)) // CHUNK_BYTES
+            borders = [0, *(np.flatnonzero(np.diff(run_of)) + 1).tolist(), batch.num_rows]
+            enough = np.zeros(batch.num_rows, bool)
+            for i, j in zip(borders[:-1], borders[1:]):
+                if i < j:
+                    (x, of_x), (y, of_y) = (Lines(data[at[i] : at[j]], at[i : j + 1] - at[i]).marks() for data, at in sides)
+                    common = of_x[np.intersect1d(x, y, assume_unique=True, return_indices=True)[1]]
+                    common, both = np.bincount(common, minlength=j - i), np.bincount(of_x, minlength=j - i) + np.bincount(of_y, minlength=j - i)
+                    enough[i:j] = common * (100 + percent) >= both * percent
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["ca", "cb"]).filter(pa.array(enough))
+
+    pairs = pairs.join(texts.select(F.col("unit").alias("a"), F.col("line").alias("_a")), "a")
+    pairs = pairs.join(texts.select(F.col("unit").alias("b"), F.col("line").alias("_b")), "b")
+    return pairs.select("ca", "cb", "_a", "_b").mapInArrow(run, "ca long, cb long")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -146,8 +181,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     one = F.lit(1).cast("long")
     buckets = materialize(spots.join(shared, "bucket").distinct().select("bucket", F.col("unit").alias("grp"), one.alias("n"), one.alias("left")), spark, "line-buckets")
     members = materialize(buckets.select("grp", F.col("grp").alias("unit")).distinct(), spark, "open-lines")
-    sets = materialize(_whole_sets(docs, bitmap(members, "unit")).join(members.select("unit"), "unit", "left_semi").dropDuplicates(["unit"]), spark, "line-sets")
-    linked = link_similar(buckets, members, lambda asked: sets, percent)
+    texts = _line_texts(docs, bitmap(members, "unit")).join(members.select("unit"), "unit", "left_semi").dropDuplicates(["unit"])
+    texts = materialize(texts, spark, "line-texts")
+    linked = link_similar(buckets, members, lambda pairs: _similar_lines(pairs, texts, percent), percent)
 
     places = outlines.select("unit", F.struct("key", "doc", "line").alias("place"))
     units = places.groupBy("unit").agg(F.min("place").alias("first"), F.count("*").alias("n")).join(linked, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
