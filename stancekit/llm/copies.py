@@ -19,30 +19,41 @@ from stancekit.llm.graph import link_similar, similar_sets
 from stancekit.llm.tokens import SPACED, mix, shingle_sets, signed, word_runs
 from stancekit.session import materialize
 
-#: Shingles are counted in so many cells over all documents, to tell rare from
-#: frequent ones. Any count gives right results; good ones keep buckets small.
-CELLS = 1 << 18
+#: One shingle in so many is counted. A prefix is about a tenth of a set, so
+#: the rare ones among these fill it.
+COUNTED = 4
+#: Documents that a shingle must occur in to reach each level of frequency.
+LEVELS = (8, 64, 512, 4096)
 
 
-def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(40)).astype(np.int64) & (CELLS - 1)
+def _is_counted(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(40)) % np.uint64(COUNTED) == 0
 
 
-def shingle_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
-    """In how many documents the shingles of each cell occur."""
+def frequent_shingles(docs: DataFrame, text: str, size: int) -> list[np.ndarray]:
+    """For each of LEVELS a bitmap of the counted shingles that occur in so many documents.
+
+    Counts are exact and cover all documents; only what is frequent takes up
+    bits. A bit that two shingles share makes one of them look frequent, which
+    changes their order and never the result.
+    """
 
     def run(batches):
-        counts = np.zeros(CELLS, np.int64)
         for batch in batches:
-            for _, _, words in word_runs(batch.column(0), SPACED):
-                counts += np.bincount(_cells(np.concatenate(shingle_sets(words, size))), minlength=CELLS)
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["cell", "n"])
+            found = [s[_is_counted(s)] for _, _, words in word_runs(batch.column(0), SPACED) for s in shingle_sets(words, size)]
+            some, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(some)), pa.array(n.astype(np.int64))], names=["shingle", "n"])
+
+    counted = docs.select(text).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    frequent = materialize(counted.where(F.col("n") >= LEVELS[0]), docs.sparkSession, "frequent-shingles")
+    return [bitmap(frequent.where(F.col("n") >= least), "shingle") for least in LEVELS]
+
 
-    found = docs.select(text).mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CELLS, np.int64)
-    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return counts
+def _order(shingles: np.ndarray, frequent: list[np.ndarray]) -> np.ndarray:
+    """Rare shingles first, then those not counted, then frequent ones by level."""
+    level = sum(in_bitmap(shingles, table).astype(np.int8) for table in frequent)
+    rank = np.where(_is_counted(shingles), np.where(level > 0, level + 1, 0), 1)
+    return np.lexsort((shingles, rank))
 
 
 def _set_name(shingles: np.ndarray) -> np.uint64:
@@ -50,7 +61,7 @@ def _set_name(shingles: np.ndarray) -> np.uint64:
     return mix(np.array([mix(shingles ^ np.uint64(0x5DEECE66D)).sum() + np.uint64(len(shingles))], np.uint64))[0]
 
 
-def _outlines(docs: DataFrame, key: str, text: str, size: int, percent: int, counts: np.ndarray) -> DataFrame:
+def _outlines(docs: DataFrame, key: str, text: str, size: int, percent: int, frequent: list[np.ndarray]) -> DataFrame:
     """Per row: key, row (a name for key and text), n, unit (its set's name), grp and, once per task and group, the prefix."""
 
     def run(batches):
@@ -68,7 +79,7 @@ def _outlines(docs: DataFrame, key: str, text: str, size: int, percent: int, cou
                         continue
                     units.append(int(_set_name(shingles)))
                     length = many - (many * percent + 99) // 100 + 1
-                    order = np.lexsort((shingles, counts[_cells(shingles)]))[:length]
+                    order = _order(shingles, frequent)[:length]
                     prefix = shingles[order]
                     group = int(mix(np.array([_set_name(prefix) + np.uint64(many * 2 + 1)], np.uint64))[0])
                     groups.append(group)
@@ -108,8 +119,8 @@ def _row_name(key: str, text: str) -> Column:
 def _grouped(docs: DataFrame, key: str, text: str, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Rows (key, row, n, unit) of all documents with shingles or not, and (unit, component)."""
     spark = docs.sparkSession
-    counts = shingle_counts(docs, text, size)
-    outlines = materialize(_outlines(docs, key, text, size, percent, counts), spark, "outlines")
+    frequent = frequent_shingles(docs, text, size)
+    outlines = materialize(_outlines(docs, key, text, size, percent, frequent), spark, "outlines")
     prefixes = outlines.where("prefix is not null").select("grp", "n", F.posexplode("prefix").alias("at", "bucket"))
     spots = prefixes.select("bucket", "grp", "n", (F.col("n") - F.col("at")).alias("left")).repartition("bucket")
     shared = spots.groupBy("bucket").agg(F.min("grp").alias("_a"), F.max("grp").alias("_b")).where("_a <> _b").select("bucket")
