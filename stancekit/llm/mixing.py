@@ -84,7 +84,7 @@ def solve_tilts(classes: DataFrame, targets: DataFrame, name: str = "tilts") ->
             )
             over = F.col("taken") > F.col("target")
             low, high = F.when(over, F.col("low")).otherwise(F.col("tilt")), F.when(over, F.col("tilt")).otherwise(F.col("high"))
-            newton = F.col("tilt") + (F.col("target") - F.col("taken")) / F.col("slope")
+            newton = F.col("tilt") + F.try_divide(F.col("target") - F.col("taken"), F.col("slope"))
             state = sums.withColumns({"_low": low, "_high": high}).select(
                 "source", "target", "source_size", "share",
                 F.when((newton > F.col("_low")) & (newton < F.col("_high")), newton).otherwise((F.col("_low") + F.col("_high")) / 2).alias("tilt"),
