@@ -1,10 +1,11 @@
 """Near-copies among documents: an exact join on the Jaccard similarity of word shingles.
 
 Two sets that are similar enough share a shingle among their few rarest ones,
-their prefixes. Documents with the same set are one class; classes with the
-same prefix and size form a group, and only groups meet in the join. Groups
-that can reach the similarity by size and position are expanded into their
-members, whose whole sets are compared.
+their prefixes. A set with a whole prefix of shingles that no other set has is
+similar to none and leaves early. Documents with the same set are one class;
+classes with the same prefix and size form a group, and only groups meet in
+the join. Groups that can reach the similarity by size and position are
+expanded into their members, whose whole sets are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from stancekit.llm.graph import link_similar, similar_sets
 from stancekit.llm.tokens import SPACED, mix, shingle_sets, signed, word_runs
 from stancekit.session import materialize
 
-#: Shingles are counted in so many cells over all documents, to tell rare from
+#: One shingle in so many is looked up first. A set that has enough of them for
+#: itself is done; the others are looked up whole.
+FIRST_LOOK = 4
+#: Shingles that several sets have are counted in so many cells, to tell rare from
 #: frequent ones. Any count gives right results; good ones keep buckets small.
 CELLS = 1 << 18
 
@@ -28,57 +32,61 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(40)).astype(np.int64) & (CELLS - 1)
 
 
-def shingle_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
-    """In how many documents the shingles of each cell occur."""
+def _set_name(shingles: np.ndarray) -> np.uint64:
+    """64 bits that tell a set of shingles from others."""
+    return mix(np.array([mix(shingles ^ np.uint64(0x5DEECE66D)).sum() + np.uint64(len(shingles))], np.uint64))[0]
 
-    def run(batches):
-        counts = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for _, _, words in word_runs(batch.column(0), SPACED):
-                counts += np.bincount(_cells(np.concatenate(shingle_sets(words, size))), minlength=CELLS)
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["cell", "n"])
 
-    found = docs.select(text).mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CELLS, np.int64)
-    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return counts
+def _longs(values: list | np.ndarray) -> pa.Array:
+    return pa.array(np.array(values, np.uint64).view(np.int64))
 
 
-def _set_name(shingles: np.ndarray) -> np.uint64:
-    """64 bits that tell a set of shingles from others."""
-    return mix(np.array([mix(shingles ^ np.uint64(0x5DEECE66D)).sum() + np.uint64(len(shingles))], np.uint64))[0]
+def _row_name(key: str, text: str) -> Column:
+    return F.xxhash64(F.col(key), F.col(text))
+
 
+def _prefix_length(n: Column, percent: int) -> Column:
+    """Any so many shingles of a set include one that it shares with each similar set."""
+    return n - F.ceil(n * percent / 100) + 1
 
-def _outlines(docs: DataFrame, key: str, text: str, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per row: key, row (a name for key and text), n, unit (its set's name), grp and, once per task and group, the prefix."""
+
+def _outlines(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """Per row: key, row (a name for key and text), n shingles and unit (their set's name)."""
 
     def run(batches):
-        seen: set[int] = set()
         for batch in batches:
-            n, units, groups, prefixes = [], [], [], []
+            n, units = [], []
             for _, _, words in word_runs(batch.column(1), SPACED):
                 for shingles in shingle_sets(words, size):
-                    many = len(shingles)
-                    n.append(many)
-                    if not many:
-                        units.append(0)
-                        groups.append(0)
-                        prefixes.append(None)
-                        continue
-                    units.append(int(_set_name(shingles)))
-                    length = many - (many * percent + 99) // 100 + 1
-                    order = np.lexsort((shingles, counts[_cells(shingles)]))[:length]
-                    prefix = shingles[order]
-                    group = int(mix(np.array([_set_name(prefix) + np.uint64(many * 2 + 1)], np.uint64))[0])
-                    groups.append(group)
-                    prefixes.append(None if group in seen else signed(prefix))
-                    seen.add(group)
-            as_long = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(n, pa.int64()), as_long(units), as_long(groups), pa.array(prefixes, pa.list_(pa.int64()))], names=["key", "row", "n", "unit", "grp", "prefix"])
+                    n.append(len(shingles))
+                    units.append(_set_name(shingles) if len(shingles) else 0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(n, pa.int64()), _longs(units)], names=["key", "row", "n", "unit"])
 
     kind = dict(docs.dtypes)[key]
-    return docs.select(F.col(key).alias("key"), text, _row_name(key, text).alias("row")).mapInArrow(run, f"key {kind}, row long, n long, unit long, grp long, prefix array<long>")
+    return docs.select(F.col(key).alias("key"), text, _row_name(key, text).alias("row")).mapInArrow(run, f"key {kind}, row long, n long, unit long")
+
+
+def _first_look(docs: DataFrame, text: str, size: int) -> DataFrame:
+    """Rows (unit, shingle) of one in FIRST_LOOK shingles, once per task and unit."""
+
+    def run(batches):
+        seen: set[int] = set()
+        for batch in batches:
+            for _, _, words in word_runs(batch.column(0), SPACED):
+                for shingles in shingle_sets(words, size):
+                    unit = int(_set_name(shingles)) if len(shingles) else None
+                    if unit is not None and unit not in seen:
+                        seen.add(unit)
+                        some = shingles[shingles % np.uint64(FIRST_LOOK) == 0]
+                        yield pa.RecordBatch.from_arrays([_longs(np.full(len(some), unit, np.uint64)), _longs(some)], names=["unit", "shingle"])
+
+    return docs.select(text).mapInArrow(run, "unit long, shingle long")
+
+
+def _unshared(spots: DataFrame) -> DataFrame:
+    """The rows (unit, shingle) whose shingle no other unit has."""
+    ends = spots.groupBy("shingle").agg(F.min("unit").alias("unit"), F.max("unit").alias("_last"))
+    return ends.where(F.col("unit") == F.col("_last")).select("unit", "shingle")
 
 
 def _whole_sets(docs: DataFrame, text: str, size: int, wanted: np.ndarray) -> DataFrame:
@@ -96,41 +104,88 @@ def _whole_sets(docs: DataFrame, text: str, size: int, wanted: np.ndarray) -> Da
                             seen.add(int(unit))
                             units.append(unit)
                             sets.append(signed(shingles))
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(units, np.uint64).view(np.int64)), pa.array(sets, pa.list_(pa.int64()))], names=["unit", "shingles"])
+                yield pa.RecordBatch.from_arrays([_longs(units), pa.array(sets, pa.list_(pa.int64()))], names=["unit", "shingles"])
 
     return docs.select(text).mapInArrow(run, "unit long, shingles array<long>")
 
 
-def _row_name(key: str, text: str) -> Column:
-    return F.xxhash64(F.col(key), F.col(text))
+def _shared_sets(docs: DataFrame, outlines: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """Rows (unit, n, shingles) of the sets that may be similar to others: the shingles that others have too.
+
+    What is left out stands first in the order of rarity.
+    """
+    spark = docs.sparkSession
+    few = F.coalesce("_own", F.lit(0)) < _prefix_length(F.col("n"), percent)
+    own = _unshared(_first_look(docs, text, size)).groupBy("unit").agg(F.count("*").alias("_own"))
+    units = outlines.where("n > 0").select("unit", "n").distinct()
+    wanted = materialize(units.join(own, "unit", "left").where(few).select("unit", "n"), spark, "open-units")
+    whole = _whole_sets(docs, text, size, bitmap(wanted, "unit")).dropDuplicates(["unit"]).join(wanted, "unit")
+    whole = materialize(whole, spark, "whole-sets")
+    own = _unshared(whole.select("unit", F.explode("shingles").alias("shingle"))).groupBy("unit").agg(F.collect_list("shingle").alias("_alone"))
+    shared = whole.join(own, "unit", "left").withColumn("_own", F.size(F.coalesce("_alone", F.array().cast("array<bigint>"))))
+    shared = shared.where(few).select("unit", "n", F.when(F.col("_own") > 0, F.array_except("shingles", "_alone")).otherwise(F.col("shingles")).alias("shingles"))
+    return materialize(shared, spark, "shared-sets")
+
+
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """In how many sets the shingles of each cell occur."""
+
+    def run(batches):
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            counts += np.bincount(_cells(batch.column(0).flatten().to_numpy().view(np.uint64)), minlength=CELLS)
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["cell", "n"])
+
+    found = sets.select("shingles").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Per unit: n, grp and, once per task and group, the shared part of the prefix and its place in the order."""
+    counts = shingle_counts(sets)
+
+    def run(batches):
+        seen: set[int] = set()
+        for batch in batches:
+            groups, prefixes, places = [], [], []
+            for many, shingles in zip(batch.column(1).to_pylist(), batch.column(2)):
+                shingles = shingles.values.to_numpy().view(np.uint64)
+                place = many - len(shingles)
+                length = many - (many * percent + 99) // 100 + 1 - place
+                prefix = shingles[np.lexsort((shingles, counts[_cells(shingles)]))[:length]]
+                name = mix(np.array([_set_name(prefix) + np.uint64(many * 2 + 1)], np.uint64)) + np.uint64(place)
+                group = int(mix(name)[0])
+                groups.append(group)
+                places.append(place)
+                prefixes.append(None if group in seen else signed(prefix))
+                seen.add(group)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _longs(groups), pa.array(places, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))], names=["unit", "n", "grp", "place", "prefix"])
+
+    return sets.select("unit", "n", "shingles").mapInArrow(run, "unit long, n long, grp long, place long, prefix array<long>")
 
 
 def _grouped(docs: DataFrame, key: str, text: str, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Rows (key, row, n, unit) of all documents with shingles or not, and (unit, component)."""
+    """Rows (key, row, n, unit) of all documents with shingles or not, and (unit, low, component)."""
     spark = docs.sparkSession
-    counts = shingle_counts(docs, text, size)
-    outlines = materialize(_outlines(docs, key, text, size, percent, counts), spark, "outlines")
-    prefixes = outlines.where("prefix is not null").select("grp", "n", F.posexplode("prefix").alias("at", "bucket"))
-    spots = prefixes.select("bucket", "grp", "n", (F.col("n") - F.col("at")).alias("left")).repartition("bucket")
+    outlines = materialize(_outlines(docs, key, text, size), spark, "outlines")
+    sets = _shared_sets(docs, outlines, text, size, percent)
+    units = materialize(_prefixes(sets, percent), spark, "prefixes")
+    prefixes = units.where("prefix is not null").select("grp", "n", "place", F.posexplode("prefix").alias("at", "bucket"))
+    spots = prefixes.select("bucket", "grp", "n", (F.col("n") - F.col("place") - F.col("at")).alias("left")).repartition("bucket")
     shared = spots.groupBy("bucket").agg(F.min("grp").alias("_a"), F.max("grp").alias("_b")).where("_a <> _b").select("bucket")
     buckets = materialize(spots.join(shared, "bucket").distinct(), spark, "buckets")
 
-    units = outlines.where("n > 0").groupBy("grp", "unit").agg(F.min("key").alias("low"))
     several = units.groupBy("grp").agg(F.count("*").alias("_many")).where("_many > 1").select("grp")
     open_groups = buckets.select("grp").unionByName(several).distinct()
     members = materialize(units.join(open_groups, "grp").select("grp", "unit"), spark, "open-members")
+    linked = link_similar(buckets, members, lambda pairs: similar_sets(pairs, sets, percent), percent)
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()
-        asked = materialize(asked, spark, "asked-units")
-        found = _whole_sets(docs, text, size, bitmap(asked, "unit")).join(asked, "unit", "left_semi")
-        return similar_sets(pairs, materialize(found.dropDuplicates(["unit"]), spark, "sets"), percent)
-
-    linked = link_similar(buckets, members, similar, percent)
-
-    named = units.select("unit", "low").join(linked, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
-    names = materialize(named, spark, "named-units")
-    return outlines.select("key", "row", "n", "unit"), names
+    lowest = outlines.where("n > 0").groupBy("unit").agg(F.min("key").alias("low"))
+    named = lowest.join(linked, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
+    return outlines, materialize(named, spark, "named-units")
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3, percent: int = 90) -> DataFrame:

@@ -55,12 +55,15 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def similar_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets, from rows (unit, shingles), have a Jaccard similarity of ``percent`` or more."""
-    pairs = pairs.join(sets.select(F.col("unit").alias("a"), F.col("shingles").alias("_sa")), "a")
-    pairs = pairs.join(sets.select(F.col("unit").alias("b"), F.col("shingles").alias("_sb")), "b")
+    """The pairs (a, b) whose sets have a Jaccard similarity of ``percent`` or more.
+
+    ``sets`` has rows (unit, n, shingles): the size of each whole set, and those
+    of its shingles that other sets have too.
+    """
+    side = lambda end: sets.select(F.col("unit").alias(end), F.col("n").alias(f"_n{end}"), F.col("shingles").alias(f"_s{end}"))
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b")
     common = F.size(F.array_intersect("_sa", "_sb"))
-    enough = common * (100 + percent) >= (F.size("_sa") + F.size("_sb")) * percent
-    return pairs.where(enough).drop("_sa", "_sb")
+    return pairs.where(common * (100 + percent) >= (F.col("_na") + F.col("_nb")) * percent).drop("_na", "_nb", "_sa", "_sb")
 
 
 def _can_reach(percent: int, n: Column, left: Column, m: Column, other_left: Column) -> Column:
