@@ -23,13 +23,14 @@ from stancekit.session import materialize
 #: One shingle in so many is looked up first. A set that has enough of them for
 #: itself is done; the others are looked up whole.
 FIRST_LOOK = 4
-#: Shingles that several sets have are counted in so many cells, to tell rare from
-#: frequent ones. Any count gives right results; good ones keep buckets small.
+#: Shingles that several sets have are told apart by so many cells, each with the
+#: count of its most frequent one. Any order gives right results; rare ones first
+#: keep buckets small.
 CELLS = 1 << 18
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(40)).astype(np.int64) & (CELLS - 1)
+    return (shingles & np.uint64(CELLS - 1)).astype(np.int64)
 
 
 def _set_name(shingles: np.ndarray) -> np.uint64:
@@ -109,10 +110,11 @@ def _whole_sets(docs: DataFrame, text: str, size: int, wanted: np.ndarray) -> Da
     return docs.select(text).mapInArrow(run, "unit long, shingles array<long>")
 
 
-def _shared_sets(docs: DataFrame, outlines: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """Rows (unit, n, shingles) of the sets that may be similar to others: the shingles that others have too.
+def _shared_sets(docs: DataFrame, outlines: DataFrame, text: str, size: int, percent: int) -> tuple[DataFrame, np.ndarray]:
+    """Rows (unit, n, shingles) of the sets that may be similar to others, and the counts of the cells.
 
-    What is left out stands first in the order of rarity.
+    The rows hold the shingles that others have too. What is left out stands
+    first in the order of rarity.
     """
     spark = docs.sparkSession
     few = F.coalesce("_own", F.lit(0)) < _prefix_length(F.col("n"), percent)
@@ -121,31 +123,23 @@ def _shared_sets(docs: DataFrame, outlines: DataFrame, text: str, size: int, per
     wanted = materialize(units.join(own, "unit", "left").where(few).select("unit", "n"), spark, "open-units")
     whole = _whole_sets(docs, text, size, bitmap(wanted, "unit")).dropDuplicates(["unit"]).join(wanted, "unit")
     whole = materialize(whole, spark, "whole-sets")
-    own = _unshared(whole.select("unit", F.explode("shingles").alias("shingle"))).groupBy("unit").agg(F.collect_list("shingle").alias("_alone"))
+    # One grouping gives the shingles of one set only, by unit, and the counts of all others, by cell.
+    found = whole.select("unit", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    found = found.agg(F.min("unit").alias("_unit"), F.max("unit").alias("_last"), F.count("*").alias("many"))
+    alone = F.col("_unit") == F.col("_last")
+    found = found.select(F.when(alone, F.col("_unit")).alias("unit"), F.when(~alone, F.col("shingle").bitwiseAND(F.lit(CELLS - 1))).alias("cell"), F.when(alone, F.col("shingle")).alias("shingle"), "many")
+    found = materialize(found.groupBy("unit", "cell").agg(F.collect_list("shingle").alias("_alone"), F.max("many").alias("many")), spark, "rarity")
+    own = found.where("cell is null").select("unit", "_alone")
     shared = whole.join(own, "unit", "left").withColumn("_own", F.size(F.coalesce("_alone", F.array().cast("array<bigint>"))))
     shared = shared.where(few).select("unit", "n", F.when(F.col("_own") > 0, F.array_except("shingles", "_alone")).otherwise(F.col("shingles")).alias("shingles"))
-    return materialize(shared, spark, "shared-sets")
-
-
-def shingle_counts(sets: DataFrame) -> np.ndarray:
-    """In how many sets the shingles of each cell occur."""
-
-    def run(batches):
-        counts = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            counts += np.bincount(_cells(batch.column(0).flatten().to_numpy().view(np.uint64)), minlength=CELLS)
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["cell", "n"])
-
-    found = sets.select("shingles").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    most = found.where("cell is not null").select("cell", "many").toArrow()
     counts = np.zeros(CELLS, np.int64)
-    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    counts[most["cell"].to_numpy()] = most["many"].to_numpy()
+    return materialize(shared, spark, "shared-sets"), counts
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def _prefixes(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """Per unit: n, grp and, once per task and group, the shared part of the prefix and its place in the order."""
-    counts = shingle_counts(sets)
 
     def run(batches):
         seen: set[int] = set()
@@ -171,8 +165,8 @@ def _grouped(docs: DataFrame, key: str, text: str, size: int, percent: int) -> t
     """Rows (key, row, n, unit) of all documents with shingles or not, and (unit, low, component)."""
     spark = docs.sparkSession
     outlines = materialize(_outlines(docs, key, text, size), spark, "outlines")
-    sets = _shared_sets(docs, outlines, text, size, percent)
-    units = materialize(_prefixes(sets, percent), spark, "prefixes")
+    sets, counts = _shared_sets(docs, outlines, text, size, percent)
+    units = materialize(_prefixes(sets, counts, percent), spark, "prefixes")
     prefixes = units.where("prefix is not null").select("grp", "n", "place", F.posexplode("prefix").alias("at", "bucket"))
     spots = prefixes.select("bucket", "grp", "n", (F.col("n") - F.col("place") - F.col("at")).alias("left")).repartition("bucket")
     shared = spots.groupBy("bucket").agg(F.min("grp").alias("_a"), F.max("grp").alias("_b")).where("_a <> _b").select("bucket")
