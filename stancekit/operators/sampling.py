@@ -7,8 +7,8 @@ rows are bucketed by the first four hex digits of their digest, bucket sizes
 are counted per (class, bucket), running offsets over that small table are
 joined back, and ``row_number`` runs within each (class, bucket). The
 result equals a plain per-class window rank and is independent of
-partitioning. Class sizes (one row per class) are the only values that reach
-the driver; they fix the per-class quotas.
+partitioning. Class sizes and the bucket where each class's sample ends (one
+row per class) are the only values that reach the driver.
 """
 
 from __future__ import annotations
@@ -48,6 +48,34 @@ def hash_rank(df: DataFrame, key: str, seed, by: str | None = None, out: str = "
     return ranked.withColumn(out, F.col("_off") + F.row_number().over(within)).drop("_h", "_b", "_off")
 
 
+def first_in_hash_order(df: DataFrame, key: str, seed, limits, by: str | None = None) -> DataFrame:
+    """The rows whose rank in hash order is at most ``limits``: a number, or one for each class of ``by``.
+
+    Bucket sizes tell which buckets are wholly in or out, so all but one bucket
+    per class pass a filter; only the rows of that one are exchanged and ranked.
+    """
+    group = [by] if by else []
+    limit = class_value(limits, by) if by else F.lit(limits)
+    df = df.withColumn("_h", hash_order(key, seed)).withColumn(
+        "_b", F.conv(F.substring("_h", 1, HASH_BUCKET_DIGITS), 16, 10).cast("int"))
+    counts = df.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    ends = counts.withColumn("_end", F.sum("_n").over(Window.partitionBy(*group).orderBy("_b")))
+    last = F.min(F.struct("_b", (limit - F.col("_end") + F.col("_n")).alias("take")))
+    rows = ends.where(F.col("_end") > limit).groupBy(*group).agg(last.alias("last")).collect()
+    cuts = {r[by] if by else 0: r["last"] for r in rows if r["last"]}
+    if not cuts:
+        return df.drop("_h", "_b")
+
+    def of_class(values: dict) -> Column:
+        return class_value(values, by) if by else F.lit(values[0])
+
+    cut = of_class({c: r["_b"] for c, r in cuts.items()})
+    within = Window.partitionBy(*group, "_b").orderBy("_h", key)
+    edge = df.where(F.col("_b") == cut).withColumn("_rank", F.row_number().over(within))
+    edge = edge.where(F.col("_rank") <= of_class({c: r["take"] for c, r in cuts.items()})).drop("_rank")
+    return df.where(cut.isNull() | (F.col("_b") < cut)).unionByName(edge).drop("_h", "_b")
+
+
 def class_counts(df: DataFrame, by: str) -> dict:
     """Rows per class, collected to the driver (one row per class)."""
     rows = df.groupBy(by).count().limit(MAX_CLASSES + 1).collect()
@@ -105,8 +133,7 @@ def class_quotas(counts: dict, cap: int) -> dict:
 
 def sample_n(df: DataFrame, n: int, seed=42, key: str = "doc_id") -> DataFrame:
     """Exactly min(n, N) rows, the same ones for a seed under any partitioning."""
-    ranked = hash_rank(df, key, seed)
-    return ranked.where(F.col("_rank") <= n).drop("_rank")
+    return first_in_hash_order(df, key, seed, n)
 
 
 def sample_fraction(df: DataFrame, frac: float = 0.1, seed=42, key: str = "doc_id") -> DataFrame:
@@ -129,8 +156,7 @@ def stratified_subsample(df: DataFrame, by: str, frac: float = 0.02, seed=42,
     """Keep floor(frac * N) rows with class shares kept by largest remainder."""
     counts = class_counts(df, by)
     quotas = largest_remainder(counts, math.floor(frac * sum(counts.values())))
-    ranked = hash_rank(df, key, seed, by)
-    return ranked.where(F.col("_rank") <= class_value(quotas, by)).drop("_rank")
+    return first_in_hash_order(df, key, seed, quotas, by)
 
 
 def train_val_test_split(df: DataFrame, by: str, test_size: float = 0.2, val_size: float = 0.1,
@@ -153,9 +179,7 @@ def quota_sample(df: DataFrame, by: str, cap: int = 75_000, seed=42, key: str =
     counts = class_counts(df, by)
     if sum(counts.values()) <= cap:
         return df
-    quotas = class_quotas(counts, cap)
-    ranked = hash_rank(df, key, seed, by)
-    return ranked.where(F.col("_rank") <= class_value(quotas, by)).drop("_rank")
+    return first_in_hash_order(df, key, seed, class_quotas(counts, cap), by)
 
 
 def stratified_folds(df: DataFrame, by: str, k: int = 3, seed=42, key: str = "doc_id") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +105,22 @@ def test_null_class_rows_do_not_break_splits(spark):
     out = W.stratified_split(df, "c", 0.2, 3)
     assert out.count() == 20
     assert W.stratified_folds(df, "c", 3).count() == 20
+
+
+def test_samples_are_the_first_rows_in_hash_order(spark):
+    rows = [(i // 2, (i // 2) % 4 if i % 11 else None) for i in range(600)]  # repeated keys and a null class
+    df = spark.createDataFrame(rows, "doc_id long, c int")
+    ranked = W.hash_rank(df, "doc_id", 5).where("_rank <= 101").drop("_rank")
+    assert sorted(r["doc_id"] for r in W.sample_n(df, 101, 5).collect()) == sorted(r["doc_id"] for r in ranked.collect())
+    limits = {0: 10, 1: 0, 2: 1000, 3: 33, None: 7}
+    sizes = per_class(df, "c")
+    got = per_class(W.first_in_hash_order(df, "doc_id", 5, limits, "c"), "c")
+    assert got == {c: min(n, sizes[c]) for c, n in limits.items() if n}
+    assert W.sample_n(df, 0).count() == 0 and W.sample_n(df.where("false"), 5).count() == 0
+
+
+def test_samples_exchange_no_text_but_that_of_one_bucket(spark):
+    df = spark.range(5000).selectExpr("id div 10 AS doc_id", "concat('text ', id) AS text")
+    plan = W.sample_n(df, 2505)._jdf.queryExecution().optimizedPlan().toString()
+    ranked = plan[plan.index("Window"):]
+    assert plan.count("Window [") == 1 and re.search(r"Filter .* = \d+\)", ranked)
