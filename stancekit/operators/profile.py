@@ -2,10 +2,10 @@
 
 Statistics run over a *long* table (``column``, ``value``) so that one pass
 serves every length column. Quartiles are exact order statistics found
-without sorting the corpus in one task: values are counted per value-order
-bucket, the bucket holding each wanted position is found from running bucket
-offsets (a small table), and only the rows of those buckets are counted per
-distinct value.
+without sorting the corpus in one task: distinct values are counted and dealt
+into buckets of about equally many, the bucket holding each wanted position is
+found from running bucket offsets (a small table), and only the values of those
+buckets are sorted.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from stancekit.functions.vectors import array_to_vector
 
-ORDER_BUCKETS = 4096
+ORDER_BUCKETS = 256
 
 
 def to_long(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -48,13 +48,13 @@ def order_statistics(long: DataFrame, quantiles: dict[str, float], buckets: int
     ``long`` holds non-null (column, value) rows. Returns one row per column
     with one double column per entry of ``quantiles`` (name -> q).
     """
-    stats = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(F.floor((F.col("value") - F.col("_lo")) / span * buckets),
-                                      F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    tagged = long.join(F.broadcast(stats), "column").withColumn("_b", bucket).select("column", "_b", "value")
-    counts = tagged.groupBy("column", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    values = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_vc"))
+    # Borders come from the values' own order, so an extreme value can't crowd the others into one bucket.
+    borders = F.percentile_approx("value", [k / buckets for k in range(1, buckets)], 10 * buckets)
+    stats = values.groupBy("column").agg(F.sum("_vc").alias("_n"), borders.alias("_borders"))
+    bucket = F.size(F.filter("_borders", lambda b: b < F.col("value")))
+    tagged = values.join(F.broadcast(stats), "column").select("column", bucket.alias("_b"), "value", "_vc")
+    counts = tagged.groupBy("column", "_b").agg(F.sum("_vc").alias("_c"))
     running = Window.partitionBy("column").orderBy("_b")
     offsets = counts.withColumn("_off", F.sum("_c").over(running) - F.col("_c"))
     targets = stats.select("column", F.inline(F.array(*[
@@ -66,10 +66,8 @@ def order_statistics(long: DataFrame, quantiles: dict[str, float], buckets: int
         (F.col("_pos") >= F.col("_off")) & (F.col("_pos") < F.col("_off") + F.col("_c"))
     ).select("column", "_q", "_pos", "_b", "_off")
     wanted = where.select("column", "_b").distinct()
-    in_buckets = tagged.join(F.broadcast(wanted), ["column", "_b"], "left_semi")
-    values = in_buckets.groupBy("column", "_b", "value").agg(F.count(F.lit(1)).alias("_vc"))
     within = Window.partitionBy("column", "_b").orderBy("value")
-    values = values.withColumn("_cum", F.sum("_vc").over(within))
+    values = tagged.join(F.broadcast(wanted), ["column", "_b"], "left_semi").withColumn("_cum", F.sum("_vc").over(within))
     picked = where.join(values, ["column", "_b"]).where(
         (F.col("_pos") >= F.col("_off") + F.col("_cum") - F.col("_vc"))
         & (F.col("_pos") < F.col("_off") + F.col("_cum")))
