@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 
+import corpus_pipeline
 from stancekit.llm import copies, likelihood, lines, mixing, vectors
 from stancekit.llm.graph import components
 
@@ -84,6 +85,14 @@ def test_repeated_lines_stay_once(spark):
     assert out == {0: (texts[0], 0), 1: (texts[1], 0), 2: ("intro of the third text goes right here\n", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("short line", 0)}
 
 
+def test_pipeline_drops_near_copies_by_five_words(spark):
+    words = [f"w{i}" for i in range(50)]
+    copy = words[:25] + ["other"] + words[26:]  # 41 of 51 five-word shingles in common, 45 of 51 of three words
+    far = words[:12] + ["one"] + words[13:37] + ["two"] + words[38:]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((words, copy, far))], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
 def test_close_vectors_match_brute_force(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(20, 8))
