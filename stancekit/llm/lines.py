@@ -21,16 +21,14 @@ from stancekit.llm.rows import add_columns
 from stancekit.llm.tokens import _BYTE_CODES, CHUNK_BYTES, chunks, mix, powers, signed, text_bytes
 from stancekit.session import materialize
 
-#: Length in bytes of a shingle; each starts at a character.
+#: Length in bytes of a shingle; each starts at a character. A shorter line is one shingle.
 SHINGLE = 8
 #: Bands and signature values in each: at a similarity of 0.8 a pair meets with a chance of 0.995.
 BANDS, VALUES = 10, 4
-#: Lines with fewer words stay as they are.
-LEAST_WORDS = 5
 
 
 class Lines:
-    """The comparable lines of a run of texts and their shingles."""
+    """The lines of a run of texts that are not blank, and their shingles."""
 
     def __init__(self, data: np.ndarray, at: np.ndarray):
         n = len(data)
@@ -40,12 +38,8 @@ class Lines:
         end = np.minimum(np.append(start[1:], n), np.append(breaks, n)[np.searchsorted(breaks, start)])
         text = np.searchsorted(at, start, side="right") - 1
         number = np.arange(len(start)) - np.searchsorted(start, at[text])
-        blank = (data == 32) | ((data >= 9) & (data <= 13))
-        opens = ~blank
-        opens[1:] &= blank[:-1]
-        opens[start] = ~blank[start]
-        words = np.searchsorted(np.flatnonzero(opens), np.stack((start, end)))
-        keep = words[1] - words[0] >= LEAST_WORDS
+        filled = np.concatenate(([0], np.cumsum((data != 32) & ((data < 9) | (data > 13)))))
+        keep = filled[end] > filled[start]
         self.text, self.number, start, end = text[keep], number[keep], start[keep], end[keep]
         self.data, self.start, self.end = data, start, end
         # The shingles of all lines, one after the other.
@@ -53,10 +47,13 @@ class Lines:
         running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * up[:n], dtype=np.uint64)))
         inside = np.zeros(n + 1, np.int8)
         np.add.at(inside, start, 1)
-        np.add.at(inside, end - SHINGLE + 1, -1)
+        np.add.at(inside, np.maximum(end - SHINGLE, start) + 1, -1)
         spots = np.flatnonzero((np.cumsum(inside[:-1]) > 0) & ((data & 0xC0) != 0x80))
-        self.shingles = mix((running[spots + SHINGLE] - running[spots]) * down[spots])
         self.first = np.searchsorted(spots, np.append(start, n))
+        stops = spots + SHINGLE
+        short = end - start < SHINGLE
+        stops[self.first[:-1][short]] = end[short]
+        self.shingles = mix((running[stops] - running[spots]) * down[spots])
         #: A name for each line by all its shingles.
         self.unit = mix(np.add.reduceat(mix(self.shingles), self.first[:-1])) if len(start) else np.zeros(0, np.uint64)
 
@@ -95,7 +92,7 @@ class Lines:
 
 def _runs(texts: pa.Array) -> Iterator[tuple[int, Lines]]:
     for i, _, data, at in chunks(texts):
-        if len(data) >= SHINGLE:
+        if len(data):
             yield i, Lines(data, at)
 
 
@@ -197,9 +194,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` with each repeated line kept only where it stands first, and dropped_lines.
 
-    Order is by key, then by line. Lines of fewer than 5 words stay
-    everywhere. Null and empty texts stay as they are; a text may become
-    empty. Rows with equal key and text count as one document and keep the
+    Order is by key, then by line. Blank lines stay everywhere; a line of
+    fewer than 8 bytes repeats only exactly, but for the case of A-Z. Null and
+    empty texts stay as they are; a text may become empty. Rows with equal key and text count as one document and keep the
     same lines. A column named dropped_lines is replaced.
     """
     name = F.xxhash64(F.col(key), F.col(text))

@@ -82,7 +82,14 @@ def test_repeated_lines_stay_once(spark):
     texts = [f"{other}\nshort line", f"{a}\nend", f"intro of the third text goes right here\n{near}\n", a, None, "", "short line"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = {r["doc_id"]: (r["text"], r["dropped_lines"]) for r in lines.drop_repeated_lines(docs).collect()}
-    assert out == {0: (texts[0], 0), 1: (texts[1], 0), 2: ("intro of the third text goes right here\n", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("short line", 0)}
+    assert out == {0: (texts[0], 0), 1: (texts[1], 0), 2: ("intro of the third text goes right here\n", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
+
+
+def test_short_lines_repeat_exactly(spark):
+    texts = ["Home\n\nAll rights reserved.\nä", "  \nHome\nHomes\n\nown words", "All rights reserved.", "x", "ä\ny\nx\n", "Home"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: (r["text"], r["dropped_lines"]) for r in lines.drop_repeated_lines(docs).collect()}
+    assert out == {0: (texts[0], 0), 1: ("  \nHomes\n\nown words", 1), 2: ("", 1), 3: ("x", 0), 4: ("y\n", 2), 5: ("", 1)}
 
 
 def test_pipeline_drops_near_copies_by_five_words(spark):
