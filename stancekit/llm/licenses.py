@@ -20,15 +20,50 @@ from stancekit.llm.tokens import LETTERS, HashTable, word_hash, word_runs
 
 #: Short phrases that always count, by label.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
-#: Full notices, by label.
+_UNDER = "under <<the terms of>> <<a>> <<the>>"
+_TAG = "spdx license identifier"
+#: Full and short notices, by label.
 TEMPLATES = {
-    "apache-2.0": "licensed under the apache license <<version>> 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "cc-by-4.0": "licensed under <<a>> <<the>> cc by 4 0 <<international>> <<license>>",
-    "cc-by-nc-4.0": "licensed under <<a>> <<the>> cc by nc 4 0 <<international>> <<license>>",
+    "apache-2.0": (
+        f"{_UNDER} apache <<software>> <<license>> <<version>> 2 <<0>>",
+        f"{_UNDER} apache <<software>> <<license>> v2 <<0>>",
+        f"{_TAG} apache 2 0",
+    ),
+    "bsd": (
+        "redistribution and use in source and binary forms with or without modification are permitted",
+        f"{_UNDER} <<new>> <<modified>> <<simplified>> <<2 clause>> <<3 clause>> bsd <<2 clause>> <<3 clause>> <<style>> license",
+        "governed by <<a>> <<the>> bsd <<style>> license",
+        f"{_TAG} bsd",
+    ),
+    "cc-by-4.0": (
+        f"{_UNDER} <<creative commons>> cc by 4 0 <<international>> <<license>>",
+        f"{_UNDER} creative commons attribution 4 0 <<international>> <<license>>",
+        f"{_TAG} cc by 4 0",
+    ),
+    "cc-by-nc-4.0": (
+        f"{_UNDER} <<creative commons>> cc by nc 4 0 <<international>> <<license>>",
+        f"{_UNDER} creative commons attribution noncommercial 4 0 <<international>> <<license>>",
+        f"{_UNDER} creative commons attribution non commercial 4 0 <<international>> <<license>>",
+        f"{_TAG} cc by nc 4 0",
+    ),
     "copyright": "copyright <<c>> {{1-8}} all rights reserved",
-    "gpl-3.0": "licensed under the <<gnu>> general public license version 3 <<0>>",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this <<software>> {{0-12}} to deal in the software without restriction",
+    "gpl-3.0": (
+        f"{_UNDER} <<gnu>> general public license <<gpl>> <<version>> 3 <<0>>",
+        f"{_UNDER} <<gnu>> general public license <<gpl>> v3 <<0>>",
+        f"{_UNDER} <<gnu>> general public license as published by the free software foundation <<either>> version 3",
+        f"{_UNDER} <<gnu>> gpl <<version>> 3 <<0>>",
+        f"{_UNDER} <<gnu>> gpl v3 <<0>>",
+        f"{_UNDER} <<gnu>> gplv3",
+        f"{_TAG} gpl 3 0",
+    ),
+    "mit": (
+        "permission is hereby granted free of charge to any person obtaining a copy of this <<software>> {{0-12}} to deal in the software without restriction",
+        f"{_UNDER} mit license",
+        f"{_UNDER} mit licence",
+        f"{_UNDER} mit {{{{1-5}}}} licenses",
+        "mit licensed",
+        f"{_TAG} mit",
+    ),
 }
 
 
@@ -105,18 +140,19 @@ def compile_template(label: str, template: str) -> Automaton:
 REACH = 64
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """Add n_words, n_base, first_word, last_word, base_labels, labels and score.
 
     n_base counts the places of the plain ``phrases``; first_word and
     last_word are the smallest and largest word number at which one starts,
-    null without any. ``labels`` also has the matching templates. ``score`` is
+    null without any. ``labels`` also has the matching templates, of which a
+    label may have several. ``score`` is
     1 with a match, else the largest share of a template's mandatory words met
     before the texts parted. Null, empty and wordless texts have no labels and
     score 0. Rows are scanned one by one; columns with the names of added ones
     are replaced.
     """
-    machines = [compile_template(k, v) for k, v in phrases.items()] + [compile_template(k, v) for k, v in templates.items()]
+    machines = [compile_template(k, v) for k, v in phrases.items()] + [compile_template(k, t) for k, v in templates.items() for t in ([v] if isinstance(v, str) else v)]
     starts = HashTable(sorted({w for m in machines for w in m.first_words()}))
     by_word: dict[int, list[int]] = {}
     for k, m in enumerate(machines):

@@ -95,6 +95,19 @@ def test_license_templates_accept_only_whole_mandatory_wording(spark):
     assert out[0]["first_word"] is None and out[3]["score"] == 1.0 and 0 < out[4]["score"] < 1
 
 
+def test_short_license_notices(spark):
+    notices = {
+        "Released under the MIT License.": "mit", "licensed under the terms of the MIT license": "mit", "Dual licensed under the MIT and GPL licenses.": "mit",
+        "SPDX-License-Identifier: MIT": "mit", "Available under the Apache 2.0 license": "apache-2.0", "Licensed under the Apache License v2.0": "apache-2.0",
+        "Released under the BSD 3-Clause License": "bsd", "governed by a BSD-style license that can be found": "bsd",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+        "under the Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc-4.0",
+        "released under the GNU GPLv3": "gpl-3.0", "Distributed under the GPL v3.0": "gpl-3.0", "lost under the mitten": "",
+    }
+    out = licenses.scan_licenses(spark.createDataFrame([(t,) for t in notices], "text string")).collect()
+    assert {r["text"]: r["labels"] for r in out} == notices
+
+
 @pytest.mark.parametrize("block", [1, 100])
 def test_benchmark_hits_match_brute_force(spark, block):
     rng = np.random.default_rng(3)
