@@ -258,9 +258,9 @@ def embed_documents(sequences: DataFrame, matrix: DataFrame, dim: int = 100, key
 
 
 def pooled_text_vectors(df: DataFrame, vocab: DataFrame, vectors: DataFrame, text_col: str = "text",
-                        key: str = "doc_id", max_length: int = 200, dim: int = 100,
+                        key: str = "doc_id", max_length: int | None = 200, dim: int = 100,
                         passthrough: tuple[str, ...] = (), vocab_rows: int | None = None) -> DataFrame:
-    """Mean word vector of each text's first ``max_length`` lower-cased words.
+    """Mean word vector of each text's first ``max_length`` lower-cased words; None takes them all.
 
     Equal to :func:`embed_documents` over :func:`encode_sequences`: unknown
     and uncovered words are zero vectors and still count in the mean. So the
@@ -269,8 +269,9 @@ def pooled_text_vectors(df: DataFrame, vocab: DataFrame, vectors: DataFrame, tex
     table limited to the vocabulary (bounded by its size cap). One exchange,
     on ``key``, serves the sum and the join back; ``df`` must be unique on it.
     """
-    rows = df.select(key, *passthrough, F.slice(T.split_whitespace(F.lower(F.col(text_col))), 1, max_length)
-                     .alias("_w")).repartition(key)
+    words = T.split_whitespace(F.lower(F.col(text_col)))
+    words = words if max_length is None else F.slice(words, 1, max_length)
+    rows = df.select(key, *passthrough, words.alias("_w")).repartition(key)
     covered = vocab.where(F.col("token_id") > 1).join(vectors, "word").select(
         "word", array_to_vector(F.transform("vector", lambda x: x.cast("double"))).alias("_v"))
     words = rows.select(key, F.explode("_w").alias("word"))

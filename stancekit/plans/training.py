@@ -115,11 +115,12 @@ def distill_student(spark: SparkSession, folder: str, alpha: float = 0.7, temper
 
 
 def pooled_vectors(spark: SparkSession, folder: str, dim: int = 100) -> DataFrame:
-    """Training rows with the mean of their word vectors as ``features``."""
+    """Training rows with the mean of all their words' vectors as ``features``."""
     rows = training_rows(spark, folder)
     vocab = X.build_vocabulary(rows)
     vectors, _ = X.scan_word_vectors(read_table(spark, folder, "word_vectors"), dim)
-    docs = X.pooled_text_vectors(rows, vocab, vectors, dim=dim, passthrough=(LABEL,), vocab_rows=50_000)
+    docs = X.pooled_text_vectors(rows, vocab, vectors, max_length=None, dim=dim, passthrough=(LABEL,),
+                                 vocab_rows=50_000)
     out = docs.select(
         "doc_id", LABEL, array_to_vector(F.col("vector")).alias("features"),
         F.col(LABEL).cast("double").alias("_label"))

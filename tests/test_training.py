@@ -73,6 +73,17 @@ def test_network_learns_pooled_vectors(spark):
     assert m["accuracy"] > 0.8
 
 
+def test_pooled_vectors_take_whole_texts(spark, tmp_path):
+    from stancekit.plans import training as PT
+    folder = str(tmp_path)
+    text = " ".join(["good"] * 200 + ["bad"] * 200)
+    spark.createDataFrame([(1, "star", text, 1, 2)], "doc_id long, source string, text string, label int, review_label long").write.parquet(
+        f"{folder}/labelled_posts.parquet")
+    spark.createDataFrame([(1, "good", [1.0, 0.0]), (2, "bad", [0.0, 1.0])], "line_no long, word string, vector array<float>").write.parquet(
+        f"{folder}/word_vectors.parquet")
+    assert PT.pooled_vectors(spark, folder, dim=2).first()["features"].toArray().tolist() == [0.5, 0.5]
+
+
 def test_scores_equal_intercept_plus_weighted_coefficients(spark, corpus):
     """Brute force: logits_k = b_k + sum_t weight_t * coef_k,t over the long TF-IDF form."""
     import math
