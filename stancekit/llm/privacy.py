@@ -66,25 +66,31 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 # Stretches that can hold an entity: words with a digit or @ in them, with the
-# short words of brackets, dots and dashes between them.
+# words of brackets, dots, dashes and other punctuation between them.
 _WORD = re.compile(r"\S+")
 _MARK = re.compile(r"[0-9@]")
+_PUNCTUATION = re.compile(r"[\W_]+")
 _PIECE = re.compile(r"[A-Za-z]+|[0-9]+|\s|.", re.S)
 #: The longest entity, in pieces (runs of letters, runs of digits, single characters).
 LONGEST = 14
-#: A stretch is decoded in blocks of so many pieces, so one text without spaces needs no more memory.
+#: Candidate spans are held for so many pieces at a time, so one text without spaces needs little more memory.
 BLOCK = 2000
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
     """Where entities can be."""
     out: list[list[int]] = []
+    reach = -1  # where the last stretch ends, with the punctuation after it
     for m in _WORD.finditer(text):
+        joins = m.start() - reach == 1 and bool(out)
         if _MARK.search(m[0]):
-            if out and m.start() - out[-1][1] == 1:
+            if joins:
                 out[-1][1] = m.end()
             else:
                 out.append([m.start(), m.end()])
+            reach = m.end()
+        elif joins and _PUNCTUATION.fullmatch(m[0]):
+            reach = m.end()
     return [(a, b) for a, b in out]
 
 
@@ -119,9 +125,13 @@ class SpanModel:
 
     def segments(self, text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int, list[int]]]]:
         """Piece borders of a stretch and its candidate spans (first piece, piece after, features)."""
-        borders = [m.start() + start for m in _PIECE.finditer(text[start:end])] + [end]
+        borders = [m.start() for m in _PIECE.finditer(text, start, end)] + [end]
+        return borders, self.candidates(text, borders, 0, len(borders) - 1)
+
+    def candidates(self, text: str, borders: list[int], begin: int, stop: int) -> list[tuple[int, int, list[int]]]:
+        """The candidate spans whose first piece is one of ``begin`` to ``stop`` - 1."""
         out = []
-        for i in range(len(borders) - 1):
+        for i in range(begin, stop):
             if text[borders[i]].isspace():
                 continue
             for j in range(i + 1, min(i + LONGEST, len(borders) - 1) + 1):
@@ -129,7 +139,7 @@ class SpanModel:
                 if len(span) >= 7 and not span[-1].isspace() and _MARK.search(span):
                     seen = span_features(span, text[max(0, borders[i] - 1) : borders[i]], text[borders[j] : borders[j] + 1])
                     out.append((i, j, [self.features.get(f, 0) for f in seen]))
-        return borders, out
+        return out
 
     def scores(self, segments: list) -> np.ndarray:
         if not segments:
@@ -138,31 +148,31 @@ class SpanModel:
 
     def decode(self, text: str, start: int, end: int) -> list[tuple[int, int, int]]:
         """Best joint choice of spans in a stretch. States: the kind of the last entity, or none yet."""
-        borders, segments = self.segments(text, start, end)
-        if not segments:
-            return []
-        scores, none = self.scores(segments), len(KINDS)
-        by_end: dict[int, list[int]] = {}
-        for k, (_, j, _) in enumerate(segments):
-            by_end.setdefault(j, []).append(k)
+        borders, none = [m.start() for m in _PIECE.finditer(text, start, end)] + [end], len(KINDS)
+        last = len(borders) - 1
         best = np.full((len(borders), none + 1), -np.inf)
         best[0, none] = 0
-        back: list[dict] = [{} for _ in borders]
-        for j in range(1, len(borders)):
-            best[j] = best[j - 1]
-            for k in by_end.get(j, ()):
-                i = segments[k][0]
-                ways = best[i][:, None] + self.follows
-                came = ways.argmax(0)
-                for kind in range(none):
-                    score = ways[came[kind], kind] + scores[k, kind]
-                    if score > best[j, kind]:
-                        best[j, kind] = score
-                        back[j][kind] = (i, int(came[kind]))
-        out, j, state = [], len(borders) - 1, int(best[-1].argmax())
+        back: dict[tuple[int, int], tuple[int, int]] = {}
+        by_end: dict[int, list[tuple[int, np.ndarray]]] = {}  # spans may end in a later block
+        for begin in range(0, last, BLOCK):
+            stop = min(begin + BLOCK, last)
+            segments = self.candidates(text, borders, begin, stop)
+            for (i, j, _), scores in zip(segments, self.scores(segments)):
+                by_end.setdefault(j, []).append((i, scores))
+            for j in range(begin + 1, stop + 1):
+                best[j] = best[j - 1]
+                for i, scores in by_end.pop(j, ()):
+                    ways = best[i][:, None] + self.follows
+                    came = ways.argmax(0)
+                    for kind in range(none):
+                        score = ways[came[kind], kind] + scores[kind]
+                        if score > best[j, kind]:
+                            best[j, kind] = score
+                            back[j, kind] = (i, int(came[kind]))
+        out, j, state = [], last, int(best[-1].argmax())
         while j > 0 and state != none:
-            if state in back[j] and best[j, state] != best[j - 1, state]:
-                i, came = back[j][state]
+            if (j, state) in back:
+                i, came = back[j, state]
                 out.append((borders[i], borders[j], state))
                 j, state = i, came
             else:
@@ -217,7 +227,7 @@ def other_spellings(text: str, start: int, end: int, kind: int) -> list[str]:
         return [".".join(fours), "/".join(fours)]
     if kind == 3 and len(digits) >= 10:
         a, b, c = digits[-10:-7], digits[-7:-4], digits[-4:]
-        return [f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}"]
+        return [f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} - {b} - {c}"]
     if kind == 1:
         return [span.replace(".", "-")]
     return []
@@ -289,8 +299,7 @@ def find_spans(text: str, model: SpanModel | None) -> tuple[list[tuple[int, int,
                     rest = rest[: s - a] + " " * (e - s) + rest[e - a :]
             if not _MARK.search(rest):
                 continue  # no room for a span beside the strict ones
-            for i in range(a, b, BLOCK):
-                spans += [x for x in model.decode(text, i, min(b, i + BLOCK)) if all(x[1] <= s or e <= x[0] for s, e in taken)]
+            spans += [x for x in model.decode(text, a, b) if all(x[1] <= s or e <= x[0] for s, e in taken)]
     return strict, sorted(spans)
 
 

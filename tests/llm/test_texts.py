@@ -69,6 +69,18 @@ def test_span_model_gradient_matches_differences():
     assert math.isclose((moved - loss) / step, expected, abs_tol=1e-3)
 
 
+def test_long_and_spaced_numbers_are_found_whole(monkeypatch):
+    model = privacy.fit_span_model([f"call +1 (555) 010-{i:04d} or ann{i}@example.org from 10.0.0.{i} on day {i}" for i in range(40)])
+    spaced = "ring 555 - 010 - 1234 now - or 7 times"
+    assert privacy.stretches(spaced) == [(5, 21), (31, 32)]
+    assert privacy.find_spans(spaced, model)[1] == [(5, 21, 3)]
+    numbers = [f"555-010-{i:04d}" for i in range(600)]  # 7,799 characters in one stretch
+    found = privacy.find_spans(" ".join(numbers), model)[1]
+    assert found == [(13 * i, 13 * i + 12, 3) for i in range(600)]
+    monkeypatch.setattr(privacy, "BLOCK", 5)
+    assert privacy.find_spans(" ".join(numbers), model)[1] == found
+
+
 def test_address_rules_and_list(spark):
     urls = [None, "no scheme", "HTTP://WWW.Example.ORG/en/12?x#y", "http://example.org/en/2", "https://a.com/de/", "https://b.net?q", "https://a.com",
             "http://m.trap.net/a/?b=2&a=1&utm_x=3#z", "https://trap.net:443/a?a=1&b=2", "https://trap.net/other"]
