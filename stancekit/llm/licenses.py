@@ -9,6 +9,7 @@ text only when all mandatory words stand there, in order and unbroken.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,7 +89,7 @@ class Automaton:
     def first_words(self) -> set[int]:
         return {w for s in self.closure({0}) for w in self.words[s]}
 
-    def run(self, words: list[int]) -> tuple[int, float]:
+    def run(self, words: Sequence[int]) -> tuple[int, float]:
         """Words of the longest accepted stretch from the first word (0: none), and the share of mandatory wording met."""
         states, accepted, met = self.closure({0}), 0, 0
         for n, word in enumerate(words, 1):
@@ -136,10 +137,6 @@ def compile_template(label: str, template: str) -> Automaton:
     return Automaton(label, words, any_word, skips, mandatory)
 
 
-#: The longest stretch that an automaton may read.
-REACH = 64
-
-
 def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """Add n_words, n_base, first_word, last_word, base_labels, labels and score.
 
@@ -153,6 +150,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
     are replaced.
     """
     machines = [compile_template(k, v) for k, v in phrases.items()] + [compile_template(k, t) for k, v in templates.items() for t in ([v] if isinstance(v, str) else v)]
+    reach = max((len(m.words) - 1 for m in machines), default=0)  # no template takes more words than it has states to enter
     starts = HashTable(sorted({w for m in machines for w in m.first_words()}))
     by_word: dict[int, list[int]] = {}
     for k, m in enumerate(machines):
@@ -169,7 +167,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
             at, _ = starts.find(words.hash)
             which = np.searchsorted(words.first, at, side="right") - 1
             for a, t in zip(at.tolist(), which.tolist()):
-                stretch = words.hash[a : min(a + REACH, words.first[t + 1])].tolist()
+                stretch = memoryview(words.hash[a : min(a + reach, words.first[t + 1])])  # read only as far as a template follows
                 for k in by_word[stretch[0]]:
                     length, share = machines[k].run(stretch)
                     score[i + t] = max(score[i + t], share)

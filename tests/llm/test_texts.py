@@ -107,6 +107,13 @@ def test_license_templates_accept_only_whole_mandatory_wording(spark):
     assert out[0]["first_word"] is None and out[3]["score"] == 1.0 and 0 < out[4]["score"] < 1
 
 
+def test_license_templates_may_be_long(spark):
+    whole = " ".join(f"w{i}" for i in range(300))
+    docs = spark.createDataFrame([(0, f"see {whole} end"), (1, whole[:-1])], "doc_id long, text string")
+    out = licenses.scan_licenses(docs, templates={"own": f"{whole} <<end>>"}).orderBy("doc_id").collect()
+    assert [r["labels"] for r in out] == ["own", ""]
+
+
 def test_short_license_notices(spark):
     notices = {
         "Released under the MIT License.": "mit", "licensed under the terms of the MIT license": "mit", "Dual licensed under the MIT and GPL licenses.": "mit",
