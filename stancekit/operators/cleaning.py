@@ -13,6 +13,8 @@ the stop list, and regrouped by row key on rows hash-partitioned by that key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -205,7 +207,20 @@ def remove_stopwords(df: DataFrame, words_col: str, out_col: str, stop_words: Da
     return out.drop("_row") if made else out
 
 
-def clean_corpus(df: DataFrame, text_col: str = "text", key: str = "doc_id",
+def text_cleaner(nouns: DataFrame, exceptions: DataFrame, stop_words: DataFrame) -> Callable[[Column], Column]:
+    """All of :func:`clean_corpus` as one expression, for a stream or any other projection.
+
+    The word lists become part of the plan, so they may hold at most
+    ``INLINE_WORD_LIMIT`` words each.
+    """
+    lists = collect_words(nouns, "lemma"), collect_exceptions(exceptions), collect_words(stop_words, "word")
+    if None in lists:
+        raise ValueError(f"a word list has more than {INLINE_WORD_LIMIT} entries; clean the table with clean_corpus")
+    return lambda text: F.array_join(drop_stopwords_array(
+        lemmatize_array(T.clean_tokens(text), lists[0], lists[1]), lists[2]), " ")
+
+
+def clean_corpus(df: DataFrame, text_col: str = "text", key: str | None = "doc_id",
                  nouns: DataFrame | None = None, exceptions: DataFrame | None = None,
                  stop_words: DataFrame | None = None, out_col: str = "preprocessed_text",
                  partitions: int | None = None) -> DataFrame:
@@ -218,7 +233,8 @@ def clean_corpus(df: DataFrame, text_col: str = "text", key: str = "doc_id",
     without a stop list the stop-word step is skipped.
 
     With word lists small enough to inline this is one narrow projection; the
-    exploded path (one exchange on ``key``) serves larger lexicons.
+    exploded path (one exchange on ``key``) serves larger lexicons. Without a
+    ``key`` that is unique its rows are numbered.
     """
     noun_list = collect_words(nouns, "lemma") if nouns is not None else []
     exc = collect_exceptions(exceptions) if nouns is not None else {}
@@ -228,8 +244,10 @@ def clean_corpus(df: DataFrame, text_col: str = "text", key: str = "doc_id",
         if noun_list:
             words = lemmatize_array(words, noun_list, exc)
         return spread(df).withColumn(out_col, F.array_join(drop_stopwords_array(words, stops), " "))
+    df, key, made = _with_row_key(df, key)
     df = df.repartition(partitions, key) if partitions else df.repartition(key)
     words = df.withColumn("_words", T.clean_tokens(F.col(text_col)))
     lemmas = lemma_table(nouns, exceptions) if nouns is not None else None
     mapped = map_token_arrays(words, key, "_words", "_clean", lemmas=lemmas, stop_words=stop_words)
-    return mapped.withColumn(out_col, F.array_join("_clean", " ")).drop("_words", "_clean")
+    out = mapped.withColumn(out_col, F.array_join("_clean", " ")).drop("_words", "_clean")
+    return out.drop(key) if made else out

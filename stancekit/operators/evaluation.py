@@ -19,10 +19,15 @@ from stancekit.functions.labels import CLASS_NAMES, VALID_CLASSES, class_name
 MODEL_ORDER = ["tfidf_logreg", "embedding_mlp", "encoder_head", "teacher"]
 
 
+def present_models(predictions: DataFrame) -> list[str]:
+    """The models in ``predictions``: known ones in their order, then the others by name."""
+    found = {r["model"] for r in predictions.select("model").distinct().collect()} - {None}
+    return [m for m in MODEL_ORDER if m in found] + sorted(found - set(MODEL_ORDER))
+
+
 def all_models(predictions: DataFrame) -> list[str]:
-    """The known models in their order, then every further one in ``predictions`` by name."""
-    found = {r["model"] for r in predictions.select("model").distinct().collect()}
-    return MODEL_ORDER + sorted(m for m in found - set(MODEL_ORDER) if m is not None)
+    """The known models in their order, present or not, then every further one by name."""
+    return MODEL_ORDER + [m for m in present_models(predictions) if m not in MODEL_ORDER]
 
 
 def decode_scores(logits: DataFrame, logits_col: str = "logits") -> DataFrame:
@@ -202,7 +207,7 @@ def confidence_pairs(predictions: DataFrame, model_a: str, model_b: str) -> Data
 
 def model_consensus(predictions: DataFrame, models: list[str] | None = None) -> DataFrame:
     """Per document with two or more predictions: do all models agree, and on what."""
-    models = models or all_models(predictions)
+    models = models or present_models(predictions)
     g = _listed(predictions, models).groupBy("doc_id").agg(
         F.count(F.lit(1)).cast("int").alias("models"),
         F.min("predicted_label").alias("lo"), F.max("predicted_label").alias("hi"))
@@ -212,12 +217,12 @@ def model_consensus(predictions: DataFrame, models: list[str] | None = None) ->
 
 
 def model_position(models: list[str]) -> Column:
-    return F.array_position(F.array(*[F.lit(m) for m in models]), F.col("model"))
+    return F.array_position(F.array(*[F.lit(m) for m in models]).cast("array<string>"), F.col("model"))
 
 
 def most_confident_model(predictions: DataFrame, models: list[str] | None = None) -> DataFrame:
     """Per document, the most confident model; the model listed first wins ties."""
-    models = models or all_models(predictions)
+    models = models or present_models(predictions)
     preds = _listed(predictions, models).withColumn("_pos", model_position(models))
     best = preds.groupBy("doc_id").agg(F.max_by(
         F.struct("model", "predicted_label", "confidence"),
@@ -232,7 +237,7 @@ def prediction_distribution(predictions: DataFrame, models: list[str] | None = N
     One grouped pass counts each class per model (no pivot-value discovery
     pass); classes no model predicted are then dropped over the small result.
     """
-    models = models or all_models(predictions)
+    models = models or present_models(predictions)
     counts = _listed(predictions, models).groupBy("model").agg(*[
         F.count_if(F.col("predicted_label") == c).alias(f"_c{c}") for c in classes])
     long = counts.select("model", F.inline(F.array(*[
@@ -250,11 +255,14 @@ def pairwise_agreement(predictions: DataFrame, models: list[str] | None = None)
     a single aggregation counts the matches of every pair. A text lacking one
     of the two predictions counts as a mismatch.
     """
-    models = models or all_models(predictions)
+    models = models or present_models(predictions)
+    pairs = [(i, j) for i in range(len(models)) for j in range(i + 1, len(models))]
+    if not pairs:
+        return predictions.sparkSession.createDataFrame(
+            [], "model_a string, model_b string, matches bigint, total bigint, percent double")
     preds = _listed(predictions, models)
     wide = preds.groupBy("doc_id").agg(*[
         F.max(F.when(F.col("model") == m, F.col("predicted_label"))).alias(f"p{i}") for i, m in enumerate(models)])
-    pairs = [(i, j) for i in range(len(models)) for j in range(i + 1, len(models))]
     counts = wide.agg(F.count(F.lit(1)).alias("total"), *[
         F.count_if(F.col(f"p{i}") == F.col(f"p{j}")).alias(f"m{i}_{j}") for i, j in pairs])
     entries = F.array(*[

@@ -1,26 +1,32 @@
 """Text features: n-gram terms, TF-IDF, word-id sequences and word vectors.
 
-Every side table that is broadcast (TF-IDF vocabulary, word ids, embedding
-matrix) is capped by a size parameter of its own, so its size does not grow
-with the corpus. Per-row regrouping happens on rows already hash-partitioned
-by the row key, so the regroup adds no exchange.
+Every side table that is sent to the tasks (TF-IDF vocabulary, word ids, word
+vectors) is capped by a size parameter of its own, so its size does not grow
+with the corpus. Word ids and mean vectors are looked up in Arrow batches
+where the text is, without an exchange.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from pyspark.sql.window import Window
 
 from stancekit.functions import text as T
 from stancekit.functions.vectors import array_to_vector, vector_to_array
-from stancekit.session import bounded_broadcast, scratch_path
+from stancekit.operators.ranking import most_frequent
+from stancekit.session import BROADCAST_ROW_LIMIT, bounded_broadcast, materialize, scratch_path
 
 # Maximal runs of two or more Unicode word characters (letters, digits, underscore).
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -85,8 +91,8 @@ def term_counts(df: DataFrame, key: str = "doc_id", terms_col: str = "terms") ->
     return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def term_statistics(df: DataFrame, terms_col: str = "terms") -> DataFrame:
-    """(term, count, df): occurrences of each term and the rows containing it.
+def term_statistics(df: DataFrame, terms_col: str = "terms", by: Sequence[str] = ()) -> DataFrame:
+    """(term, count, df): occurrences of each term and the rows containing it, per ``by`` group if given.
 
     One explode per row: every occurrence counts toward ``count`` and each
     distinct term of the row once toward ``df``. Partial aggregation merges
@@ -98,8 +104,8 @@ def term_statistics(df: DataFrame, terms_col: str = "terms") -> DataFrame:
         F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
         F.transform(F.array_distinct(terms), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"),
                                                                    F.lit(1).alias("doc"))))
-    exploded = df.select(F.inline_outer(marks)).where(F.col("term").isNotNull())
-    return exploded.groupBy("term").agg(F.sum("occ").cast("long").alias("count"),
+    exploded = df.select(*by, F.inline_outer(marks)).where(F.col("term").isNotNull())
+    return exploded.groupBy(*by, "term").agg(F.sum("occ").cast("long").alias("count"),
                                         F.sum("doc").cast("long").alias("df"))
 
 
@@ -114,20 +120,46 @@ def tfidf_fit(df: DataFrame, max_terms: int = 30_000, key: str = "doc_id", terms
     obs = Observation(f"tfidf_rows_{uuid.uuid4().hex[:8]}")
     source = df if rows is not None else df.observe(obs, F.count(F.lit(1)).alias("n"))
     stats = term_statistics(source, terms_col)
-    # The kept terms (at most max_terms rows) are stored, and the same pass
-    # counts the input rows, so the corpus is read once.
-    path = scratch_path(spark, "tfidf_terms")
-    stats.orderBy(F.desc("count"), F.asc("term")).limit(max_terms).write.parquet(path)
-    n = rows if rows is not None else int(obs.get["n"])
-    top = spark.read.parquet(path)
+    # All statistics are stored, and the same pass counts the input rows, so
+    # the corpus is read once.
+    stats = materialize(stats, spark, "tfidf_terms")
+    return smoothed_idf(stats, rows if rows is not None else int(obs.get["n"]), max_terms)
+
+
+def smoothed_idf(stats: DataFrame, rows: int, max_terms: int) -> DataFrame:
+    """Vocabulary table of the ``max_terms`` most frequent terms of stored (term, count, df) rows."""
     # The window runs over at most max_terms rows.
-    return top.select(
+    return most_frequent(stats, max_terms).select(
         "term", (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("term_index"),
         F.col("df").cast("long"),
-        (F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"),
+        (F.log((F.lit(1.0) + rows) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"),
     )
 
 
+class TermCounts:
+    """Term statistics of a corpus in parts, from which any one part can be left out.
+
+    The corpus is counted once. What remains without a part is its count
+    subtracted from the total, so each training side of a cross-validation
+    gets its own vocabulary and idf without another pass over the texts.
+    """
+
+    def __init__(self, df: DataFrame, part_col: str, terms_col: str = "terms"):
+        self.sizes = {r[part_col]: r["n"] for r in df.groupBy(part_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+        by_part = term_statistics(df, terms_col, (part_col,))
+        entry = F.struct(F.col(part_col), F.struct("count", "df"))
+        merged = by_part.groupBy("term").agg(F.sum("count").alias("count"), F.sum("df").alias("df"),
+                                             F.map_from_entries(F.collect_list(entry)).alias("parts"))
+        self.stats = materialize(merged, df.sparkSession, "part_terms")
+
+    def without(self, part, max_terms: int = 30_000) -> DataFrame:
+        """:func:`tfidf_fit` over all rows outside ``part``."""
+        own = F.try_element_at("parts", F.lit(part))
+        rest = self.stats.select("term", *[
+            (F.col(c) - F.coalesce(own[c], F.lit(0))).alias(c) for c in ("count", "df")]).where("count > 0")
+        return smoothed_idf(rest, sum(n for p, n in self.sizes.items() if p != part), max_terms)
+
+
 def tfidf_weights(df: DataFrame, vocab: DataFrame, key: str = "doc_id", terms_col: str = "terms",
                   vocab_rows: int | None = None) -> DataFrame:
     """Long form (key, term, weight): count * idf, L2-normalised per row."""
@@ -146,26 +178,31 @@ def vocabulary_lists(vocab: DataFrame) -> tuple[list[str], list[float]]:
     return [r["term"] for r in rows], [float(r["idf"]) for r in rows]
 
 
-def tfidf_pipeline(terms: list[str], idf: list[float], text_col: str, stops: list[str],
+def tfidf_of_terms(terms: list[str], idf: list[float], terms_col: str = "_terms",
                    features_col: str = "features") -> PipelineModel:
-    """A fitted pipeline from text to L2-normalised TF-IDF vectors."""
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {ngram_terms_sql(text_col, stops)} AS _terms FROM __THIS__"),
-        CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_tf"),
+    """A fitted pipeline from a column of terms to L2-normalised TF-IDF vectors."""
+    return PipelineModel(stages=[
+        CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col, outputCol="_tf"),
         ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_tfidf"),
         Normalizer(p=2.0, inputCol="_tfidf", outputCol=features_col),
-    ]
-    return PipelineModel(stages=stages)
+    ])
+
+
+def tfidf_pipeline(terms: list[str], idf: list[float], text_col: str, stops: list[str],
+                   features_col: str = "features") -> PipelineModel:
+    """A fitted pipeline from text to L2-normalised TF-IDF vectors."""
+    split = SQLTransformer(statement=f"SELECT *, {ngram_terms_sql(text_col, stops)} AS _terms FROM __THIS__")
+    return PipelineModel(stages=[split, *tfidf_of_terms(terms, idf, "_terms", features_col).stages])
 
 
 def build_vocabulary(df: DataFrame, text_col: str = "text", max_size: int = 50_000) -> DataFrame:
     """<PAD> 0, <UNK> 1, then the max_size - 2 most frequent lower-cased words."""
     words = df.select(F.explode(T.split_whitespace(F.lower(F.col(text_col)))).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.desc("n"), F.asc("word")).limit(max(max_size - 2, 0))
-    ids = top.select("word", (F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word"))) + 1).cast("int")
-                     .alias("token_id"))
     spark = df.sparkSession
+    counts = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), spark, "word_counts")
+    # The window runs over at most max_size rows.
+    ids = most_frequent(counts, max_size - 2, "n", "word").select(
+        "word", (F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word"))) + 1).cast("int").alias("token_id"))
     reserved = spark.createDataFrame([(PAD, 0), (UNK, 1)], "word string, token_id int")
     return reserved.unionByName(ids)
 
@@ -194,12 +231,36 @@ def lookup_arrays(df: DataFrame, key: str, array_col: str, out_col: str, table:
     return df.join(regrouped.hint("merge"), key, "left")
 
 
+def _list_offsets(lists: pa.Array) -> np.ndarray:
+    """Where each list of an array starts and ends in its flattened values; null counts as empty."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+
+
 def encode_sequences(df: DataFrame, vocab: DataFrame, text_col: str = "text", key: str = "doc_id",
-                     max_length: int = 200, vocab_rows: int | None = None) -> DataFrame:
-    """First ``max_length`` lower-cased words as ids; unknown words are 1."""
+                     max_length: int = 200, vocab_rows: int | None = None,
+                     table_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """First ``max_length`` lower-cased words as ids; unknown words are 1.
+
+    The vocabulary travels to the tasks, which look up whole Arrow batches of
+    words, so no row is exploded or exchanged. A vocabulary of more than
+    ``table_limit`` words is joined instead.
+    """
     words = df.select(key, F.slice(T.split_whitespace(F.lower(F.col(text_col))), 1, max_length).alias("_w"))
-    out = lookup_arrays(words, key, "_w", "token_ids", vocab, "word", "token_id", 1, vocab_rows)
-    return out.select(key, F.col("token_ids").cast("array<int>"))
+    if (vocab.count() if vocab_rows is None else vocab_rows) > table_limit:
+        out = lookup_arrays(words, key, "_w", "token_ids", vocab, "word", "token_id", 1, vocab_rows)
+        return out.select(key, F.col("token_ids").cast("array<int>"))
+    table = vocab.select("word", F.col("token_id").cast("int")).toArrow()
+    names, ids = table["word"].combine_chunks(), np.append(table["token_id"].to_numpy(), 1).astype(np.int32)
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column(1)
+            at = pc.fill_null(pc.index_in(lists.flatten(), value_set=names), len(names)).to_numpy(zero_copy_only=False)
+            found = pa.ListArray.from_arrays(pa.array(_list_offsets(lists), pa.int32()), pa.array(ids[at]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], names=[key, "token_ids"])
+
+    return words.mapInArrow(run, f"`{key}` {dict(df.dtypes)[key]}, token_ids array<int>")
 
 
 def scan_word_vectors(raw: DataFrame, dim: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -257,28 +318,57 @@ def embed_documents(sequences: DataFrame, matrix: DataFrame, dim: int = 100, key
     return out.select(key, F.when(F.col("v").isNull(), zeros).otherwise(vector_to_array(F.col("v"))).alias("vector"))
 
 
+#: Words whose vectors are summed at a time, which bounds a task's memory at any length of text.
+WORDS_AT_ONCE = 20_000
+
+
+def covered_words(vocab: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(word, vector) of the vocabulary's words that have a vector: at most as many rows as the vocabulary."""
+    return vocab.where(F.col("token_id") > 1).join(vectors, "word").select("word", "vector")
+
+
+def mean_word_vectors(df: DataFrame, words_col: str, table: DataFrame, out_col: str = "vector",
+                      dim: int = 100) -> DataFrame:
+    """Replace a column of word arrays by the mean of the words' vectors.
+
+    ``table`` (word, vector) is a vocabulary of bounded size; it travels to
+    the tasks. Words outside it count as zero vectors, and a text without
+    words gets zeros. Sums run in word order, so equal texts get equal vectors.
+    """
+    found = table.select("word", "vector").toArrow()
+    names = found["word"].combine_chunks()
+    vectors = np.zeros((len(names) + 1, dim), np.float32)
+    if len(names):
+        vectors[:-1] = found["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+    keep = [i for i, c in enumerate(df.columns) if c != words_col]
+    source = df.select(*[df[df.columns[i]] for i in keep], words_col)
+    schema = StructType([df.schema[i] for i in keep] + [StructField(out_col, ArrayType(DoubleType()))])
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column(batch.num_columns - 1)
+            ends = _list_offsets(lists)
+            at = pc.fill_null(pc.index_in(lists.flatten(), value_set=names), len(names)).to_numpy(zero_copy_only=False)
+            sums = np.zeros((len(lists), dim))
+            for i in range(len(lists)):
+                for start in range(ends[i], ends[i + 1], WORDS_AT_ONCE):
+                    sums[i] += vectors[at[start:min(start + WORDS_AT_ONCE, ends[i + 1])]].sum(0, dtype=np.float64)
+            sums /= np.maximum(np.diff(ends), 1)[:, None]
+            flat = pa.ListArray.from_arrays(pa.array(np.arange(len(lists) + 1) * dim, pa.int32()), pa.array(sums.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], flat], names=schema.names)
+
+    return source.mapInArrow(run, schema)
+
+
 def pooled_text_vectors(df: DataFrame, vocab: DataFrame, vectors: DataFrame, text_col: str = "text",
                         key: str = "doc_id", max_length: int | None = 200, dim: int = 100,
-                        passthrough: tuple[str, ...] = (), vocab_rows: int | None = None) -> DataFrame:
+                        passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Mean word vector of each text's first ``max_length`` lower-cased words; None takes them all.
 
     Equal to :func:`embed_documents` over :func:`encode_sequences`: unknown
-    and uncovered words are zero vectors and still count in the mean. So the
-    mean is the sum of covered words' vectors divided by the word count, and
-    the ids are never built: words are joined straight to a word-to-vector
-    table limited to the vocabulary (bounded by its size cap). One exchange,
-    on ``key``, serves the sum and the join back; ``df`` must be unique on it.
+    and uncovered words are zero vectors and still count in the mean.
     """
     words = T.split_whitespace(F.lower(F.col(text_col)))
     words = words if max_length is None else F.slice(words, 1, max_length)
-    rows = df.select(key, *passthrough, words.alias("_w")).repartition(key)
-    covered = vocab.where(F.col("token_id") > 1).join(vectors, "word").select(
-        "word", array_to_vector(F.transform("vector", lambda x: x.cast("double"))).alias("_v"))
-    words = rows.select(key, F.explode("_w").alias("word"))
-    sums = words.join(bounded_broadcast(covered, rows=vocab_rows), "word").groupBy(key).agg(Summarizer.sum(F.col("_v")).alias("_s"))
-    out = rows.join(sums.hint("merge"), key, "left")
-    n = F.size("_w").cast("double")
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    vector = F.when(F.col("_s").isNull(), zeros).otherwise(
-        F.transform(vector_to_array(F.col("_s")), lambda x: x / n))
-    return out.select(key, *passthrough, vector.alias("vector"))
+    rows = df.select(key, *passthrough, words.alias("_w"))
+    return mean_word_vectors(rows, "_w", covered_words(vocab, vectors), "vector", dim)

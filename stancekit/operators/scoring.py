@@ -25,17 +25,19 @@ FALLBACK_CLASS = 1
 class LexiconScorer:
     """A scorer whose logit for class k counts the text's words in cue list k.
 
-    Words are the lower-cased text split on white space.
+    Words are the lower-cased text split on white space. ``start`` holds the
+    logits of a text without cues, 0 by default.
     """
 
-    def __init__(self, cues: list[list[str]]):
+    def __init__(self, cues: list[list[str]], start: list[float] | None = None):
         self.cues = [frozenset(c) for c in cues]
+        self.start = start or [0.0] * len(cues)
 
     def __call__(self, texts: list[str]) -> list[list[float]]:
         out = []
         for t in texts:
             words = (t or "").lower().split()
-            out.append([float(sum(1 for w in words if w in cue)) for cue in self.cues])
+            out.append([b + sum(1 for w in words if w in cue) for b, cue in zip(self.start, self.cues)])
         return out
 
 

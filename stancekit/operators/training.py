@@ -11,9 +11,7 @@ reached with ``regParam = 1 / (C * sum_i w_i)``.
 
 from __future__ import annotations
 
-import json
 import math
-import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -23,7 +21,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
                                        MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stancekit.functions import scores as S
@@ -31,7 +29,8 @@ from stancekit.functions.labels import class_name
 from stancekit.operators import evaluation as E
 from stancekit.operators import features as X
 from stancekit.operators import sampling as W
-
+from stancekit.operators.store import StoredModel
+from stancekit.session import materialize
 
 # Convergence tolerance while comparing settings; final fits use a tighter one.
 TUNING_TOL = 1e-6
@@ -104,6 +103,13 @@ class TextClassifier:
     def intercepts(self) -> list[float]:
         return [float(x) for x in self.model.interceptVector.toArray()]
 
+    def stored(self, spark, tables: dict | None = None) -> StoredModel:
+        """This model for a store, with its vocabulary; ``tables`` are the word lists that cleaned its texts."""
+        vocab = spark.createDataFrame([(t, i, v) for i, (t, v) in enumerate(zip(self.terms, self.idf))],
+                                      "term string, term_index int, idf double")
+        return StoredModel(self.pipeline, "cleaned terms" if tables else "terms", self.settings,
+                           {"vocabulary": vocab, **(tables or {})})
+
     def score(self, df: DataFrame, key: str = "doc_id") -> DataFrame:
         """Class, name, confidence and probabilities from the model's logits."""
         out = self.pipeline.transform(df)
@@ -157,6 +163,78 @@ def tuning_grid(seed: int = 42, trials: int = 6) -> list[tuple[float, int]]:
     return sorted(random.Random(seed).sample(grid, trials))
 
 
+@dataclass
+class ClassModel:
+    """A logistic model over the classes that its training rows hold.
+
+    A class absent from training has no logit of its own: it gets probability 0.
+    """
+
+    classes: list[int]
+    model: LogisticRegressionModel | None  # None when all training rows have one class
+
+    def probabilities(self, df: DataFrame, positions: int = 3) -> DataFrame:
+        """``df`` with ``probabilities`` for the class ids 0 .. positions - 1; null without training rows."""
+        if not self.classes:
+            return df.withColumn("probabilities", F.lit(None).cast("array<double>"))
+        if self.model is None:
+            known = {self.classes[0]: F.lit(1.0)}
+        else:
+            df = self.model.transform(df)
+            known = {c: F.get("_p", i) for i, c in enumerate(self.classes)}
+            df = df.withColumn("_p", S.softmax(vector_to_array(F.col("rawPrediction"))))
+        out = df.withColumn("probabilities", F.array(*[known.get(k, F.lit(0.0)) for k in range(positions)]))
+        return out.drop("_p", "rawPrediction", "probability", "prediction")
+
+
+def fit_classes(df: DataFrame, label_col: str, c: float = 1.0, max_iter: int = 300, tol: float = 1e-9,
+                features_col: str = "features") -> ClassModel:
+    """Class-balanced logistic regression on the classes present in ``label_col``."""
+    counts = W.class_counts(df, label_col)
+    classes = sorted(counts)
+    if len(classes) < 2:
+        return ClassModel([int(c) for c in classes], None)
+    n = sum(counts.values())
+    weight = W.class_value({k: n / (len(classes) * m) for k, m in counts.items()}, label_col)
+    position = W.class_value({k: float(i) for i, k in enumerate(classes)}, label_col)
+    data = df.select(features_col, position.alias("_label"), weight.alias("_w"))
+    return ClassModel([int(c) for c in classes], fit_logistic(data, features_col, "_label", "_w", c, max_iter, tol))
+
+
+class PartedCorpus:
+    """Training rows in numbered parts, ready to fit on all parts but one.
+
+    Terms are cut once and stored. The vocabulary and idf of each training
+    side follow from one table of counts (:class:`TermCounts`).
+    """
+
+    def __init__(self, rows: DataFrame, part: Column, stops: list[str], label_col: str = "review_label",
+                 text_col: str = "text", key: str = "doc_id", max_terms: int = 30_000):
+        terms = X.ngram_terms_column(F.col(text_col), stops).alias("_terms")
+        rows = rows.select(F.col(key).alias("key"), F.col(label_col).cast("int").alias("true_label"),
+                           part.cast("int").alias("part"), terms)
+        self.rows = materialize(rows, rows.sparkSession, "parted_terms")
+        self.counts = X.TermCounts(self.rows, "part", "_terms")
+        self.max_terms = max_terms
+
+    def sides(self, part: int) -> tuple[DataFrame, DataFrame]:
+        """Training rows outside ``part`` and the rows of ``part``, both with the training side's features."""
+        terms, idf = X.vocabulary_lists(self.counts.without(part, self.max_terms))
+        if not terms:  # nothing to tell rows apart by: one feature that no text has
+            terms, idf = [" "], [1.0]
+        both = X.tfidf_of_terms(terms, idf).transform(self.rows).select("key", "true_label", "part", "features")
+        return both.where(F.col("part") != part), both.where(F.col("part") == part)
+
+    def predict_each(self, c: float = 1.0, max_iter: int = 300, tol: float = 1e-7) -> DataFrame:
+        """Every row scored by the model of all other parts: key, part, true_label, probabilities."""
+        out = self.rows.select("key", "part", "true_label", F.lit(None).cast("array<double>").alias("probabilities")).limit(0)
+        for part in sorted(self.counts.sizes):
+            train, test = self.sides(part)
+            scored = fit_classes(train, "true_label", c, max_iter, tol).probabilities(test)
+            out = out.unionByName(materialize(scored.select(*out.columns), self.rows.sparkSession, "part_scores"))
+        return out
+
+
 def tune_logistic(rows: DataFrame, stops: list[str], label_col: str = "review_label", text_col: str = "text",
                   key: str = "doc_id", k: int = 3, settings: list[tuple[float, int]] | None = None,
                   max_terms: int = 30_000, seed: int = 42, parallelism: int = 3) -> DataFrame:
@@ -167,34 +245,26 @@ def tune_logistic(rows: DataFrame, stops: list[str], label_col: str = "review_la
     fit is its own series of Spark jobs, as in MLlib's cross-validator).
     """
     settings = settings or tuning_grid(seed)
-    folded = W.stratified_folds(rows, label_col, k, seed, key).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = PartedCorpus(W.stratified_folds(rows, label_col, k, seed, key), F.col("fold"), stops, label_col,
+                         text_col, key, max_terms)
     results = []
-    for fold in range(k):
-        train = folded.where(F.col("fold") != fold)
-        held = folded.where(F.col("fold") == fold)
-        terms_df = train.select(key, X.ngram_terms_column(F.col(text_col), stops).alias("terms"))
-        terms, idf = X.vocabulary_lists(X.tfidf_fit(terms_df, max_terms, key))
-        feats = X.tfidf_pipeline(terms, idf, text_col, stops)
-        tr = with_class_weights(feats.transform(train.withColumn("_label", F.col(label_col).cast("double"))),
-                                label_col).persist(StorageLevel.MEMORY_AND_DISK)
-        te = feats.transform(held).select(key, F.col(label_col).cast("int").alias("true_label"), "features") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        def score(setting, tr=tr, te=te, fold=fold):
+    for fold in sorted(folds.counts.sizes):
+        train, held = (side.persist(StorageLevel.MEMORY_AND_DISK) for side in folds.sides(fold))
+
+        def score(setting, train=train, held=held, fold=fold):
             c, it = setting
-            model = fit_logistic(tr, "features", "_label", "_w", c, it, tol=TUNING_TOL)
-            pred = model.transform(te).select(
-                "true_label", S.first_argmax(vector_to_array(F.col("rawPrediction"))).alias("predicted_label"))
+            scored = fit_classes(train, "true_label", c, it, TUNING_TOL).probabilities(held)
+            pred = scored.select("true_label", S.first_argmax(F.col("probabilities")).alias("predicted_label"))
             return (float(c), int(it), fold, macro_f1(pred))
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             results.extend(pool.map(score, settings))
-        tr.unpersist()
-        te.unpersist()
-    folded.unpersist()
+        train.unpersist()
+        held.unpersist()
     means = {}
     for c, it, _, f1 in results:
         means.setdefault((c, it), []).append(f1)
-    best = max(sorted(means), key=lambda s: sum(means[s]) / len(means[s]))
+    best = max(sorted(means), key=lambda s: sum(means[s]) / len(means[s]), default=None)
     spark = rows.sparkSession
     return spark.createDataFrame(
         [(c, it, fold, f1, (c, it) == best) for c, it, fold, f1 in results],
@@ -275,66 +345,3 @@ def train_early_stopping(train: DataFrame, valid: DataFrame, features_col: str,
             break
     rows = [(r, a, f, loss, r == best_round, s) for r, a, f, loss, s in history]
     return best_model, rows
-
-
-# --- Model store -------------------------------------------------------------
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def save_network(model: MultilayerPerceptronClassificationModel, store: str, name: str) -> str:
-    """Write a fitted network under ``store/name``."""
-    path = os.path.join(store, name, "network")
-    model.write().overwrite().save(path)
-    return path
-
-
-def load_network(store: str, name: str) -> MultilayerPerceptronClassificationModel:
-    return MultilayerPerceptronClassificationModel.load(os.path.join(store, name, "network"))
-
-
-def save_text_classifier(clf: TextClassifier, store: str, name: str, side_tables: dict | None = None) -> str:
-    """Write the pipeline, vocabulary, settings and side tables under ``store/name``."""
-    spark = SparkSession.getActiveSession()
-    path = os.path.join(store, name)
-    clf.pipeline.write().overwrite().save(os.path.join(path, "pipeline"))
-    vocab = spark.createDataFrame([(t, i, v) for i, (t, v) in enumerate(zip(clf.terms, clf.idf))],
-                                  "term string, term_index int, idf double")
-    vocab.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
-    spark.createDataFrame([(json.dumps(clf.settings),)], "settings string").write.mode("overwrite").json(
-        os.path.join(path, "settings"))
-    for table, df in (side_tables or {}).items():
-        df.write.mode("overwrite").parquet(os.path.join(path, "tables", table))
-    return path
-
-
-def load_text_classifier(spark, store: str, name: str) -> tuple[TextClassifier, dict] | None:
-    """Load a stored classifier and its side tables; None when it is absent."""
-    path = os.path.join(store, name)
-    if not _exists(spark, os.path.join(path, "pipeline")):
-        return None
-    pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
-    vocab = spark.read.parquet(os.path.join(path, "vocabulary")).orderBy("term_index").collect()
-    settings = json.loads(spark.read.json(os.path.join(path, "settings")).first()["settings"])
-    tables = {}
-    tables_dir = os.path.join(path, "tables")
-    if _exists(spark, tables_dir):
-        for table in ("nouns", "exceptions", "stop_words"):
-            p = os.path.join(tables_dir, table)
-            if _exists(spark, p):
-                tables[table] = spark.read.parquet(p)
-    clf = TextClassifier(pipeline, [r["term"] for r in vocab], [float(r["idf"]) for r in vocab], settings)
-    return clf, tables
-
-
-def load_models(spark, store: str, names: list[str]) -> dict:
-    """Every requested model that is present; absent names are skipped."""
-    out = {}
-    for name in names:
-        loaded = load_text_classifier(spark, store, name)
-        if loaded is not None:
-            out[name] = loaded
-    return out

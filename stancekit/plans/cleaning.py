@@ -76,7 +76,7 @@ def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
 def lemmatize_corpus(spark: SparkSession, folder: str) -> DataFrame:
     nouns, exc, _ = lexicon(spark, folder)
     df = read_table(spark, folder, "forum_comments").select("clean_comment")
-    words = df.withColumn("_words", C.words_column(F.col("clean_comment")))
+    words = df.withColumn("_words", T.split_whitespace(F.lower(F.col("clean_comment"))))
     out = C.lemmatize_words(words, "_words", "_lemmas", nouns, exc)
     return out.select("clean_comment", F.array_join("_lemmas", " ").alias("lemmatized"))
 

@@ -9,7 +9,7 @@ from stancekit.functions import text as T
 from stancekit.operators import features as X
 from stancekit.operators import sampling as W
 from stancekit.plans.corpus import TRAINING_ROWS_SQL, training_rows
-from stancekit.session import read_table
+from stancekit.session import materialize, read_table
 
 DIM = 100
 
@@ -72,12 +72,14 @@ def embedding_coverage(spark: SparkSession, folder: str, dim: int = DIM) -> Data
 def embed_documents(spark: SparkSession, folder: str, dim: int = DIM, max_size: int = 50_000) -> DataFrame:
     rows = training_rows(spark, folder)
     vocab = X.build_vocabulary(rows, "text", max_size)
-    return X.pooled_text_vectors(rows, vocab, scan_word_vectors(spark, folder, dim), dim=dim, vocab_rows=max_size)
+    return X.pooled_text_vectors(rows, vocab, scan_word_vectors(spark, folder, dim), dim=dim)
 
 
 def training_batches(spark: SparkSession, folder: str, batch_size: int = 32, epochs: int = 2,
                      seed=42) -> DataFrame:
-    return W.training_batches(encode_sequences(spark, folder), batch_size, epochs, seed)
+    """Seeded batches of word ids; all epochs draw from one stored encoding."""
+    encoded = materialize(encode_sequences(spark, folder), spark, "encoded")
+    return W.training_batches(encoded, batch_size, epochs, seed)
 
 
 # --- The same results as DuckDB SQL, for tests ------------------------------

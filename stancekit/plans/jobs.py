@@ -1,7 +1,7 @@
-"""Whole evaluation jobs: model comparison and validation on held-out rows.
+"""Whole jobs: model comparison, validation on held-out rows, and labelling raw corpora.
 
-Both persist the decoded prediction table once and derive every report from
-it, writing each table under one output folder.
+The evaluation jobs persist the decoded prediction table once and derive every
+report from it, writing each table under one output folder.
 """
 
 from __future__ import annotations
@@ -11,12 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stancekit.operators import cleaning as C
 from stancekit.operators import evaluation as E
 from stancekit.operators import sampling as W
+from stancekit.operators import scoring as P
+from stancekit.plans.cleaning import lexicon
 from stancekit.plans.corpus import training_rows
-from stancekit.plans.ingest import DEFAULT_REPORT_TIME
+from stancekit.plans.ingest import DEFAULT_REPORT_TIME, combine_corpora
 from stancekit.session import materialize, read_table, scratch_path
 from stancekit.sources import sinks as K
+from stancekit.sources.corpora import with_row_keys
+from stancekit.stages import StagedJob
 
 
 def _write_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -67,3 +72,24 @@ def validate_models_job(spark: SparkSession, folder: str, cap: int = 75_000, see
     board = E.model_leaderboard(overall)
     board.write.mode("overwrite").parquet(os.path.join(out_dir, "leaderboard"))
     return spark.read.parquet(os.path.join(out_dir, "leaderboard"))
+
+
+def label_raw_corpora(spark: SparkSession, folder: str, scorer, job_dir: str | None = None,
+                      batch_size: int = 64) -> DataFrame:
+    """From the four raw corpora to training data: combine, give keys, clean, label with the teacher.
+
+    The stages are stored under ``job_dir`` and a job that was stopped goes on
+    after the last whole one. The result lies there as ``labelled_posts``, so
+    training jobs take ``job_dir`` for their folder. The teacher sees cleaned
+    text; where that is empty the class is null.
+    """
+    job = StagedJob(spark, job_dir or scratch_path(spark, "label_raw_corpora"))
+    combined = job.stage("combined", lambda: with_row_keys(combine_corpora(spark, folder)))
+    nouns, exceptions, stops = lexicon(spark, folder)
+    cleaned = job.stage("cleaned", lambda: C.clean_corpus(combined, "text", "doc_id", nouns, exceptions, stops))
+
+    def labelled() -> DataFrame:
+        out = P.pseudo_label(cleaned, scorer, "preprocessed_text", "review_label", batch_size)
+        return out.select("doc_id", "source", "text", "label", "preprocessed_text", F.col("review_label").cast("long"))
+
+    return job.stage("labelled_posts", labelled)

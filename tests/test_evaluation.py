@@ -59,6 +59,9 @@ def test_comparison_tables(spark):
     pair = {(r["model_a"], r["model_b"]): r["percent"] for r in E.pairwise_agreement(preds, models).collect()}
     assert pair == {("A", "B"): 75.0, ("A", "C"): 25.0, ("B", "C"): 50.0}
     assert E.mean_agreement(E.pairwise_agreement(preds, models)).first()["mean_percent"] == 50.0
+    # Models that predicted nothing form no pairs.
+    assert E.mean_agreement(E.pairwise_agreement(preds)).first() == (3, 50.0)
+    assert E.pairwise_agreement(preds.limit(0)).count() == 0
     top = {r["doc_id"]: r["model"] for r in E.most_confident_model(preds, models).collect()}
     assert top[0] == "A" and top[2] == "A"
     cons = {r["doc_id"]: (r["models"], r["agree"], r["agreed_label"]) for r in E.model_consensus(preds, models).collect()}

@@ -101,3 +101,29 @@ def test_pooled_text_vectors_equal_ids_then_pooling(spark):
     matrix = X.embedding_matrix(vocab, vectors, 2)
     staged = {r["doc_id"]: r["vector"] for r in X.embed_documents(X.encode_sequences(df, vocab), matrix, 2).collect()}
     assert fused == staged == {1: [4 / 3, 2.0], 2: [0.0, 0.0], 3: [0.0, 0.0]}
+
+
+def test_joined_and_looked_up_ids_are_equal(spark):
+    df = spark.createDataFrame([(1, "b a b"), (2, "c  A"), (3, ""), (4, None)], "doc_id long, text string")
+    vocab = X.build_vocabulary(df, "text", 4)
+    found = [sorted(map(tuple, (([r["doc_id"], tuple(r["token_ids"])] for r in X.encode_sequences(df, vocab, table_limit=n).collect()))))
+             for n in (0, 100)]
+    assert found[0] == found[1] == [(1, (3, 2, 3)), (2, (1, 2)), (3, ()), (4, ())]
+
+
+def test_counts_without_a_part_equal_a_fit_on_the_rest(spark):
+    rows = [(1, 0, ["a", "b", "a"]), (2, 0, ["c"]), (3, 1, ["a", "c", "c"]), (4, 2, []), (5, 2, ["d", "a"])]
+    df = spark.createDataFrame(rows, "doc_id long, part int, terms array<string>")
+    counts = X.TermCounts(df, "part")
+    for part in (0, 1, 2):
+        rest = df.where(F.col("part") != part)
+        for size in (2, 100):
+            assert sorted(counts.without(part, size).collect()) == sorted(X.tfidf_fit(rest, size).collect())
+
+
+def test_mean_vectors_of_long_and_empty_texts(spark, monkeypatch):
+    monkeypatch.setattr(X, "WORDS_AT_ONCE", 3)
+    df = spark.createDataFrame([(1, ["a"] * 7 + ["z"]), (2, []), (3, None)], "doc_id long, w array<string>")
+    table = spark.createDataFrame([("a", [1.0, 2.0])], "word string, vector array<float>")
+    got = {r["doc_id"]: r["vector"] for r in X.mean_word_vectors(df, "w", table, dim=2).collect()}
+    assert got == {1: [0.875, 1.75], 2: [0.0, 0.0], 3: [0.0, 0.0]}

@@ -51,18 +51,6 @@ def test_tuning_grid_is_seeded_subset():
     assert all(it in (300, 500, 700) for _, it in grid)
 
 
-def test_model_store_round_trip(spark, corpus, tmp_path):
-    clf = TR.train_text_classifier(corpus, [], max_iter=50)
-    store = str(tmp_path / "store")
-    TR.save_text_classifier(clf, store, "tfidf_logreg")
-    loaded = TR.load_models(spark, store, ["tfidf_logreg", "absent_model"])
-    assert set(loaded) == {"tfidf_logreg"}
-    again, _ = loaded["tfidf_logreg"]
-    a = {r["doc_id"]: (r["predicted_label"], r["confidence"]) for r in clf.score(corpus).collect()}
-    b = {r["doc_id"]: (r["predicted_label"], r["confidence"]) for r in again.score(corpus).collect()}
-    assert a == b
-
-
 def test_network_learns_pooled_vectors(spark):
     from pyspark.ml.linalg import Vectors
     rnd = random.Random(5)
