@@ -30,7 +30,7 @@ from stancekit.operators import evaluation as E
 from stancekit.operators import features as X
 from stancekit.operators import sampling as W
 from stancekit.operators.store import StoredModel
-from stancekit.session import materialize
+from stancekit.session import materialize, scratch_path
 
 # Convergence tolerance while comparing settings; final fits use a tighter one.
 TUNING_TOL = 1e-6
@@ -193,12 +193,19 @@ def fit_classes(df: DataFrame, label_col: str, c: float = 1.0, max_iter: int = 3
     counts = W.class_counts(df, label_col)
     classes = sorted(counts)
     if len(classes) < 2:
-        return ClassModel([int(c) for c in classes], None)
+        return ClassModel([int(k) for k in classes], None)
     n = sum(counts.values())
     weight = W.class_value({k: n / (len(classes) * m) for k, m in counts.items()}, label_col)
     position = W.class_value({k: float(i) for i, k in enumerate(classes)}, label_col)
     data = df.select(features_col, position.alias("_label"), weight.alias("_w"))
-    return ClassModel([int(c) for c in classes], fit_logistic(data, features_col, "_label", "_w", c, max_iter, tol))
+    model = fit_logistic(data, features_col, "_label", "_w", c, max_iter, tol)
+    if len(classes) == 2:
+        # The training summary of a two-class model holds the session, which
+        # can't be sent to tasks; a model read back has none.
+        path = scratch_path(df.sparkSession, "two_classes")
+        model.write().save(path)
+        model = LogisticRegressionModel.load(path)
+    return ClassModel([int(k) for k in classes], model)
 
 
 class PartedCorpus:
