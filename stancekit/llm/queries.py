@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancekit.llm import addresses, benchmarks, copies, licenses, likelihood, lines, mixing, privacy, toxicity, vectors
+from stancekit.llm import (addresses, benchmarks, copies, infilling, licenses, likelihood, lines, mixing, privacy, quality,
+                           search, toxicity, vectors)
 from stancekit.session import read_table
 
 #: Rules on hosts and paths; the longest that fits decides.
@@ -65,3 +66,24 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Which embedding vectors are near-duplicates of others with the same label."""
     return vectors.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents closest to each benchmark item, to look for leaks and for related material."""
+    return search.top_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, by a model that never sees the labels of a third of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality.fit_from_labels(docs, read_table(spark, folder, "labels").where(~held_out))
+    return quality.judge_quality(docs.withColumn("held_out", held_out), model).select("doc_id", "held_out", "score", "predicted")
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document as rearranged for fill-in-the-middle training, and put together again."""
+    made = infilling.fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))

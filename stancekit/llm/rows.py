@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def add_columns(df: DataFrame, text: str, fields: str, compute: Callable[..., list[pa.Array]], uses: Sequence[str] = ()) -> DataFrame:
@@ -22,7 +22,9 @@ def add_columns(df: DataFrame, text: str, fields: str, compute: Callable[..., li
     lower = [c.lower() for c in df.columns]
     keep = [i for i, c in enumerate(lower) if c not in gone]
     at, more = lower.index(text.lower()), [lower.index(u.lower()) if u.lower() in lower else None for u in uses]
-    schema = StructType([df.schema[i] for i in keep] + list(added))
+    fields = [df.schema[i] for i in keep] + list(added)
+    # Plain names on the way: Spark can't hand a column called "a.b" to Python.
+    schema = StructType([StructField(f"_{i}", f.dataType, True) for i, f in enumerate(fields)])
     names = schema.names
 
     def run(batches):
@@ -31,4 +33,4 @@ def add_columns(df: DataFrame, text: str, fields: str, compute: Callable[..., li
             extra = [None if i is None else batch.column(i).to_pylist() for i in more]
             yield pa.RecordBatch.from_arrays(columns + compute(batch.column(at), *extra), names=names)
 
-    return df.mapInArrow(run, schema)
+    return df.toDF(*(f"_{i}" for i in range(len(lower)))).mapInArrow(run, schema).toDF(*(f.name for f in fields))
