@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from stancekit.session import materialize
 
 
-#: Members of a bucket that all its others are compared with in each round.
-LEADERS = 14
+#: Members of a bucket that all its others are compared with in each round: so
+#: many of those that have most in common with others, and so many drawn ones.
+CENTRAL, DRAWN = 6, 8
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -81,23 +82,29 @@ def _shares_enough(percent: int, n: Column, m: Column, shared: Column) -> Column
     return (shared + beyond) * (100 + percent) >= (n + m) * percent
 
 
-def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int, rounds: int = 2) -> DataFrame:
+def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int, rounds: int = 2, prefixes: bool = True) -> DataFrame:
     """Rows (unit, component) after linking all similar units that share a bucket.
 
-    ``buckets`` has rows (bucket, grp, n, left): a group of units with n
-    shingles each, and how many of these can still be common. ``members`` maps
-    each grp to its units; ``similar`` keeps of the pairs (a, b, ca, cb) those
-    whose units a and b are similar.
+    ``buckets`` has rows (bucket, grp, n, most, left, weight): a group of units
+    with n shingles each, of which ``most`` can be common with another set and
+    ``left`` from this bucket on. Groups with a high ``weight`` stand in the
+    middle of others and are compared with all members of a bucket first.
+    ``members`` maps each grp to its units; ``similar`` keeps of the pairs (a, b,
+    ca, cb) those whose units a and b are similar. With ``prefixes`` the
+    buckets are shingles from the sets' prefixes, and their number counts.
     """
     spark = buckets.sparkSession
     state = materialize(members.select("grp", "unit", F.col("unit").alias("comp")), spark, "members")
     for number in range(rounds + 1):
         draw = lambda c: F.xxhash64(c, F.lit(number))
         heads = state.groupBy("grp").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.min(F.struct(draw(F.col("unit")), "unit", "comp")).alias("head"))
-        rows = buckets.join(heads, "grp").select("bucket", "grp", "n", "left", "low", "high", F.col("head.unit").alias("unit"), F.col("head.comp").alias("comp"))
+        rows = buckets.join(heads, "grp").select("bucket", "grp", "n", "most", "left", "weight", "low", "high", F.col("head.unit").alias("unit"), F.col("head.comp").alias("comp"))
         about = F.struct("grp", "n", "left", "unit", "comp").alias("about")
-        leaders = [F.min(F.struct(F.xxhash64("grp", F.lit(number), F.lit(k)), about))["about"] for k in range(LEADERS)]
-        opened = rows.groupBy("bucket").agg(F.min("low").alias("_low"), F.max("high").alias("_high"), F.array_distinct(F.array(*leaders)).alias("leaders")).where("_low <> _high")
+        place = lambda k: F.xxhash64("grp", F.lit(number), F.lit(k))
+        # Each draws from its own share of the groups, so they differ.
+        central = lambda k: F.when(F.pmod("grp", F.lit(CENTRAL)) == k, F.struct(-F.col("weight"), place(k), about))
+        leaders = [F.min(central(k))["about"] for k in range(CENTRAL)] + [F.min(F.struct(place(k), about))["about"] for k in range(DRAWN)]
+        opened = rows.groupBy("bucket").agg(F.min("low").alias("_low"), F.max("high").alias("_high"), F.array_distinct(F.array_compact(F.array(*leaders))).alias("leaders")).where("_low <> _high")
         if number < rounds:
             # A group meets its bucket's leaders. It may meet the same leader in
             # few of their common buckets, so a part of the shared shingles is
@@ -105,19 +112,21 @@ def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[Data
             met = rows.join(opened.select("bucket", F.explode("leaders").alias("lead")), "bucket").where((F.col("grp") != F.col("lead.grp")) & (F.col("comp") != F.col("lead.comp")))
             met = met.withColumn("reach", _can_reach(percent, F.col("n"), F.col("left"), F.col("lead.n"), F.col("lead.left")))
             met = met.groupBy("grp", F.col("lead.unit").alias("b"), F.col("lead.comp").alias("cb")).agg(F.count("*").alias("shared"), F.max("reach").alias("reach"), F.first("n").alias("n"), F.first("lead.n").alias("m"))
-            met = met.where(F.col("reach") & _shares_enough(percent, F.col("n"), F.col("m"), F.col("shared") * 3)).select("grp", "b", "cb")
+            enough = _shares_enough(percent, F.col("n"), F.col("m"), F.col("shared") * 3) if prefixes else F.lit(True)
+            met = met.where(F.col("reach") & enough).select("grp", "b", "cb")
             inside = heads.where("low <> high").select("grp", F.col("head.unit").alias("b"), F.col("head.comp").alias("cb"))
             pairs = met.unionByName(inside).join(state, "grp").where("comp <> cb")
             pairs = pairs.select(F.col("unit").alias("a"), "b", F.col("comp").alias("ca"), "cb")
         else:
-            still = rows.join(opened.select("bucket"), "bucket", "left_semi").select("bucket", "grp", "n", "left", "low", "high")
-            other = still.select("bucket", *[F.col(c).alias(f"_{c}") for c in ("grp", "n", "left", "low", "high")])
+            still = rows.join(opened.select("bucket"), "bucket", "left_semi").select("bucket", "grp", "n", "most", "left", "low", "high")
+            other = still.select("bucket", *[F.col(c).alias(f"_{c}") for c in ("grp", "n", "most", "left", "low", "high")])
             apart = (F.col("low") != F.col("_low")) | (F.col("high") != F.col("_high")) | (F.col("low") != F.col("high"))
             met = still.join(other, "bucket").where((F.col("grp") < F.col("_grp")) & apart)
-            met = met.where((F.col("n") * 100 >= F.col("_n") * percent) & (F.col("_n") * 100 >= F.col("n") * percent))
+            met = met.where(_can_reach(percent, F.col("n"), F.col("most"), F.col("_n"), F.col("_most")))
             first = F.max(_can_reach(percent, F.col("n"), F.col("left"), F.col("_n"), F.col("_left"))).alias("reach")
             met = met.groupBy("grp", "_grp").agg(F.count("*").alias("shared"), first, F.first("n").alias("n"), F.first("_n").alias("m"))
-            met = met.where(F.col("reach") & _shares_enough(percent, F.col("n"), F.col("m"), F.col("shared"))).select("grp", "_grp")
+            enough = _shares_enough(percent, F.col("n"), F.col("m"), F.col("shared")) if prefixes else F.lit(True)
+            met = met.where(F.col("reach") & enough).select("grp", "_grp")
             inside = heads.where("low <> high").select("grp", F.col("grp").alias("_grp"))
             pairs = met.unionByName(inside).join(state, "grp").select(F.col("unit").alias("a"), F.col("comp").alias("ca"), "_grp")
             pairs = pairs.join(state, F.col("_grp") == F.col("grp")).where(F.col("ca") != F.col("comp"))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancekit.llm.rows import add_columns
-from stancekit.llm.tokens import LETTERS, HashTable, Words, mix, powers, word_runs
+from stancekit.llm.tokens import LETTERS, HashTable, Words, mix, powers, signed, word_runs
+from stancekit.session import materialize
 
 #: Lengths in bytes of the word beginnings that are features.
 BEGINNINGS = (4, 5, 6)
@@ -25,6 +26,8 @@ SAMPLE_ROWS, LEAST_TEXTS = 12_000, 6
 #: A feature enters the model if it is so many times as frequent in toxic texts,
 #: and in so many standard deviations more of them than chance would give.
 SIGN, SURPRISE = 12.0, 6.0
+#: A text's grade follows from its features that are so many times as frequent in toxic texts.
+ABUSIVE = 20.0
 #: Strength of the absolute-value penalty that sets most weights to 0.
 PENALTY = 4e-4
 
@@ -65,54 +68,35 @@ class SeverityModel:
         return (1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scores[:, None], -50, 50)))).sum(1)
 
 
-def _sparse(texts: list[str]) -> tuple[np.ndarray, np.ndarray, HashTable]:
-    """(row, feature number) of all distinct features that occur in LEAST_TEXTS texts."""
-    rows, found = [], []
-    for i, _, words in word_runs(pa.array(texts, pa.string()), LETTERS):
-        t, f = features(words)
-        order = np.lexsort((f, t))
-        t, f = t[order], f[order]
-        new = np.concatenate(([True], (t[1:] != t[:-1]) | (f[1:] != f[:-1]))) if len(t) else np.zeros(0, bool)
-        rows.append(t[new] + i)
-        found.append(f[new])
-    row, feature = np.concatenate(rows or [np.zeros(0, np.int64)]), np.concatenate(found or [np.zeros(0, np.uint64)])
-    names, number, many = np.unique(feature, return_inverse=True, return_counts=True)
-    common = many >= min(LEAST_TEXTS, max(1, len(texts) // 4))
-    keep = common[number]
-    table = HashTable(names[common])
-    return row[keep], (np.cumsum(common) - 1)[number[keep]], table
-
-
-def _toxic_ratio(row: np.ndarray, feature: np.ndarray, size: int, toxic: np.ndarray) -> np.ndarray:
-    """How many times as frequent each feature is in toxic texts as in the others."""
-    bad = np.bincount(feature[toxic[row] > 0], minlength=size) + 0.5
-    good = np.bincount(feature[toxic[row] <= 0], minlength=size) + 0.5
-    return bad / max((toxic > 0).sum(), 1) / (good / max((toxic <= 0).sum(), 1))
-
-
-def grade_toxic(texts: list[str], toxic: np.ndarray) -> np.ndarray:
-    """Grades 0, 1, 2 from yes/no labels.
-
-    Toxic texts with more distinct abusive features than the median toxic text
-    are severe (2), the others mild (1). A feature is abusive when it is at
-    least 20 times as frequent in toxic texts as in the others.
-    """
-    row, feature, table = _sparse(texts)
-    ratio = _toxic_ratio(row, feature, len(table.members), toxic)
-    signs = np.bincount(row[ratio[feature] >= 20], minlength=len(texts))
-    middle = np.median(signs[toxic > 0]) if (toxic > 0).any() else 0
-    return np.where(toxic > 0, 1 + (signs > middle), 0)
+@dataclass
+class Sample:
+    """Labelled texts as the abusive features they hold: all that the model is fitted on."""
+
+    toxic: np.ndarray  # 1 or 0 for each text
+    row: np.ndarray  # text and feature of each spot, sorted by text
+    feature: np.ndarray
+    names: np.ndarray  # hash of each feature
+    ratio: np.ndarray  # how many times as frequent each is in toxic texts as in the others
+    bad: np.ndarray  # in how many toxic texts each occurs
+
+    def grades(self) -> np.ndarray:
+        """Grades 0, 1, 2 from yes/no labels.
 
+        Toxic texts with more distinct abusive features than the median toxic
+        text are severe (2), the others mild (1). A feature counts here when it
+        is at least ABUSIVE times as frequent in toxic texts as in the others.
+        """
+        signs = np.bincount(self.row[self.ratio[self.feature] >= ABUSIVE], minlength=len(self.toxic))
+        middle = np.median(signs[self.toxic > 0]) if (self.toxic > 0).any() else 0
+        return np.where(self.toxic > 0, 1 + (signs > middle), 0)
 
-def fit_severity(texts: list[str], grades: np.ndarray, steps: int = 150) -> SeverityModel:
+
+def fit_severity(sample: Sample, grades: np.ndarray, steps: int = 150) -> SeverityModel:
     """Cumulative-link regression by accelerated proximal gradient steps."""
-    row, feature, table = _sparse(texts)
-    ratio = _toxic_ratio(row, feature, len(table.members), grades)
-    bad = np.bincount(feature[grades[row] > 0], minlength=len(table.members))
-    expected = (bad + 0.5) / ratio
-    signs = (ratio >= SIGN) & (bad - expected >= SURPRISE * np.sqrt(expected))
-    row, feature, table = row[signs[feature]], (np.cumsum(signs) - 1)[feature[signs[feature]]], HashTable(table.members[signs])
-    top, n = max(int(grades.max(initial=0)), 1), max(len(texts), 1)
+    expected = (sample.bad + 0.5) / sample.ratio
+    signs = sample.bad - expected >= SURPRISE * np.sqrt(expected)
+    row, feature, names = sample.row[signs[sample.feature]], (np.cumsum(signs) - 1)[sample.feature[signs[sample.feature]]], sample.names[signs]
+    top, n = max(int(grades.max(initial=0)), 1), max(len(grades), 1)
     above = np.array([(grades >= k).mean() if len(grades) else 0 for k in range(1, top + 1)])
     start = np.clip(above, 0.5 / n, 1 - 0.5 / n)
     thresholds = np.maximum.accumulate(np.log(1 - start) - np.log(start)) + np.arange(top) * 1e-3
@@ -146,23 +130,56 @@ def fit_severity(texts: list[str], grades: np.ndarray, steps: int = 150) -> Seve
     used = np.flatnonzero(weights)
     if not len(used):
         return SeverityModel(HashTable([0]), np.zeros(1), thresholds)
-    return SeverityModel(HashTable(table.members[used]), weights[used], thresholds)
+    return SeverityModel(HashTable(names[used]), weights[used], thresholds)
+
 
+def sample_labelled(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", rows: int = SAMPLE_ROWS) -> Sample:
+    """Labelled texts to fit on: the first ``rows`` in a hash order of their keys, half of them toxic if there are enough.
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """Labelled texts to fit on: the first ``rows`` in a hash order of their keys, half of them toxic if there are enough."""
-    marks = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max(label).alias("_label"))
+    Features are cut and counted where the texts lie. Only those come here that
+    occur in LEAST_TEXTS texts and are SIGN times as frequent in toxic ones.
+    Of rows that share a key the one with the least text by hash is taken.
+    """
+    spark = docs.sparkSession
+    marks = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg((F.max(label) > 0).cast("int").alias("_label"))
     order = F.xxhash64("_key", F.lit(3))
     chosen = marks.where("_label > 0").orderBy(order).limit(rows // 2).unionByName(marks.where("_label <= 0").orderBy(order).limit(rows - rows // 2))
-    # A text of the sample is at most 4,000 characters long, which bounds the sample's bytes.
-    wanted = docs.where(F.length(text).between(1, 4000)).select(F.col(key).alias("_id"), F.col(text).alias("_text"))
-    found = wanted.join(F.broadcast(chosen), F.col("_id") == F.col("_key")).select("_id", "_text", "_label").dropDuplicates(["_id"]).orderBy("_id").collect()
-    return [r["_text"] for r in found], np.array([r["_label"] for r in found], np.int64)
+    wanted = docs.where(F.length(text) > 0).select(F.col(key).alias("_id"), F.col(text).alias("_text"))
+    found = wanted.join(F.broadcast(chosen), F.col("_id") == F.col("_key")).select(order.alias("row"), F.col("_label").alias("toxic"), "_text")
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for _, _, words in word_runs(batch.column(2), LETTERS):
+                texts, hashes = features(words)
+                at = np.lexsort((hashes, texts))
+                texts, hashes = texts[at], hashes[at]
+                new = np.concatenate(([True], (texts[1:] != texts[:-1]) | (hashes[1:] != hashes[:-1]))) if len(at) else np.zeros(0, bool)
+                out += np.split(signed(hashes[new]), np.cumsum(np.bincount(texts[new], minlength=len(words.first) - 1))[:-1])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.list_(pa.int64()))], names=["row", "toxic", "features"])
+
+    texts = found.mapInArrow(run, "row long, toxic int, features array<long>")
+    texts = materialize(texts.groupBy("row").agg(F.min(F.struct(F.xxhash64("features"), "toxic", "features")).alias("one")).select("row", "one.toxic", "one.features"), spark, "toxic-sample")
+    rows_of = texts.select("row", "toxic").toArrow().sort_by("row")
+    toxic, names = rows_of["toxic"].to_numpy(), rows_of["row"].to_numpy()
+    spots = texts.select("row", "toxic", F.explode("features").alias("feature"))
+    many, bad = F.count("*"), F.sum("toxic")
+    share = (bad + 0.5) / max(int(toxic.sum()), 1) / ((many - bad + 0.5) / max(int((1 - toxic).sum()), 1))
+    counts = spots.groupBy("feature").agg(many.alias("n"), bad.alias("bad"), share.alias("ratio"))
+    # Each text has few abusive features, so their number is bounded by the sample's.
+    counts = materialize(counts.where((F.col("n") >= min(LEAST_TEXTS, max(1, len(toxic) // 4))) & (F.col("ratio") >= SIGN)), spark, "toxic-features")
+    signs = counts.select("feature", "bad", "ratio").toArrow()
+    at = np.argsort(signs["feature"].to_numpy().view(np.uint64))
+    hashes = signs["feature"].to_numpy().view(np.uint64)[at]
+    held = spots.join(counts.select("feature"), "feature", "left_semi").select("row", "feature").toArrow()
+    row, feature = np.searchsorted(names, held["row"].to_numpy()), np.searchsorted(hashes, held["feature"].to_numpy().view(np.uint64))
+    order = np.lexsort((feature, row))
+    return Sample(toxic, row[order], feature[order], hashes, signs["ratio"].to_numpy()[at], signs["bad"].to_numpy()[at])
 
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame, **options) -> SeverityModel:
-    texts, toxic = sample_labelled(docs, labels, **options)
-    return fit_severity(texts, grade_toxic(texts, toxic))
+    sample = sample_labelled(docs, labels, **options)
+    return fit_severity(sample, sample.grades())
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel, text: str = "text", reject_at: float = 0.3) -> DataFrame:
