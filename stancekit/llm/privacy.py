@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,6 @@ from stancekit.llm.tokens import text_bytes
 KINDS = ("email", "ip", "card", "phone")
 
 _EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_EMAIL_NAME_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -62,7 +62,12 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     for m in _PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 15:
             found.append((m.start(), m.end(), 3))
-    return sorted(found)
+    return sorted(found, key=_place)
+
+
+def _place(span: tuple[int, int, int]) -> tuple[int, int]:
+    """Spans are listed by their start, then by kind."""
+    return span[0], span[2]
 
 
 # Stretches that can hold an entity: words with a digit or @ in them, with the
@@ -291,16 +296,23 @@ def find_spans(text: str, model: SpanModel | None) -> tuple[list[tuple[int, int,
     strict = strict_spans(text)
     spans = list(strict)
     if model:
-        taken = [(s, e) for s, e, _ in strict]
+        taken: list[list[int]] = []  # what the strict spans cover, overlaps merged
+        for start, end, _ in strict:
+            if taken and start < taken[-1][1]:
+                taken[-1][1] = max(taken[-1][1], end)
+            else:
+                taken.append([start, end])
+        starts = [t[0] for t in taken]
         for a, b in stretches(text):
-            rest = text[a:b]
-            for s, e in taken:
-                if a <= s and e <= b:
-                    rest = rest[: s - a] + " " * (e - s) + rest[e - a :]
-            if not _MARK.search(rest):
+            inside = taken[bisect_left(starts, a) : bisect_left(starts, b)]
+            borders = [a, *(x for t in inside for x in t), b]
+            if not any(_MARK.search(text, i, j) for i, j in zip(borders[::2], borders[1::2])):
                 continue  # no room for a span beside the strict ones
-            spans += [x for x in model.decode(text, a, b) if all(x[1] <= s or e <= x[0] for s, e in taken)]
-    return strict, sorted(spans)
+            for span in model.decode(text, a, b):
+                before = bisect_left(starts, span[1]) - 1  # the last one that starts before this span ends
+                if before < 0 or taken[before][1] <= span[0]:
+                    spans.append(span)
+    return strict, sorted(spans, key=_place)
 
 
 def written(spans: list[tuple[int, int, int]]) -> str:
