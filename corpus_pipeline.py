@@ -24,8 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with each repeated line only where it stands first."""
-    cleaned = lines.drop_repeated_lines(docs)
+    """Documents with each repeated line only where it stands first.
+
+    A document that loses all its lines is a copy of earlier ones and goes; one
+    that was blank before stays as it is, like null texts.
+    """
+    cleaned = lines.drop_repeated_lines(docs).where((F.col("dropped_lines") == 0) | F.col("text").rlike(r"[^\s]"))
     length = F.when(F.col("dropped_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length).select(*docs.columns)
 
