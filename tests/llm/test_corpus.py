@@ -184,3 +184,34 @@ def test_word_scores_match_counts(spark):
             assert r["n_known"] == sum(w in counts for w in own) and r["score"] < 0
             want = sum(math.log10((counts.get(w, 0) + 1) / (total + different + 1)) for w in own)
             assert math.isclose(r["base_score"], want, rel_tol=1e-9)
+
+
+def stage_input(spark, texts):
+    rows = [(i, t, "en", "a" if i % 2 else None, len(t) if t is not None else None) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+
+
+def test_pipeline_keeps_one_whole_text_of_each_copy_and_no_emptied_one(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    texts = ["\n".join(" ".join(f"w{n}" for n in rng.integers(0, 5000, 12)) for _ in range(4)) for _ in range(30)]
+    docs = stage_input(spark, texts + texts[:10] + [None, ""])
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    kept = corpus_pipeline.drop_near_copies(spark, kept, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {**dict(enumerate(texts)), 40: None, 41: ""}
+
+
+def test_pipeline_drops_toxic_documents_and_benchmark_passages(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    words = [f"w{i}" for i in range(300)]
+    toxic = [i % 4 == 0 for i in range(240)]
+    # "blork" is a made-up word of abuse.
+    texts = [" ".join(rng.choice(words, 40).tolist() + ["blork"] * 3 * t) for t in toxic]
+    spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("b", texts[1])], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = stage_input(spark, texts + [None])
+    clean = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns
+    assert {r["doc_id"] for r in clean.collect()} == {i for i, t in enumerate(toxic) if not t} | {240}
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert {r["doc_id"] for r in left.collect()} == set(range(241)) - {1}

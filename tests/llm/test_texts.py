@@ -6,6 +6,7 @@ All addresses, numbers and insults below are made up for the tests.
 import hashlib
 import math
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,32 @@ def test_strict_spans_follow_the_plain_patterns():
     assert privacy.written(privacy.strict_spans("card 4111 1111-1111 1111, +1 (555) 010-9999; 4111111111111112")) == "card:5:24,phone:26:43"
 
 
+def plain_spans(text):
+    """Every kind by its pattern alone; listed by start, then by kind."""
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    found = [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), 2, m.end()) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 12 <= len(digits(m)) <= 19 and privacy.luhn(digits(m))]
+    found += [(m.start(), 3, m.end()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= len(digits(m)) <= 15]
+    return ",".join(f"{privacy.KINDS[k]}:{s}:{e}" for s, k, e in sorted(found))
+
+
+def test_all_kinds_together_are_listed_by_start_then_kind():
+    # Made-up numbers and addresses, glued together in every way.
+    parts = ["4111111111111111", "@example.com", "10.0.0.1", "+1 (555) 010-9999", " ", "-", ".", "a", "+", "4111 1111 1111 1111"]
+    rng = np.random.default_rng(3)
+    texts = ["4111111111111111@example.com", "10.0.0.1@example.com"] + ["".join(rng.choice(parts, 6)) for _ in range(2000)]
+    assert all(privacy.written(privacy.strict_spans(t)) == plain_spans(t) for t in texts)
+
+
+def test_many_finds_in_one_text_take_seconds():
+    text = " ".join(f"ann{i}@example.org" for i in range(50_000))
+    model = privacy.fit_span_model(["mail a1@b.org or 10.1.2.3 "] * 3, rounds=1)
+    start = time.time()
+    strict, spans = privacy.find_spans(text, model)
+    assert len(strict) == 50_000 and spans == strict and time.time() - start < 20
+
+
 def test_personal_data_counts_digest_and_model_spans(spark):
     rows = [(i, f"call +1 (555) 010-{i:04d} or ann{i}@example.org from 10.0.0.{i} pay 4111111111111111 on day {i}") for i in range(40)]
     rows += [(100, None), (101, ""), (102, "ring (555) 010-1234 now"), (102, "ring (555) 010-1234 now"), (None, "no data")]
