@@ -169,7 +169,7 @@ def _grouped(docs: DataFrame, key: str, text: str, size: int, percent: int) -> t
     units = materialize(_prefixes(sets, counts, percent), spark, "prefixes")
     prefixes = units.where("prefix is not null").select("grp", "n", "place", F.posexplode("prefix").alias("at", "bucket"))
     most = F.col("n") - F.col("place")
-    spots = prefixes.select("bucket", "grp", "n", most.alias("most"), (most - F.col("at")).alias("left"), F.floor(most * 1000 / F.col("n")).alias("weight")).repartition("bucket")
+    spots = prefixes.select("bucket", "grp", "n", (most - F.col("at")).alias("left"), F.floor(most * 1000 / F.col("n")).alias("weight")).repartition("bucket")
     shared = spots.groupBy("bucket").agg(F.min("grp").alias("_a"), F.max("grp").alias("_b")).where("_a <> _b").select("bucket")
     buckets = materialize(spots.join(shared, "bucket").distinct(), spark, "buckets")
 

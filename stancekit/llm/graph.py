@@ -85,9 +85,9 @@ def _shares_enough(percent: int, n: Column, m: Column, shared: Column) -> Column
 def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int, rounds: int = 2, prefixes: bool = True) -> DataFrame:
     """Rows (unit, component) after linking all similar units that share a bucket.
 
-    ``buckets`` has rows (bucket, grp, n, most, left, weight): a group of units
-    with n shingles each, of which ``most`` can be common with another set and
-    ``left`` from this bucket on. Groups with a high ``weight`` stand in the
+    ``buckets`` has rows (bucket, grp, n, left, weight): a group of units with n
+    shingles each, of which ``left`` can be common with another set from this
+    bucket on. Groups with a high ``weight`` stand in the
     middle of others and are compared with all members of a bucket first.
     ``members`` maps each grp to its units; ``similar`` keeps of the pairs (a, b,
     ca, cb) those whose units a and b are similar. With ``prefixes`` the
@@ -98,7 +98,7 @@ def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[Data
     for number in range(rounds + 1):
         draw = lambda c: F.xxhash64(c, F.lit(number))
         heads = state.groupBy("grp").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.min(F.struct(draw(F.col("unit")), "unit", "comp")).alias("head"))
-        rows = buckets.join(heads, "grp").select("bucket", "grp", "n", "most", "left", "weight", "low", "high", F.col("head.unit").alias("unit"), F.col("head.comp").alias("comp"))
+        rows = buckets.join(heads, "grp").select("bucket", "grp", "n", "left", "weight", "low", "high", F.col("head.unit").alias("unit"), F.col("head.comp").alias("comp"))
         about = F.struct("grp", "n", "left", "unit", "comp").alias("about")
         place = lambda k: F.xxhash64("grp", F.lit(number), F.lit(k))
         # Each draws from its own share of the groups, so they differ.
@@ -118,15 +118,13 @@ def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[Data
             pairs = met.unionByName(inside).join(state, "grp").where("comp <> cb")
             pairs = pairs.select(F.col("unit").alias("a"), "b", F.col("comp").alias("ca"), "cb")
         else:
-            still = rows.join(opened.select("bucket"), "bucket", "left_semi").select("bucket", "grp", "n", "most", "left", "low", "high")
-            other = still.select("bucket", *[F.col(c).alias(f"_{c}") for c in ("grp", "n", "most", "left", "low", "high")])
+            still = rows.join(opened.select("bucket"), "bucket", "left_semi").select("bucket", "grp", "n", "left", "low", "high")
+            other = still.select("bucket", *[F.col(c).alias(f"_{c}") for c in ("grp", "n", "left", "low", "high")])
             apart = (F.col("low") != F.col("_low")) | (F.col("high") != F.col("_high")) | (F.col("low") != F.col("high"))
             met = still.join(other, "bucket").where((F.col("grp") < F.col("_grp")) & apart)
-            met = met.where(_can_reach(percent, F.col("n"), F.col("most"), F.col("_n"), F.col("_most")))
-            first = F.max(_can_reach(percent, F.col("n"), F.col("left"), F.col("_n"), F.col("_left"))).alias("reach")
-            met = met.groupBy("grp", "_grp").agg(F.count("*").alias("shared"), first, F.first("n").alias("n"), F.first("_n").alias("m"))
-            enough = _shares_enough(percent, F.col("n"), F.col("m"), F.col("shared")) if prefixes else F.lit(True)
-            met = met.where(F.col("reach") & enough).select("grp", "_grp")
+            # The first shingle that two similar sets have in common leaves enough
+            # others after it, so buckets further on need not bring them together.
+            met = met.where(_can_reach(percent, F.col("n"), F.col("left"), F.col("_n"), F.col("_left"))).select("grp", "_grp").distinct()
             inside = heads.where("low <> high").select("grp", F.col("grp").alias("_grp"))
             pairs = met.unionByName(inside).join(state, "grp").select(F.col("unit").alias("a"), F.col("comp").alias("ca"), "_grp")
             pairs = pairs.join(state, F.col("_grp") == F.col("grp")).where(F.col("ca") != F.col("comp"))
