@@ -10,6 +10,8 @@ between components is lost.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from stancekit.session import materialize
 #: Members of a bucket that all its others are compared with in each round: so
 #: many of those that have most in common with others, and so many drawn ones.
 CENTRAL, DRAWN = 6, 8
+#: Longs in a parity sketch of a set.
+SKETCH_LONGS = 16
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -82,7 +86,19 @@ def _shares_enough(percent: int, n: Column, m: Column, shared: Column) -> Column
     return (shared + beyond) * (100 + percent) >= (n + m) * percent
 
 
-def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int, rounds: int = 2, prefixes: bool = True) -> DataFrame:
+def sketches_allow(percent: int, n: Column, m: Column, sketch: Column, other: Column) -> Column:
+    """Whether two sets of n and m shingles can be similar by their parity sketches.
+
+    Each bit of a sketch tells whether an odd number of the set's shingles fall
+    on it. A bit that differs needs a shingle of its own that only one of the
+    sets has, so the number of such bits never exceeds that of such shingles.
+    """
+    differ = reduce(add, [F.bit_count(sketch[k].bitwiseXOR(other[k])) for k in range(SKETCH_LONGS)])
+    return differ * (100 + percent) <= (n + m) * (100 - percent)
+
+
+def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int, rounds: int = 2, prefixes: bool = True,
+                 sketches: DataFrame | None = None) -> DataFrame:
     """Rows (unit, component) after linking all similar units that share a bucket.
 
     ``buckets`` has rows (bucket, grp, n, left, weight): a group of units with n
@@ -92,6 +108,8 @@ def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[Data
     ``members`` maps each grp to its units; ``similar`` keeps of the pairs (a, b,
     ca, cb) those whose units a and b are similar. With ``prefixes`` the
     buckets are shingles from the sets' prefixes, and their number counts.
+    ``sketches`` has rows (grp, size, sketch) for groups of one unit each; with
+    them the last join makes only pairs that ``sketches_allow``.
     """
     spark = buckets.sparkSession
     state = materialize(members.select("grp", "unit", F.col("unit").alias("comp")), spark, "members")
@@ -118,9 +136,14 @@ def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[Data
             pairs = met.unionByName(inside).join(state, "grp").where("comp <> cb")
             pairs = pairs.select(F.col("unit").alias("a"), "b", F.col("comp").alias("ca"), "cb")
         else:
-            still = rows.join(opened.select("bucket"), "bucket", "left_semi").select("bucket", "grp", "n", "left", "low", "high")
-            other = still.select("bucket", *[F.col(c).alias(f"_{c}") for c in ("grp", "n", "left", "low", "high")])
+            columns = ["grp", "n", "left", "low", "high"]
+            still = rows.join(opened.select("bucket"), "bucket", "left_semi").select("bucket", *columns)
+            if sketches is not None:
+                still, columns = still.join(sketches, "grp"), [*columns, "size", "sketch"]
+            other = still.select("bucket", *[F.col(c).alias(f"_{c}") for c in columns])
             apart = (F.col("low") != F.col("_low")) | (F.col("high") != F.col("_high")) | (F.col("low") != F.col("high"))
+            if sketches is not None:
+                apart &= sketches_allow(percent, F.col("size"), F.col("_size"), F.col("sketch"), F.col("_sketch"))
             met = still.join(other, "bucket").where((F.col("grp") < F.col("_grp")) & apart)
             # The first shingle that two similar sets have in common leaves enough
             # others after it, so buckets further on need not bring them together.

@@ -3,7 +3,8 @@
 Lines are compared by their sets of short character runs. A MinHash signature
 of each distinct line is cut into bands; lines that agree in a band meet, the
 exact Jaccard similarity of their sets decides, and of each component of
-similar lines one stays.
+similar lines one stays. Small sketches of the sets bound their similarity
+from above, so most pairs that only look alike never travel as text.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancekit.llm.bloom import bitmap, in_bitmap, split_by
-from stancekit.llm.graph import link_similar
+from stancekit.llm.graph import SKETCH_LONGS, link_similar, sketches_allow
 from stancekit.llm.rows import add_columns
 from stancekit.llm.tokens import _BYTE_CODES, CHUNK_BYTES, chunks, mix, powers, signed, text_bytes
 from stancekit.session import materialize
@@ -61,11 +62,20 @@ class Lines:
         """The chosen lines as text."""
         return pa.array([self.data[a:b].tobytes() for a, b in zip(self.start[which], self.end[which])], pa.binary()).cast(pa.string())
 
-    def marks(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash for each distinct shingle of each line, sorted, and the lines they belong to."""
+    def marks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A hash for each distinct shingle of each line, sorted, the lines they belong to, and the shingles."""
         line = np.repeat(np.arange(len(self.unit)), np.diff(self.first))
         names, at = np.unique(mix(self.shingles + mix(line.astype(np.uint64) + np.uint64(1))), return_index=True)
-        return names, line[at]
+        return names, line[at], self.shingles[at]
+
+    def sketches(self) -> tuple[np.ndarray, np.ndarray]:
+        """The number of distinct shingles of each line, and their parity sketches, one after the other."""
+        _, line, shingles = self.marks()
+        place = mix(shingles)
+        sketch = np.zeros(len(self.unit) * SKETCH_LONGS, np.uint64)
+        word = line * SKETCH_LONGS + (place >> np.uint64(32)).astype(np.int64) % SKETCH_LONGS
+        np.bitwise_xor.at(sketch, word, np.uint64(1) << (place & np.uint64(63)))
+        return np.bincount(line, minlength=len(self.unit)), sketch.reshape(-1, SKETCH_LONGS)
 
     def bands(self, which: np.ndarray) -> np.ndarray:
         """Band keys of the chosen lines: the least shingle of each of BANDS * VALUES hash ranges."""
@@ -126,7 +136,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _line_texts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """Rows (unit, line) of the lines that the bitmap may want, once per task."""
+    """Rows (unit, line, size, sketch) of the lines that the bitmap may want, once per task."""
 
     def run(batches):
         seen: set[int] = set()
@@ -134,15 +144,21 @@ def _line_texts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
             for _, lines in _runs(batch.column(2)):
                 some = np.flatnonzero(in_bitmap(lines.unit, wanted))
                 new = some[_new(lines.unit[some], seen)]
-                yield pa.RecordBatch.from_arrays([pa.array(signed(lines.unit[new])), lines.strings(new)], names=["unit", "line"])
+                if len(new):
+                    texts = lines.strings(new)
+                    data, at = text_bytes(texts)
+                    size, sketch = Lines(data, at).sketches()
+                    sketch = pa.ListArray.from_arrays(np.arange(len(new) + 1, dtype=np.int32) * SKETCH_LONGS, pa.array(signed(sketch.ravel())))
+                    yield pa.RecordBatch.from_arrays([pa.array(signed(lines.unit[new])), texts, pa.array(size), sketch], names=["unit", "line", "size", "sketch"])
 
-    return docs.mapInArrow(run, "unit long, line string")
+    return docs.mapInArrow(run, "unit long, line string, size long, sketch array<long>")
 
 
 def _similar_lines(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (ca, cb) of lines a and b whose sets of shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
-    Lines travel as text, which takes an eighth of the room of their shingles.
+    Sketches sort out most pairs first. Lines of the others travel as text,
+    which takes an eighth of the room of their shingles.
     """
 
     def run(batches):
@@ -153,12 +169,15 @@ def _similar_lines(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFram
             enough = np.zeros(batch.num_rows, bool)
             for i, j in zip(borders[:-1], borders[1:]):
                 if i < j:
-                    (x, of_x), (y, of_y) = (Lines(data[at[i] : at[j]], at[i : j + 1] - at[i]).marks() for data, at in sides)
+                    (x, of_x, _), (y, of_y, _) = (Lines(data[at[i] : at[j]], at[i : j + 1] - at[i]).marks() for data, at in sides)
                     common = of_x[np.intersect1d(x, y, assume_unique=True, return_indices=True)[1]]
                     common, both = np.bincount(common, minlength=j - i), np.bincount(of_x, minlength=j - i) + np.bincount(of_y, minlength=j - i)
                     enough[i:j] = common * (100 + percent) >= both * percent
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["ca", "cb"]).filter(pa.array(enough))
 
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("unit").alias(end), F.col("size").alias(f"_n{end}"), F.col("sketch").alias(f"_s{end}")), end)
+    pairs = pairs.where(sketches_allow(percent, F.col("_na"), F.col("_nb"), F.col("_sa"), F.col("_sb"))).select("a", "b", "ca", "cb")
     pairs = pairs.join(texts.select(F.col("unit").alias("a"), F.col("line").alias("_a")), "a")
     pairs = pairs.join(texts.select(F.col("unit").alias("b"), F.col("line").alias("_b")), "b")
     return pairs.select("ca", "cb", "_a", "_b").mapInArrow(run, "ca long, cb long")
@@ -180,7 +199,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = materialize(buckets.select("grp", F.col("grp").alias("unit")).distinct(), spark, "open-lines")
     texts = _line_texts(docs, bitmap(members, "unit")).join(members.select("unit"), "unit", "left_semi").dropDuplicates(["unit"])
     texts = materialize(texts, spark, "line-texts")
-    linked = link_similar(buckets, members, lambda pairs: _similar_lines(pairs, texts, percent), percent, prefixes=False)
+    linked = link_similar(buckets, members, lambda pairs: _similar_lines(pairs, texts, percent), percent, prefixes=False,
+                          sketches=texts.select(F.col("unit").alias("grp"), "size", "sketch"))
 
     places = outlines.select("unit", F.struct("key", "doc", "line").alias("place"))
     units = places.groupBy("unit").agg(F.min("place").alias("first"), F.count("*").alias("n")).join(linked, "unit", "left").withColumn("component", F.coalesce("component", "unit"))

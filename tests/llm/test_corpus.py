@@ -4,10 +4,12 @@ import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from stancekit.llm import copies, likelihood, lines, mixing, vectors
 from stancekit.llm.graph import components
+from stancekit.llm.tokens import text_bytes
 
 
 class Sets:
@@ -92,6 +94,42 @@ def test_short_lines_repeat_exactly(spark):
     assert out == {0: (texts[0], 0), 1: ("  \nHomes\n\nown words", 1), 2: ("", 1), 3: ("x", 0), 4: ("y\n", 2), 5: ("", 1)}
 
 
+def byte_runs(line, size=8):
+    raw = line.lower().encode()
+    return {raw[i : i + size] for i in range(max(1, len(raw) - size + 1)) if raw[i] & 0xC0 != 0x80}
+
+
+def edited_lines(seed, families, members):
+    """Families of made-up lines, each member with a few words of its own."""
+    rng = np.random.default_rng(seed)
+    words = np.array(["".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) for _ in range(500)])
+    out = []
+    for _ in range(families):
+        base = rng.choice(words, rng.integers(12, 70))
+        for _ in range(members):
+            line = base.copy()
+            line[rng.random(len(base)) < rng.random() * 0.12] = rng.choice(words)
+            out.append(" ".join(line))
+    return out
+
+
+def test_repeated_lines_match_brute_force(spark):
+    texts = edited_lines(7, families=12, members=40)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    gone = {r["doc_id"] for r in lines.drop_repeated_lines(docs).where("dropped_lines > 0").collect()}
+    want = {i for i, first in enumerate(jaccard_components([byte_runs(t) for t in texts], range(len(texts)), 80)) if i != first}
+    assert gone <= want and len(gone) >= 0.98 * len(want) and len(want) < len(texts) - 12
+
+
+def test_sketches_never_differ_in_more_places_than_the_sets():
+    texts = edited_lines(8, families=3, members=25) + ["x", "ä" * 30, "a" * 40]
+    sets = [byte_runs(t) for t in texts]
+    size, sketch = lines.Lines(*text_bytes(pa.array(texts))).sketches()
+    assert size.tolist() == list(map(len, sets))
+    for i, one in enumerate(sets):
+        assert all(np.bitwise_count(sketch[i] ^ sketch[j]).sum() <= len(one ^ sets[j]) for j in range(i))
+
+
 def test_pipeline_drops_near_copies_by_five_words(spark):
     words = [f"w{i}" for i in range(50)]
     copy = words[:25] + ["other"] + words[26:]  # 41 of 51 five-word shingles in common, 45 of 51 of three words
