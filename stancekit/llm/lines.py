@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from stancekit.llm.bloom import bitmap, in_bitmap, split_by
 from stancekit.llm.graph import SKETCH_LONGS, link_similar, sketches_allow
 from stancekit.llm.rows import add_columns
-from stancekit.llm.tokens import _BYTE_CODES, CHUNK_BYTES, chunks, mix, powers, signed, text_bytes
+from stancekit.llm.tokens import _BYTE_CODES, chunks, mix, powers, signed, text_bytes
 from stancekit.session import materialize
 
 #: Length in bytes of a shingle; each starts at a character. A shorter line is one shingle.
 SHINGLE = 8
 #: Bands and signature values in each: at a similarity of 0.8 a pair meets with a chance of 0.995.
 BANDS, VALUES = 10, 4
+#: Texts taken together, in bytes: so few that their hashes stay in a core's cache.
+RUN_BYTES = 150_000
 
 
 class Lines:
@@ -56,25 +58,29 @@ class Lines:
         stops[self.first[:-1][short]] = end[short]
         self.shingles = mix((running[stops] - running[spots]) * down[spots])
         #: A name for each line by all its shingles.
-        self.unit = mix(np.add.reduceat(mix(self.shingles), self.first[:-1])) if len(start) else np.zeros(0, np.uint64)
+        self.unit = mix(np.add.reduceat(self.shingles, self.first[:-1])) if len(start) else np.zeros(0, np.uint64)
 
     def strings(self, which: np.ndarray) -> pa.Array:
         """The chosen lines as text."""
         return pa.array([self.data[a:b].tobytes() for a, b in zip(self.start[which], self.end[which])], pa.binary()).cast(pa.string())
 
-    def marks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A hash for each distinct shingle of each line, sorted, the lines they belong to, and the shingles."""
-        line = np.repeat(np.arange(len(self.unit)), np.diff(self.first))
-        names, at = np.unique(mix(self.shingles + mix(line.astype(np.uint64) + np.uint64(1))), return_index=True)
-        return names, line[at], self.shingles[at]
+    def marks(self) -> tuple[np.ndarray, int]:
+        """The distinct shingles of each line, sorted: the line's number, then as many bits of the shingle as fit.
+
+        Also the number of bits that belong to the shingle.
+        """
+        room = 64 - max(1, len(self.unit).bit_length())
+        line = np.repeat(np.arange(len(self.unit), dtype=np.uint64), np.diff(self.first))
+        names = np.sort((line << np.uint64(room)) | (self.shingles >> np.uint64(64 - room)))
+        return names[np.concatenate(([True], names[1:] != names[:-1]))[: len(names)]], room
 
     def sketches(self) -> tuple[np.ndarray, np.ndarray]:
-        """The number of distinct shingles of each line, and their parity sketches, one after the other."""
-        _, line, shingles = self.marks()
-        place = mix(shingles)
+        """The number of distinct shingles of each line, and their parity sketches."""
+        names, room = self.marks()
+        line = (names >> np.uint64(room)).astype(np.int64)
         sketch = np.zeros(len(self.unit) * SKETCH_LONGS, np.uint64)
-        word = line * SKETCH_LONGS + (place >> np.uint64(32)).astype(np.int64) % SKETCH_LONGS
-        np.bitwise_xor.at(sketch, word, np.uint64(1) << (place & np.uint64(63)))
+        word = line * SKETCH_LONGS + ((names >> np.uint64(6)) % np.uint64(SKETCH_LONGS)).astype(np.int64)
+        np.bitwise_xor.at(sketch, word, np.uint64(1) << (names & np.uint64(63)))
         return np.bincount(line, minlength=len(self.unit)), sketch.reshape(-1, SKETCH_LONGS)
 
     def bands(self, which: np.ndarray) -> np.ndarray:
@@ -86,7 +92,7 @@ class Lines:
         cell = np.repeat(np.arange(len(which)), many) * size + (found >> np.uint64(32)).astype(np.int64) % size
         empty = np.uint64(2**64 - 1)
         least = np.full(len(which) * size, empty)
-        np.minimum.at(least, cell, mix(found))
+        np.minimum.at(least, cell, found)
         least = least.reshape(-1, size)
         for step in range(2 * size - 1, -1, -1):  # an empty range takes over its right neighbour's value
             k = step % size
@@ -101,7 +107,7 @@ class Lines:
 
 
 def _runs(texts: pa.Array) -> Iterator[tuple[int, Lines]]:
-    for i, _, data, at in chunks(texts):
+    for i, _, data, at in chunks(texts, RUN_BYTES):
         if len(data):
             yield i, Lines(data, at)
 
@@ -164,14 +170,14 @@ def _similar_lines(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFram
     def run(batches):
         for batch in batches:
             sides = [text_bytes(batch.column(k)) for k in (2, 3)]
-            run_of = np.cumsum(sum(np.diff(at) for _, at in sides)) // CHUNK_BYTES
+            run_of = np.cumsum(sum(np.diff(at) for _, at in sides)) // RUN_BYTES
             borders = [0, *(np.flatnonzero(np.diff(run_of)) + 1).tolist(), batch.num_rows]
             enough = np.zeros(batch.num_rows, bool)
             for i, j in zip(borders[:-1], borders[1:]):
                 if i < j:
-                    (x, of_x, _), (y, of_y, _) = (Lines(data[at[i] : at[j]], at[i : j + 1] - at[i]).marks() for data, at in sides)
-                    common = of_x[np.intersect1d(x, y, assume_unique=True, return_indices=True)[1]]
-                    common, both = np.bincount(common, minlength=j - i), np.bincount(of_x, minlength=j - i) + np.bincount(of_y, minlength=j - i)
+                    (x, room), (y, _) = (Lines(data[at[i] : at[j]], at[i : j + 1] - at[i]).marks() for data, at in sides)
+                    both = np.sort(np.concatenate((x, y)))
+                    common, both = (np.bincount((k >> np.uint64(room)).astype(np.int64), minlength=j - i) for k in (both[1:][both[1:] == both[:-1]], both))
                     enough[i:j] = common * (100 + percent) >= both * percent
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["ca", "cb"]).filter(pa.array(enough))
 

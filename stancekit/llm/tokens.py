@@ -114,12 +114,12 @@ def split_words(data: np.ndarray, at: np.ndarray, alphabet: np.ndarray) -> Words
     return Words(data, start, end, hashes, np.searchsorted(start, at))
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Whole texts in runs of about CHUNK_BYTES: first text, last text + 1, bytes, offsets."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Whole texts in runs of about ``size`` bytes: first text, last text + 1, bytes, offsets."""
     data, at = text_bytes(texts)
     i, n = 0, len(at) - 1
     while i < n:
-        j = max(i + 1, int(np.searchsorted(at, at[i] + CHUNK_BYTES, side="right")) - 1)
+        j = max(i + 1, int(np.searchsorted(at, at[i] + size, side="right")) - 1)
         yield i, j, data[at[i] : at[j]], at[i : j + 1] - at[i]
         i = j
 
