@@ -79,8 +79,10 @@ class Lines:
         names, room = self.marks()
         line = (names >> np.uint64(room)).astype(np.int64)
         sketch = np.zeros(len(self.unit) * SKETCH_LONGS, np.uint64)
-        word = line * SKETCH_LONGS + ((names >> np.uint64(6)) % np.uint64(SKETCH_LONGS)).astype(np.int64)
-        np.bitwise_xor.at(sketch, word, np.uint64(1) << (names & np.uint64(63)))
+        # A shingle's highest bits, which are there however many lines stand together.
+        place = names >> np.uint64(room - 16)
+        word = line * SKETCH_LONGS + ((place >> np.uint64(6)) % np.uint64(SKETCH_LONGS)).astype(np.int64)
+        np.bitwise_xor.at(sketch, word, np.uint64(1) << (place & np.uint64(63)))
         return np.bincount(line, minlength=len(self.unit)), sketch.reshape(-1, SKETCH_LONGS)
 
     def bands(self, which: np.ndarray) -> np.ndarray:

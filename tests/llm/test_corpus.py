@@ -127,6 +127,7 @@ def test_sketches_never_differ_in_more_places_than_the_sets():
     size, sketch = lines.Lines(*text_bytes(pa.array(texts))).sketches()
     assert size.tolist() == list(map(len, sets))
     for i, one in enumerate(sets):
+        assert (lines.Lines(*text_bytes(pa.array(texts[i : i + 1]))).sketches()[1][0] == sketch[i]).all()
         assert all(np.bitwise_count(sketch[i] ^ sketch[j]).sum() <= len(one ^ sets[j]) for j in range(i))
 
 
