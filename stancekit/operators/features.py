@@ -161,15 +161,46 @@ class TermCounts:
 
 
 def tfidf_weights(df: DataFrame, vocab: DataFrame, key: str = "doc_id", terms_col: str = "terms",
-                  vocab_rows: int | None = None) -> DataFrame:
-    """Long form (key, term, weight): count * idf, L2-normalised per row."""
-    per_doc = term_counts(df.repartition(key), key, terms_col)
-    # A vocabulary from tfidf_fit holds at most max_terms rows: pass that bound
-    # as vocab_rows, or the vocabulary is counted (a pass over the corpus).
-    v = bounded_broadcast(vocab.select("term", "idf"), rows=vocab_rows)
-    w = per_doc.join(v, "term").select(key, "term", (F.col("tf") * F.col("idf")).alias("w"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(key)))
-    return w.select(key, "term", (F.col("w") / norm).alias("weight"))
+                  vocab_rows: int | None = None, table_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Long form (key, term, weight): count * idf, L2-normalised per row.
+
+    The vocabulary travels to the tasks. Each text becomes an array of small
+    numbers there; only these are exchanged, so that rows with the same key
+    count as one text, and a task never holds counts of more than one batch of
+    texts. A vocabulary of more than ``table_limit`` terms is joined instead.
+    """
+    if (vocab.count() if vocab_rows is None else vocab_rows) > table_limit:
+        per_doc = term_counts(df.repartition(key), key, terms_col)
+        w = per_doc.join(vocab.select("term", "idf"), "term").select(key, "term", (F.col("tf") * F.col("idf")).alias("w"))
+        norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(key)))
+        return w.select(key, "term", (F.col("w") / norm).alias("weight"))
+    table = vocab.select("term", "idf").toArrow()
+    names, idf = table["term"].combine_chunks(), table["idf"].to_numpy()
+    key_type = f"`{key}` {dict(df.dtypes)[key]}"
+
+    def number(batches):
+        for batch in batches:
+            lists = batch.column(1)
+            at = pc.index_in(lists.flatten(), value_set=names)
+            known = at.is_valid()
+            ends = np.concatenate(([0], np.cumsum(known.to_numpy(zero_copy_only=False))))[_list_offsets(lists)]
+            found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), at.filter(known))
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], names=[key, "_at"])
+
+    def weigh(batches):
+        for batch in batches:
+            lists = batch.column(1)
+            row = np.repeat(np.arange(len(lists)), np.diff(_list_offsets(lists)))
+            pairs, tf = np.unique(row * len(names) + lists.flatten().to_numpy(), return_counts=True)
+            row, at = np.divmod(pairs, max(len(names), 1))
+            w = tf * idf[at]
+            w /= np.sqrt(np.bincount(row, w * w, len(lists)))[row]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), names.take(pa.array(at)), pa.array(w)],
+                                             names=[key, "term", "weight"])
+
+    numbered = df.select(key, terms_col).mapInArrow(number, f"{key_type}, _at array<int>").where(F.size("_at") > 0)
+    texts = numbered.groupBy(key).agg(F.flatten(F.collect_list("_at")).alias("_at"))
+    return texts.mapInArrow(weigh, f"{key_type}, term string, weight double")
 
 
 def vocabulary_lists(vocab: DataFrame) -> tuple[list[str], list[float]]:

@@ -41,6 +41,22 @@ def test_tfidf_fit_and_weights(spark):
     assert math.isclose(w[(1, "red fox")], 0.631667, abs_tol=1e-6)
 
 
+def test_tfidf_weights_exchange_numbers_and_merge_equal_keys(spark):
+    df = spark.createDataFrame([(1, ["red", "fox"]), (1, ["red", "new"]), (2, ["new"]), (3, None), (None, ["fox"])],
+                               "doc_id long, terms array<string>")
+    vocab = spark.createDataFrame([("fox", 2.0), ("red", 1.5)], "term string, idf double")
+    out = X.tfidf_weights(df, vocab, vocab_rows=2)
+    got = {(r["doc_id"], r["term"]): r["weight"] for r in out.collect()}
+    assert {k: round(v, 6) for k, v in got.items()} == {(1, "red"): 0.83205, (1, "fox"): 0.5547, (None, "fox"): 1.0}
+    joined = {(r["doc_id"], r["term"]): r["weight"] for r in X.tfidf_weights(df, vocab, table_limit=1).collect()}
+    assert joined.keys() == got.keys() and all(math.isclose(joined[k], got[k]) for k in got)
+    # Terms stay where the texts are: what a task sorts or groups is a few numbers per text.
+    plan = X.tfidf_weights(df, vocab, vocab_rows=2)._jdf.queryExecution().executedPlan().toString()
+    exchanged = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanged) == 1 and "Window" not in plan and "Generate" not in plan
+    assert X.tfidf_weights(df, vocab.limit(0), vocab_rows=0).count() == 0
+
+
 def test_tfidf_pipeline_rows_have_unit_norm(spark):
     df = spark.createDataFrame([(1, "red fox red"), (2, "blue"), (3, "")], "doc_id long, text string")
     terms = df.select("doc_id", X.ngram_terms_column(F.col("text"), []).alias("terms"))
