@@ -130,3 +130,22 @@ def test_early_stopping_history(spark):
     assert 1 <= len(history) <= 8 and sum(1 for h in history if h[4]) == 1
     assert [h[5] for h in history[:-1]] == [False] * (len(history) - 1)
     assert model is not None
+
+
+def test_network_on_a_small_sample_reads_only_the_sample(spark, monkeypatch):
+    # A few of many rows: the merged tasks of the fit must start from kept rows.
+    from pyspark.ml.functions import array_to_vector
+    df = spark.range(2000, numPartitions=8).where("id % 50 = 0").select(
+        array_to_vector(F.array((F.col("id") % 100).cast("double"))).alias("features"),
+        (F.col("id") % 100 / 50).cast("int").cast("double").alias("_label"))
+    merged = []
+    sized = TR.sized_for_training
+    monkeypatch.setattr(TR, "sized_for_training", lambda d, *a: merged.append(d.storageLevel.useMemory) or sized(d, *a))
+    TR.fit_mlp(df, "features", "_label", [1, 2, 2], max_iter=2)
+    assert merged == [True]
+
+
+def test_network_rows_spread_over_the_cores(spark):
+    df = spark.range(40_000, numPartitions=8)
+    assert TR.sized_for_training(df, 40_000, TR.NETWORK_ROWS_PER_CORE).rdd.getNumPartitions() == 4
+    assert TR.sized_for_training(df, 40_000).rdd.getNumPartitions() == 1
