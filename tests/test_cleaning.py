@@ -38,6 +38,16 @@ def test_single_steps(spark):
     assert r["e"] == "abc"
 
 
+def test_keep_letters_drops_all_but_ascii_letters_and_white_space(spark):
+    points = [c for c in range(1, 0x110000) if not 0xD800 <= c <= 0xDFFF]
+    kept = "".join(chr(c) for c in points if chr(c).isspace() or (chr(c).isascii() and chr(c).isalpha()))
+    texts = ["".join(map(chr, points[k:k + 5000])) for k in range(0, len(points), 5000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, t string").select("id", T.keep_letters(F.col("t"))).collect()
+    assert "".join(r[1] for r in sorted(rows)) == kept
+    # A class that says what doesn't match takes several times as long.
+    assert not T.NON_LETTER_PATTERN.startswith("[^")
+
+
 def test_tokenize_splits_contractions_and_blank(spark):
     df = spark.createDataFrame([(1, "We CANNOT  gonna　stop"), (2, "   "), (3, None)], "id int, t string")
     got = {r["id"]: r["w"] for r in df.select("id", T.tokenize_words(F.col("t")).alias("w")).collect()}
@@ -67,6 +77,15 @@ def test_lemmatize_rules_and_exceptions(spark, lexicon):
     assert got == {1: "cat box city goose running", 2: "leaf man", 3: ""}
 
 
+def test_lemma_is_the_first_shortest_noun_and_looked_up_once(spark):
+    nouns, exc = ["as", "axe", "ax", "axis", "man", "men", "gas", "gase"], {"axes": ["axe", "axis"], "buses": ["none"]}
+    words = ["axes", "buses", "men", "man", "ass", "gases", "s", None]
+    lemma = C.lemma_column(F.col("w"), nouns, exc)
+    df = spark.createDataFrame(list(enumerate(words)), "i int, w string")
+    assert [r[0] for r in df.orderBy("i").select(lemma).collect()] == ["axe", "buses", "men", "man", "as", "gas", "s", None]
+    assert str(C.lemma_column(F.col("w"), ["zebra"], {})).count("zebra") == 1
+
+
 def test_remove_stopwords_keeps_order_and_repeats(spark):
     stops = spark.createDataFrame([("the",), ("a",)], "word string")
     df = spark.createDataFrame([(1, ["The", "cat", "the", "cat", "A", "dog"])], "id long, w array<string>")
