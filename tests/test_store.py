@@ -121,3 +121,15 @@ def test_held_out_report_adds_up(spark, folder):
     classes = [got[n] for n in ("Negative", "Neutral", "Positive")]
     assert all(r["as_negative"] + r["as_neutral"] + r["as_positive"] == r["support"] for r in classes)
     assert got["macro avg"]["f1"] > 0.8
+
+
+def test_training_texts_are_cleaned_once(spark, folder, monkeypatch):
+    plans, store = [], PS.materialize
+
+    def recorded(df, *rest):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df, *rest)
+
+    monkeypatch.setattr(PS, "materialize", recorded)
+    PS.cleaned_text_model(spark, folder, max_iter=1)
+    assert plans[0].count("24C2") == 1  # the emoji pattern, the first step of cleaning
