@@ -115,7 +115,10 @@ def link_similar(buckets: DataFrame, members: DataFrame, similar: Callable[[Data
     state = materialize(members.select("grp", "unit", F.col("unit").alias("comp")), spark, "members")
     for number in range(rounds + 1):
         draw = lambda c: F.xxhash64(c, F.lit(number))
-        heads = state.groupBy("grp").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.min(F.struct(draw(F.col("unit")), "unit", "comp")).alias("head"))
+        if sketches is not None:  # a group's only unit speaks for it
+            heads = state.select("grp", F.col("comp").alias("low"), F.col("comp").alias("high"), F.struct("unit", "comp").alias("head"))
+        else:
+            heads = state.groupBy("grp").agg(F.min("comp").alias("low"), F.max("comp").alias("high"), F.min(F.struct(draw(F.col("unit")), "unit", "comp")).alias("head"))
         rows = buckets.join(heads, "grp").select("bucket", "grp", "n", "left", "weight", "low", "high", F.col("head.unit").alias("unit"), F.col("head.comp").alias("comp"))
         about = F.struct("grp", "n", "left", "unit", "comp").alias("about")
         place = lambda k: F.xxhash64("grp", F.lit(number), F.lit(k))

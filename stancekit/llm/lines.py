@@ -203,7 +203,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     spots = outlines.where("bands is not null").select(F.explode("bands").alias("bucket"), "unit").repartition("bucket")
     shared = spots.groupBy("bucket").agg(F.min("unit").alias("_a"), F.max("unit").alias("_b")).where("_a <> _b").select("bucket")
     one = F.lit(1).cast("long")
-    buckets = materialize(spots.join(shared, "bucket").distinct().select("bucket", F.col("unit").alias("grp"), *[one.alias(c) for c in ("n", "left", "weight")]), spark, "line-buckets")
+    buckets = materialize(spots.join(shared.hint("shuffle_hash"), "bucket").distinct().select("bucket", F.col("unit").alias("grp"), *[one.alias(c) for c in ("n", "left", "weight")]), spark, "line-buckets")
     members = materialize(buckets.select("grp", F.col("grp").alias("unit")).distinct(), spark, "open-lines")
     texts = _line_texts(docs, bitmap(members, "unit")).join(members.select("unit"), "unit", "left_semi").dropDuplicates(["unit"])
     texts = materialize(texts, spark, "line-texts")
