@@ -29,7 +29,7 @@ from stancekit.functions.labels import class_name
 from stancekit.operators import evaluation as E
 from stancekit.operators import features as X
 from stancekit.operators import sampling as W
-from stancekit.operators.logistic import TrainingRows
+from stancekit.operators.logistic import TrainingRows, logistic_model
 from stancekit.operators.store import StoredModel
 from stancekit.session import materialize
 
@@ -67,7 +67,9 @@ def fit_logistic(df: DataFrame, features_col: str, label_col: str, weight_col: s
     if rows.first_class >= rows.classes - 1:  # one class or no rows: nothing to optimise
         rows.release()
         lr = LogisticRegression(featuresCol=features_col, labelCol=label_col, family="multinomial")
-        return (lr.setWeightCol(weight_col) if weight_col else lr).fit(df)
+        found = (lr.setWeightCol(weight_col) if weight_col else lr).fit(df)
+        # Made anew without its training summary, which holds the session and can't be sent to tasks.
+        return logistic_model(found.coefficientMatrix.toArray(), found.interceptVector.toArray(), features_col)
     model = rows.fit(1.0 / c if reg_param is None else reg_param * rows.weight, max_iter, tol)
     rows.release()
     return model
