@@ -143,3 +143,25 @@ def test_mean_vectors_of_long_and_empty_texts(spark, monkeypatch):
     table = spark.createDataFrame([("a", [1.0, 2.0])], "word string, vector array<float>")
     got = {r["doc_id"]: r["vector"] for r in X.mean_word_vectors(df, "w", table, dim=2).collect()}
     assert got == {1: [0.875, 1.75], 2: [0.0, 0.0], 3: [0.0, 0.0]}
+
+
+def test_terms_are_counted_before_they_are_exchanged(spark):
+    rows = [(1, "x", ["a", "b", "a", None]), (2, "x", ["a"]), (3, None, ["b", "b"]), (4, "y", []), (5, "y", None)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, terms array<string>").coalesce(1)
+    found = X.term_statistics(df, by=("source",))
+    assert sorted(map(tuple, found.collect()), key=str) == [("x", "a", 3, 2), ("x", "b", 1, 1), (None, "b", 2, 1)]
+    # No row per occurrence: a repeated text adds nothing to what leaves its task.
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert X.batch_counts(df.unionByName(df).coalesce(1)).count() == 2
+
+
+def test_batches_of_terms_get_the_vectors_of_the_pipeline(spark):
+    from stancekit.operators.logistic import TrainingRows
+    rows = [(["b", "a", "b", "z"], 0.0), ([], 1.0), (["z"], 2.0), (["c"], 1.0)]
+    df = spark.createDataFrame(rows, "_terms array<string>, y double").coalesce(1)
+    vocabulary = (["a", "b", "c"], [1.0, 2.0, 0.5])
+    made = TrainingRows(df, "features", "y", vocabulary=vocabulary)
+    usual = TrainingRows(X.tfidf_of_terms(*vocabulary).transform(df), "features", "y")
+    for a, b in zip(made.kept.collect(), usual.kept.collect()):
+        assert a.size == b.size == 3 and a.at.tolist() == b.at.tolist() and a.lengths.tolist() == b.lengths.tolist()
+        assert abs(a.values - b.values).max() < 1e-15
